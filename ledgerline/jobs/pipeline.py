@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from ledgerline.jobs.lakehouse import Lakehouse
 from ledgerline.jobs.quality import GoldTestFailure, gold_test_results
@@ -19,7 +18,7 @@ from ledgerline.sources.dated import read_batch, read_history
 from ledgerline.sources.extract import Source, as_utc
 from ledgerline.sources.landing import MARKETING_CSV_COLUMNS, SUPPLIER_CSV_COLUMNS, ingest_csv, ingest_json_lines
 from ledgerline.sources.raw import CONTROL_TABLE, read_raw
-from ledgerline.sources.storage import materialize, work_dir
+from ledgerline.sources.storage import materialize, read_if_exists, work_dir
 
 LOG_SCHEMA = T.StructType([
     T.StructField("run_date", T.StringType()),
@@ -139,10 +138,7 @@ PROGRESS_SCHEMA = "table_name string, merged_through date"
 
 
 def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return read_if_exists(spark, path)
 
 
 def merge_change_batches(spark: SparkSession, layout: LakeLayout, run_date: dt.date) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.jobs.lakehouse import Lakehouse
-from ledgerline.plans import reports
+from ledgerline.plans import approx, reports
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -24,6 +24,19 @@ def silver_marketing_spend(spark: SparkSession, root: str) -> DataFrame:
     return Lakehouse(spark, root).silver_marketing_spend
 
 
+def silver_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders after every change batch, as merging them night by night would leave them."""
+    return Lakehouse(spark, root).silver_orders
+
+
+def silver_payments(spark: SparkSession, root: str) -> DataFrame:
+    return Lakehouse(spark, root).silver_payments
+
+
+def silver_order_items(spark: SparkSession, root: str) -> DataFrame:
+    return Lakehouse(spark, root).silver_order_items
+
+
 def silver_web_events(spark: SparkSession, root: str) -> DataFrame:
     return Lakehouse(spark, root).silver_web_events
 
@@ -137,3 +150,19 @@ def funnel_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
     return reports.payment_method_mix(Lakehouse(spark, root).stg_payments)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(Lakehouse(spark, root).fact_sales)
+
+
+def approx_order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_order_amount_quantiles(Lakehouse(spark, root).silver_orders)
+
+
+def approx_top_viewed_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_viewed_products(Lakehouse(spark, root).silver_web_events)
+
+
+def approx_daily_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_sessions(Lakehouse(spark, root).silver_web_events)

@@ -13,10 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from ledgerline.sources.dated import partition_path, write_dated_partition
 from ledgerline.sources.extract import Source, as_utc, extract_full, extract_incremental
+from ledgerline.sources.storage import read_if_exists
 
 INITIAL_WATERMARK = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -52,12 +52,12 @@ def starting_watermarks(spark: SparkSession, control: DataFrame, state_root: str
     so it extracts from the same points and lands the same folders.
     """
     saved = partition_path(f"{state_root.rstrip('/')}/control_at_start", run_date)
-    try:
-        return spark.read.schema(CONTROL_SCHEMA).parquet(saved).collect()
-    except AnalysisException:
-        rows = control.select(*CONTROL_SCHEMA.fieldNames()).collect()
-        spark.createDataFrame(rows, CONTROL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(saved)
-        return rows
+    stored = read_if_exists(spark, saved, CONTROL_SCHEMA)
+    if stored is not None:
+        return stored.collect()
+    rows = control.select(*CONTROL_SCHEMA.fieldNames()).collect()
+    spark.createDataFrame(rows, CONTROL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(saved)
+    return rows
 
 
 def ingest_tables(

@@ -41,3 +41,24 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Overwrite the table at ``path`` with ``df``, which may be computed from that same table."""
+    materialize(df).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
