@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import gold, silver
-from ledgerline.sources.raw import CONTROL_TABLE, read_raw
+from ledgerline.sources.raw import CONTROL_TABLE, read_raw, spread
 
 # Run date used when a job is not given one: the night after the last landed batch.
 DEFAULT_RUN_DATE = dt.date(2026, 7, 2)
@@ -27,6 +27,11 @@ class Lakehouse:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.root, name)
 
+    @cached_property
+    def clickstream(self) -> DataFrame:
+        """Raw clickstream lines, spread over the cores for the JSON parse."""
+        return spread(self.raw("raw_clickstream"))
+
     @cached_property
     def control(self) -> DataFrame:
         return self.raw(CONTROL_TABLE)
@@ -74,15 +79,15 @@ class Lakehouse:
 
     @cached_property
     def web_events_cleaned(self):
-        return silver.clean_web_events(self.raw("raw_clickstream"), self.silver_products, self.run_date)
+        return silver.clean_web_events(self.clickstream, self.silver_products, self.run_date)
 
     @cached_property
     def silver_web_events(self) -> DataFrame:
-        return self.web_events_cleaned.table
+        return silver.silver_web_events(self.clickstream, self.silver_products, self.run_date)
 
     @cached_property
     def quarantine_cleaned(self):
-        return silver.clean_quarantine(self.raw("raw_clickstream"), self.run_date)
+        return silver.clean_quarantine(self.clickstream, self.run_date)
 
     @cached_property
     def web_events_quarantine(self) -> DataFrame:

@@ -63,7 +63,7 @@ def build_silver_snapshots(lh: Lakehouse, silver_root: str) -> list[tuple[str, s
                              f"{silver_root}/silver_supplier_prices")
     counts += write_observed(lh.marketing_cleaned, f"{silver_root}/silver_marketing_spend")
     counts += write_observed(lh.quarantine_cleaned, f"{silver_root}/web_events_quarantine")
-    counts += write_observed(silver.clean_web_events(raw("raw_clickstream"), products, lh.run_date),
+    counts += write_observed(silver.clean_web_events(lh.clickstream, products, lh.run_date),
                              f"{silver_root}/silver_web_events")
     return counts
 

@@ -242,4 +242,4 @@ def batch_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_event_profile(spark: SparkSession, root: str) -> DataFrame:
-    return profile.late_event_profile(parse_clickstream(Lakehouse(spark, root).raw("raw_clickstream")))
+    return profile.late_event_profile(parse_clickstream(Lakehouse(spark, root).clickstream))

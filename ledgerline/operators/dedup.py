@@ -1,9 +1,11 @@
-"""One row per key, chosen by a total order, as a single aggregation.
-
-Picking a row per key is written as ``groupBy(keys).agg(min_by(row, sort_key))``
-rather than ``row_number()`` over a window: the aggregate combines map-side, so
-a key holding a large share of the rows is reduced before the shuffle instead
-of being sorted whole in one task.
+"""One row per key, chosen by a total order.
+
+Picking a row per key is ``row_number() = 1`` over a window partitioned by the
+key. Spark plans it with a partial ``WindowGroupLimit`` before the shuffle, so
+each map task keeps only its best row per key: a key holding a large share of
+the rows is reduced map-side instead of being shuffled and sorted whole in
+one task. Every order ends with all remaining columns, so the winner is the
+same on every run and for every partitioning.
 """
 
 from __future__ import annotations
@@ -11,9 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,12 @@ class Order:
     descending: bool = False
     nulls_last: bool = True
 
+    def expr(self) -> Column:
+        c = F.col(self.column)
+        if self.descending:
+            return c.desc_nulls_last() if self.nulls_last else c.desc_nulls_first()
+        return c.asc_nulls_last() if self.nulls_last else c.asc_nulls_first()
+
 
 def asc(column: str, nulls_last: bool = True) -> Order:
     return Order(column, False, nulls_last)
@@ -33,30 +40,6 @@ def desc(column: str, nulls_last: bool = True) -> Order:
     return Order(column, True, nulls_last)
 
 
-def _negated(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.TimestampType | T.TimestampNTZType):
-        return -F.unix_micros(c.cast("timestamp"))
-    if isinstance(dtype, T.DateType):
-        return -F.unix_date(c)
-    if isinstance(dtype, T.BooleanType):
-        return -c.cast("int")
-    if isinstance(dtype, T.NumericType):
-        return -c
-    raise TypeError(f"descending order on {dtype.simpleString()} is not supported")
-
-
-def sort_key(df: DataFrame, order: Sequence[Order]) -> Column:
-    """A struct whose ascending order is the requested row order."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    parts: list[Column] = []
-    for i, term in enumerate(order):
-        c = F.col(term.column)
-        null_flag = c.isNull() if term.nulls_last else c.isNotNull()
-        value = _negated(c, types[term.column]) if term.descending else c
-        parts += [null_flag.alias(f"n{i}"), value.alias(f"v{i}")]
-    return F.struct(*parts)
-
-
 def complete_order(df: DataFrame, keys: Sequence[str], order: Sequence[Order]) -> list[Order]:
     """``order`` followed by every other column ascending, NULLs last: a total order."""
     used = set(keys) | {o.column for o in order}
@@ -71,19 +54,15 @@ def pick_one(
 ) -> DataFrame:
     """The first row of each key group under ``order``, ties broken on all other columns.
 
-    NULL keys form their own group. With ``count_as`` the group size is kept
-    in that column, so the rows removed can be counted in the same pass.
+    NULL keys form their own group. With ``count_as`` each kept row also
+    carries its group's size, so the rows removed can be counted in the same
+    pass (this extra window gives up the map-side limit).
     """
     full = complete_order(df, keys, order)
-    value_cols = [c for c in df.columns if c not in keys]
-    aggs = [F.min_by(F.struct(*value_cols), sort_key(df, full)).alias("_row")]
+    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*[o.expr() for o in full])))
     if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    picked = df.groupBy(*keys).agg(*aggs)
-    tail = [count_as] if count_as else []
-    return picked.select(*keys, *[F.col("_row." + c).alias(c) for c in value_cols], *tail).select(
-        *df.columns, *tail
-    )
+        ranked = ranked.withColumn(count_as, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def drop_exact_duplicates(df: DataFrame, count_as: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.parse import extract_decimal, extract_integer, parse_date, parse_event_time, utc_date
-from ledgerline.functions.text import collapse_whitespace, is_blank, norm, strip_outer_whitespace
+from ledgerline.functions.text import WHITESPACE_CLASS, collapse_whitespace, is_blank, norm, strip_outer_whitespace
 from ledgerline.functions.vocab import (
     BOT_AGENT_PATTERN,
     CATEGORY_MAP,
@@ -237,36 +237,63 @@ def silver_order_items(raw: DataFrame, run_date=None) -> DataFrame:
 # --- clickstream ------------------------------------------------------------------------------
 
 
-def parse_clickstream(lines: DataFrame) -> DataFrame:
-    """Every raw line with its quarantine reason and, for objects, the typed event fields."""
-    is_object = F.json_object_keys(F.col("value")).isNotNull() & ~is_blank(F.col("value"))
-    parsed = F.when(is_object, F.from_json(F.col("value"), CLICKSTREAM_SCHEMA))
-    staged = lines.select("value", "ingest_date", parsed.alias("e"))
+CORRUPT_COLUMN = "_corrupt_record"
+PARSE_SCHEMA = T.StructType(CLICKSTREAM_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every raw line with its quarantine reason (NULL for an event) and its typed event fields.
+
+    Each line is parsed once. The parse runs as a generator (``inline``), so a
+    later filter on the parsed fields stays above it instead of being pushed
+    down with a copy of the parse. A line is a complete JSON object when the
+    parser reports no corrupt record and it opens with a brace; only the rare
+    other lines get the strict object check.
+    """
+    options = {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    parsed = lines.select(
+        "value", "ingest_date", F.inline(F.array(F.from_json(F.col("value"), PARSE_SCHEMA, options)))
+    )
+    value = F.col("value")
+    braced = value.rlike("^" + WHITESPACE_CLASS + "*[{]")
+    complete = F.when(F.col(CORRUPT_COLUMN).isNull() & braced, F.lit(True)).otherwise(
+        F.json_object_keys(value).isNotNull()
+    )
     reason = (
-        F.when(is_blank(F.col("value")), F.lit("blank"))
-        .when(F.col("e").isNull(), F.lit("malformed"))
-        .when(F.col("e.event_id").isNull(), F.lit("no_event_id"))
+        F.when(is_blank(value), F.lit("blank"))
+        .when(~complete, F.lit("malformed"))
+        .when(F.col("event_id").isNull(), F.lit("no_event_id"))
     )
-    return staged.select(
+    return parsed.select(
         "value",
         "ingest_date",
         reason.alias("reason"),
-        F.col("e.event_id").alias("event_id"),
-        F.col("e.session_id").alias("session_id"),
-        F.col("e.customer_id").alias("customer_id"),
-        norm(F.col("e.event_type")).alias("event_type"),
-        parse_event_time(F.col("e.event_ts")).alias("event_ts"),
-        F.col("e.product_id").alias("product_id"),
-        F.col("e.order_id").alias("order_id"),
-        F.col("e.device").alias("device"),
-        F.col("e.user_agent").alias("user_agent"),
-        F.col("e.utm_source").alias("utm_source"),
+        "event_id",
+        "session_id",
+        "customer_id",
+        norm(F.col("event_type")).alias("event_type"),
+        parse_event_time(F.col("event_ts")).alias("event_ts"),
+        "product_id",
+        "order_id",
+        "device",
+        "user_agent",
+        "utm_source",
     )
 
 
+def quarantined_lines(lines: DataFrame) -> DataFrame:
+    """Lines that cannot become events, verbatim, with their reason and landing date."""
+    return parse_lines(lines).where(F.col("reason").isNotNull()).select("value", "reason", "ingest_date")
+
+
+def parse_clickstream(lines: DataFrame) -> DataFrame:
+    """The event lines with their typed fields; a missing or wrongly typed field is NULL."""
+    return parse_lines(lines).where(F.col("reason").isNull()).drop("reason")
+
+
 def clean_quarantine(lines: DataFrame, run_date=None) -> Cleaned:
     """Lines that cannot become events, verbatim, with the reason."""
-    quarantined = parse_clickstream(up_to(lines, run_date)).where(F.col("reason").isNotNull())
+    quarantined = quarantined_lines(up_to(lines, run_date))
     return Cleaned(quarantined, QUARANTINE_COLUMNS, "web_events", {"lines quarantined": F.count(F.lit(1))})
 
 
@@ -282,14 +309,16 @@ def first_deliveries(events: DataFrame, count_as: str | None = None) -> DataFram
 
 
 def clean_web_events(lines: DataFrame, products: DataFrame, run_date=None,
-                     bot_pattern: str = BOT_AGENT_PATTERN) -> Cleaned:
+                     bot_pattern: str = BOT_AGENT_PATTERN, count_duplicates: bool = True) -> Cleaned:
     """Clean events with the fate of every parsed event: kept, or which rule removed it.
 
     Rules apply in order: duplicate event ids, blank sessions, bot sessions
-    (decided over the remaining events), unknown products.
+    (decided over the remaining events), unknown products. Without
+    ``count_duplicates`` the duplicate rule is not counted, which lets the
+    deduplication reduce copies map-side.
     """
-    parsed = parse_clickstream(up_to(lines, run_date)).where(F.col("reason").isNull()).drop("reason")
-    deduped = first_deliveries(parsed, count_as="_copies")
+    parsed = parse_clickstream(up_to(lines, run_date))
+    deduped = first_deliveries(parsed, count_as="_copies" if count_duplicates else None)
     blank = is_blank(F.col("session_id"))
     bots = (
         deduped.where(~blank & F.col("user_agent").rlike(bot_pattern))
@@ -304,7 +333,7 @@ def clean_web_events(lines: DataFrame, products: DataFrame, run_date=None,
     )
     audit = joined.withColumn("_fate", fate)
     rules = {
-        "duplicate event ids removed": F.sum(F.col("_copies") - 1),
+        "duplicate event ids removed": F.sum(F.col("_copies") - 1) if count_duplicates else F.lit(None),
         "blank sessions dropped": F.count_if(F.col("_fate") == "blank"),
         "bot session events dropped": F.count_if(F.col("_fate") == "bot"),
         "unknown product events dropped": F.count_if(F.col("_fate") == "unknown_product"),
@@ -313,4 +342,4 @@ def clean_web_events(lines: DataFrame, products: DataFrame, run_date=None,
 
 
 def silver_web_events(lines: DataFrame, products: DataFrame, run_date=None) -> DataFrame:
-    return clean_web_events(lines, products, run_date).table
+    return clean_web_events(lines, products, run_date, count_duplicates=False).table

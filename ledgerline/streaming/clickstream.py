@@ -97,11 +97,8 @@ def _replace_sessions(spark: SparkSession, path: str, touched: DataFrame, fresh:
 
 def process_batch(spark: SparkSession, tables: ClickstreamTables, products: DataFrame, lines: DataFrame,
                   epoch: int) -> None:
-    parsed = silver.parse_clickstream(lines)
-    quarantined = parsed.where(F.col("reason").isNotNull()).select("value", "reason", "ingest_date")
-    quarantined.write.mode("overwrite").parquet(f"{tables.quarantine}/batch={epoch}")
-
-    events = parsed.where(F.col("reason").isNull()).drop("reason")
+    silver.quarantined_lines(lines).write.mode("overwrite").parquet(f"{tables.quarantine}/batch={epoch}")
+    events = silver.parse_clickstream(lines)
     old_state = read_if_exists(spark, tables.state)
     batch_ids = events.select("event_id").distinct()
     touched = events.select("session_id")
@@ -136,7 +133,7 @@ def start_quarantine_counts(spark: SparkSession, landing_root: str, tables: Clic
                             max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Quarantined lines per arrival day and reason, kept as streaming aggregation state."""
     lines = read_landing_stream(spark, landing_root, LINE_SCHEMA, max_files_per_trigger)
-    reasons = silver.parse_clickstream(lines).where(F.col("reason").isNotNull())
+    reasons = silver.quarantined_lines(lines)
     counts = reasons.groupBy("ingest_date", "reason").agg(F.count(F.lit(1)).alias("lines"))
 
     def publish(batch: DataFrame, _epoch: int) -> None:
