@@ -166,3 +166,15 @@ def approx_top_viewed_products(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_sessions(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_daily_sessions(Lakehouse(spark, root).silver_web_events)
+
+
+def revenue_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue credited to the traffic source of the session that placed each order."""
+    lh = Lakehouse(spark, root)
+    return reports.revenue_by_source(lh.fact_sales, lh.silver_web_events, lh.session_rollup)
+
+
+def customer_value(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime value of every real customer."""
+    lh = Lakehouse(spark, root)
+    return reports.customer_value(lh.fact_sales, lh.dim_customer)

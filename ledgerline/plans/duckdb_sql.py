@@ -211,3 +211,16 @@ SELECT CAST(p AS DECIMAL(33,2)) AS payments_total, CAST(g AS DECIMAL(33,2)) AS g
 FROM (SELECT (SELECT coalesce(sum(amount), 0) FROM stg_payments WHERE order_id IN (SELECT order_id FROM scope)) AS p,
              (SELECT coalesce(sum(gross_revenue), 0) FROM fact_sales WHERE order_id IN (SELECT order_id FROM scope)) AS g)
 """.replace("\n, scope", ", scope", 1))
+
+CUSTOMER_VALUE_SQL = with_silver("""
+, sold AS (
+  SELECT customer_id, count(DISTINCT order_id) AS orders, sum(gross_revenue) AS g,
+         sum(CASE WHEN status = 'Returned' THEN gross_revenue ELSE 0 END) AS r,
+         min(order_date) AS first_sale_date, max(order_date) AS last_sale_date
+  FROM fact_sales WHERE status IS NOT NULL AND status <> 'Cancelled' GROUP BY customer_id
+)
+SELECT c.customer_id, c.city, c.signup_cohort, coalesce(s.orders, 0) AS orders,
+       CAST(coalesce(s.g, 0) AS DECIMAL(33,2)) AS gross_revenue, CAST(coalesce(s.r, 0) AS DECIMAL(33,2)) AS returned_revenue,
+       CAST(coalesce(s.g, 0) - coalesce(s.r, 0) AS DECIMAL(33,2)) AS net_revenue, s.first_sale_date, s.last_sale_date
+FROM dim_customer c LEFT JOIN sold s ON c.customer_id = s.customer_id
+""".replace("\n, sold", ", sold", 1))

@@ -217,3 +217,47 @@ def payment_method_mix(payments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payments"),
         F.coalesce(F.sum("amount"), _zero("decimal(22,2)")).cast("decimal(22,2)").alias("amount"),
     )
+
+
+def purchase_attribution(events: DataFrame, sessions_with_source: DataFrame) -> DataFrame:
+    """The traffic source credited with each order: that of the session whose purchase event names it.
+
+    When several purchase events name one order, the earliest wins (then the
+    smallest event id), so every order is credited once.
+    """
+    purchases = events.where((F.col("event_type") == "purchase") & F.col("order_id").isNotNull())
+    first = Window.partitionBy("order_id").orderBy(F.col("event_ts").asc_nulls_last(), F.col("event_id").asc())
+    credited = purchases.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1)
+    return credited.select("order_id", "session_id").join(
+        sessions_with_source.select("session_id", "utm_source"), "session_id"
+    ).select("order_id", "utm_source")
+
+
+def revenue_by_source(sales: DataFrame, events: DataFrame, sessions_with_source: DataFrame) -> DataFrame:
+    """Gross revenue and orders per traffic source; orders no purchase event names are unattributed."""
+    per_order = sales.where(is_sale()).groupBy("order_id").agg(_exact_sum(F.col("gross_revenue")).alias("_gross"))
+    credited = per_order.join(purchase_attribution(events, sessions_with_source).withColumn("_seen", F.lit(True)),
+                              "order_id", "left")
+    return credited.groupBy(F.col("_seen").isNotNull().alias("attributed"), "utm_source").agg(
+        F.count(F.lit(1)).alias("orders"),
+        _exact_sum(F.col("_gross")).alias("gross_revenue"),
+    ).select("utm_source", "attributed", "orders", "gross_revenue")
+
+
+def customer_value(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per real customer: sold orders, gross, returned and net revenue, first and last sale date."""
+    sold = sales.where(is_sale()).groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("orders"),
+        *revenue_measures(),
+        F.min("order_date").alias("first_sale_date"),
+        F.max("order_date").alias("last_sale_date"),
+    )
+    joined = customers.select("customer_id", "city", "signup_cohort").join(sold, "customer_id", "left")
+    return _with_net(joined.select(
+        "customer_id", "city", "signup_cohort",
+        F.coalesce(F.col("orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.col("gross_revenue"), _zero()).alias("gross_revenue"),
+        F.coalesce(F.col("returned_revenue"), _zero()).alias("returned_revenue"),
+        "first_sale_date", "last_sale_date",
+    )).select("customer_id", "city", "signup_cohort", "orders", "gross_revenue", "returned_revenue", "net_revenue",
+              "first_sale_date", "last_sale_date")

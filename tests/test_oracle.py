@@ -33,6 +33,7 @@ CASES = {
     "stg_order_items": (reporting.stg_order_items, duckdb_sql.STG_ORDER_ITEMS_SQL),
     "dim_customer": (reporting.dim_customer, duckdb_sql.DIM_CUSTOMER_SQL),
     "fact_sales": (reporting.fact_sales, duckdb_sql.FACT_SALES_SQL),
+    "customer_value": (reporting.customer_value, duckdb_sql.CUSTOMER_VALUE_SQL),
 }
 
 
