@@ -18,7 +18,8 @@ from ledgerline.sources.dated import read_batch, read_history
 from ledgerline.sources.extract import Source, as_utc
 from ledgerline.sources.landing import MARKETING_CSV_COLUMNS, SUPPLIER_CSV_COLUMNS, ingest_csv, ingest_json_lines
 from ledgerline.sources.raw import CONTROL_TABLE, read_raw
-from ledgerline.sources.storage import materialize, read_if_exists, work_dir
+from ledgerline.sources.current import KEY_RANGE, CurrentTable, merge_into
+from ledgerline.sources.storage import read_if_exists, work_dir
 
 LOG_SCHEMA = T.StructType([
     T.StructField("run_date", T.StringType()),
@@ -135,6 +136,11 @@ ORDER_SCHEMA = "order_id bigint, customer_id bigint, order_date date, status str
 PAYMENT_SCHEMA = "payment_id bigint, order_id bigint, amount decimal(12,2), method string, paid_at timestamp, updated_at timestamp"
 ITEM_SCHEMA = "order_item_id bigint, order_id bigint, product_id bigint, quantity int, item_price decimal(10,2), created_at timestamp"
 PROGRESS_SCHEMA = "table_name string, merged_through date"
+MERGED_TABLES = {
+    "silver_orders": ("raw_orders", ORDER_SCHEMA, "order_id", silver.apply_order_batch),
+    "silver_payments": ("raw_payments", PAYMENT_SCHEMA, "payment_id", silver.apply_payment_batch),
+    "silver_order_items": ("raw_order_items", ITEM_SCHEMA, "order_item_id", silver.apply_order_item_batch),
+}
 
 
 def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
@@ -147,27 +153,25 @@ def merge_change_batches(spark: SparkSession, layout: LakeLayout, run_date: dt.d
     Each table remembers the last night it merged. The batches from that
     night (re-applying it is harmless) to ``run_date`` are merged as one run,
     which gives the same table as merging them night by night; a missing or
-    empty batch changes nothing. The result is checkpointed before it
-    replaces the table it was computed from.
+    empty batch changes nothing. Only the key ranges a batch touches are read
+    and rewritten.
     """
     progress_path = f"{layout.state}/silver_progress"
     progress = _read_optional(spark, progress_path)
     done = {r["table_name"]: r["merged_through"] for r in progress.collect()} if progress is not None else {}
-    plans = (
-        ("silver_orders", "raw_orders", ORDER_SCHEMA, silver.apply_order_batch),
-        ("silver_payments", "raw_payments", PAYMENT_SCHEMA, silver.apply_payment_batch),
-        ("silver_order_items", "raw_order_items", ITEM_SCHEMA, silver.apply_order_item_batch),
-    )
-    for table, raw_name, schema, apply in plans:
-        start = done.get(table) or dt.date(1900, 1, 1)
+    for name, (raw_name, schema, key, apply) in MERGED_TABLES.items():
+        start = done.get(name) or dt.date(1900, 1, 1)
         batch = read_batch(spark, f"{layout.bronze}/{raw_name}", start, run_date, T._parse_datatype_string(schema))
-        target = _read_optional(spark, f"{layout.silver}/{table}")
-        merged = materialize(apply(target, batch))
-        merged.write.mode("overwrite").parquet(f"{layout.silver}/{table}")
-        done[table] = run_date
+        merge_into(spark, CurrentTable(f"{layout.silver}/{name}", key), batch, apply)
+        done[name] = run_date
     spark.createDataFrame(sorted(done.items()), PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(progress_path)
 
 
+def read_silver(spark: SparkSession, layout: LakeLayout, name: str) -> DataFrame:
+    """A published Silver table, without the storage column of the merged ones."""
+    return spark.read.parquet(f"{layout.silver}/{name}").drop(KEY_RANGE)
+
+
 def land_feeds(spark: SparkSession, layout: LakeLayout, run_date: dt.date) -> None:
     """Copy the night's CSV and clickstream landing folders into their raw tables."""
     if layout.supplier_landing:
@@ -203,7 +207,7 @@ WRITTEN_TABLES = (
 def build_gold(spark: SparkSession, layout: LakeLayout, run_date: dt.date) -> dict[str, DataFrame]:
     """Rebuild the star schema in full from the published Silver tables."""
     def s(name: str) -> DataFrame:
-        return spark.read.parquet(f"{layout.silver}/{name}")
+        return read_silver(spark, layout, name)
 
     orders = gold.stg_orders(s("silver_orders"), s("silver_customers"))
     items = gold.stg_order_items(s("silver_order_items"))
@@ -256,7 +260,7 @@ def run_nightly(spark: SparkSession, layout: LakeLayout, sources: dict[str, Sour
         elif name in GOLD_TABLES:
             n = tables[name].count()
         else:
-            n = spark.read.parquet(f"{layout.silver}/{name}").count()
+            n = read_silver(spark, layout, name).count()
         sizes.append((name, n, run_ok))
     report = spark.createDataFrame(sizes, "table_name string, rows bigint, run_ok boolean")
     report = write_table(report.coalesce(1), f"{layout.state}/runs/run_date={run_date.isoformat()}")

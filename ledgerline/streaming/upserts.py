@@ -8,18 +8,13 @@ effect although ``foreachBatch`` itself is at-least-once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.plans import silver
 from ledgerline.sources.dated import with_partition_column
-from ledgerline.sources.storage import read_if_exists, replace_table
-
-BatchMerge = Callable[[DataFrame | None, DataFrame], DataFrame]
-
+from ledgerline.sources.current import BatchMerge, CurrentTable, merge_into
 
 def read_landing_stream(spark: SparkSession, landing_root: str, schema: T.StructType,
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,13 +25,13 @@ def read_landing_stream(spark: SparkSession, landing_root: str, schema: T.Struct
     return reader.parquet(landing_root)
 
 
-def start_upserts(spark: SparkSession, landing_root: str, schema: T.StructType, target_path: str,
+def start_upserts(spark: SparkSession, landing_root: str, schema: T.StructType, target: CurrentTable,
                   checkpoint: str, merge: BatchMerge, max_files_per_trigger: int | None = None,
                   available_now: bool = True) -> StreamingQuery:
-    """Merge every arriving micro-batch into the table at ``target_path``."""
+    """Merge every arriving micro-batch into the key ranges of ``target`` that it touches."""
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        replace_table(merge(read_if_exists(spark, target_path), batch), target_path)
+        merge_into(spark, target, batch, merge)
 
     writer = read_landing_stream(spark, landing_root, schema, max_files_per_trigger).writeStream
     writer = writer.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -46,9 +41,11 @@ def start_upserts(spark: SparkSession, landing_root: str, schema: T.StructType,
 
 def start_order_upserts(spark: SparkSession, landing_root: str, schema: T.StructType, target_path: str,
                         checkpoint: str, **options) -> StreamingQuery:
-    return start_upserts(spark, landing_root, schema, target_path, checkpoint, silver.apply_order_batch, **options)
+    target = CurrentTable(target_path, "order_id")
+    return start_upserts(spark, landing_root, schema, target, checkpoint, silver.apply_order_batch, **options)
 
 
 def start_payment_upserts(spark: SparkSession, landing_root: str, schema: T.StructType, target_path: str,
                           checkpoint: str, **options) -> StreamingQuery:
-    return start_upserts(spark, landing_root, schema, target_path, checkpoint, silver.apply_payment_batch, **options)
+    target = CurrentTable(target_path, "payment_id")
+    return start_upserts(spark, landing_root, schema, target, checkpoint, silver.apply_payment_batch, **options)
