@@ -222,15 +222,6 @@ def build_gold(spark: SparkSession, layout: LakeLayout, run_date: dt.date) -> di
     return {name: write_table(df, f"{layout.gold}/{name}") for name, df in plans.items()}
 
 
-class _PublishedGold(Lakehouse):
-    """The published star schema, for the data tests."""
-
-    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
-        super().__init__(spark, "")
-        for name, df in tables.items():
-            self.__dict__[name] = df
-
-
 def run_nightly(spark: SparkSession, layout: LakeLayout, sources: dict[str, Source], run_start_at: dt.datetime,
                 strict: bool = True) -> DataFrame:
     """Ingest, clean and merge into Silver, rebuild Gold, then run the data tests.
@@ -251,7 +242,8 @@ def run_nightly(spark: SparkSession, layout: LakeLayout, sources: dict[str, Sour
     merge_change_batches(spark, layout, run_date)
     write_rule_log(spark, counts, f"{layout.state}/dq_log", run_date)
     tables = build_gold(spark, layout, run_date)
-    results = gold_test_results(_PublishedGold(spark, tables)).collect()
+    results = gold_test_results(tables["fact_sales"], tables["fact_web_sessions"], tables["dim_customer"],
+                                tables["dim_product"], tables["dim_date"]).collect()
     run_ok = all(r["passed"] for r in results)
     sizes = []
     for name in WRITTEN_TABLES:

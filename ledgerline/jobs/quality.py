@@ -72,16 +72,15 @@ def check_condition(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
-def gold_test_results(lh: Lakehouse) -> DataFrame:
+def gold_test_results(sales: DataFrame, sessions: DataFrame, customers: DataFrame, products: DataFrame,
+                      dates: DataFrame) -> DataFrame:
     """The star schema's declared tests, one row each with its failure count."""
-    sales, sessions = lh.fact_sales, lh.fact_web_sessions
     return quality.test_results([
         quality.count_duplicate_keys(sales, "order_item_id", "fact_sales_order_item_id_unique"),
         quality.count_rows(sales, F.col("order_item_id").isNull(), "fact_sales_order_item_id_not_null"),
-        quality.count_orphans(sales, "customer_id", lh.dim_customer, "customer_id",
-                              "fact_sales_customer_id_in_dim_customer"),
-        quality.count_orphans(sales, "product_id", lh.dim_product, "product_id", "fact_sales_product_id_in_dim_product"),
-        quality.count_orphans(sales, "order_date", lh.dim_date, "date_day", "fact_sales_order_date_in_dim_date"),
+        quality.count_orphans(sales, "customer_id", customers, "customer_id", "fact_sales_customer_id_in_dim_customer"),
+        quality.count_orphans(sales, "product_id", products, "product_id", "fact_sales_product_id_in_dim_product"),
+        quality.count_orphans(sales, "order_date", dates, "date_day", "fact_sales_order_date_in_dim_date"),
         quality.count_rows(sales, F.col("status").isNotNull() & ~F.col("status").isin(list(STATUSES)),
                            "fact_sales_status_accepted"),
         quality.count_rows(sales, F.col("status").isNull(), "fact_sales_status_not_null"),
@@ -108,7 +107,8 @@ def gold_tests(spark: SparkSession, root: str, fail_on_failure: bool = False) ->
     A build calls it with ``fail_on_failure=True`` (as the nightly run does), so
     any failing test raises ``GoldTestFailure`` and fails the build.
     """
-    results = gold_test_results(Lakehouse(spark, root))
+    lh = Lakehouse(spark, root)
+    results = gold_test_results(lh.fact_sales, lh.fact_web_sessions, lh.dim_customer, lh.dim_product, lh.dim_date)
     return require_passing(results) if fail_on_failure else results
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions.parse import utc_date
 from ledgerline.plans.reports import is_sale
 
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches: 5% error is 2.5 deviations.
+DISTINCT_RSD = 0.02
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 
