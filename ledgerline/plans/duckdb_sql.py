@@ -224,3 +224,185 @@ SELECT c.customer_id, c.city, c.signup_cohort, coalesce(s.orders, 0) AS orders,
        CAST(coalesce(s.g, 0) - coalesce(s.r, 0) AS DECIMAL(33,2)) AS net_revenue, s.first_sale_date, s.last_sale_date
 FROM dim_customer c LEFT JOIN sold s ON c.customer_id = s.customer_id
 """.replace("\n, sold", ", sold", 1))
+
+SUPPLIER_CTES = f"""
+, parsed_prices AS (
+  SELECT CASE WHEN regexp_full_match(regexp_replace(product_id, '^{WS}+|{WS}+$', '', 'g'), '[+-]?[0-9]+')
+              THEN TRY_CAST(regexp_replace(product_id, '^{WS}+|{WS}+$', '', 'g') AS BIGINT) END AS product_id,
+         supplier_name,
+         TRY_CAST(NULLIF(replace(regexp_extract(supplier_cost, '-?[0-9][0-9,]*(\\.[0-9]+)?', 0), ',', ''), '')
+                  AS DECIMAL(12,2)) AS supplier_cost,
+         coalesce(TRY_CAST(TRY_STRPTIME(effective_date, '%Y-%m-%d') AS DATE),
+                  TRY_CAST(TRY_STRPTIME(effective_date, '%d/%m/%Y') AS DATE),
+                  TRY_CAST(TRY_STRPTIME(effective_date, '%d-%b-%Y') AS DATE)) AS effective_date,
+         ingest_date
+  FROM raw_supplier_prices
+),
+silver_supplier_prices AS (
+  SELECT DISTINCT * FROM parsed_prices WHERE product_id IN (SELECT product_id FROM silver_products)
+),
+stg_supplier_prices AS (
+  SELECT product_id, supplier_name, supplier_cost, effective_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY effective_date DESC NULLS LAST,
+           supplier_name ASC NULLS LAST, supplier_cost ASC NULLS LAST, ingest_date ASC NULLS LAST) AS rn
+    FROM silver_supplier_prices
+  ) WHERE rn = 1
+),
+dim_product AS (
+  SELECT p.product_id, p.product_name, p.category, p.unit_price, s.supplier_cost,
+         p.unit_price - s.supplier_cost AS unit_margin
+  FROM silver_products p LEFT JOIN stg_supplier_prices s ON p.product_id = s.product_id
+)
+"""
+
+
+def with_products(select: str) -> str:
+    return with_silver(SUPPLIER_CTES.strip() + "\n" + select)
+
+
+SILVER_SUPPLIER_PRICES_SQL = with_products("SELECT * FROM silver_supplier_prices")
+STG_SUPPLIER_PRICES_SQL = with_products("SELECT * FROM stg_supplier_prices")
+DIM_PRODUCT_SQL = with_products("SELECT * FROM dim_product")
+
+REVENUE_BY_CATEGORY_SQL = with_products("""
+SELECT d.category,
+       CAST(coalesce(sum(CASE WHEN f.status IS NOT NULL AND f.status <> 'Cancelled' THEN f.gross_revenue ELSE 0 END), 0) AS DECIMAL(33,2)) AS gross_revenue,
+       CAST(coalesce(sum(CASE WHEN f.status = 'Returned' THEN f.gross_revenue ELSE 0 END), 0) AS DECIMAL(33,2)) AS returned_revenue,
+       CAST(coalesce(sum(CASE WHEN f.status IS NOT NULL AND f.status <> 'Cancelled' THEN f.gross_revenue ELSE 0 END), 0)
+          - coalesce(sum(CASE WHEN f.status = 'Returned' THEN f.gross_revenue ELSE 0 END), 0) AS DECIMAL(33,2)) AS net_revenue
+FROM fact_sales f LEFT JOIN dim_product d ON f.product_id = d.product_id
+GROUP BY d.category
+""")
+
+TOP_PRODUCTS_SQL = with_products("""
+, totals AS (
+  SELECT product_id, CAST(sum(gross_revenue) AS DECIMAL(33,2)) AS gross_revenue
+  FROM fact_sales WHERE status IS NOT NULL AND status <> 'Cancelled' GROUP BY product_id
+)
+SELECT CAST(row_number() OVER (ORDER BY t.gross_revenue DESC, t.product_id ASC) AS INTEGER) AS rank,
+       t.product_id, d.product_name, d.category, t.gross_revenue
+FROM totals t LEFT JOIN dim_product d ON t.product_id = d.product_id
+ORDER BY t.gross_revenue DESC, t.product_id ASC
+LIMIT 10
+""".replace("\n, totals", ", totals", 1))
+
+CATEGORY_MARGIN_SQL = with_products("""
+SELECT d.category, CAST(sum(f.quantity) AS BIGINT) AS units,
+       CAST(coalesce(sum(CASE WHEN d.unit_margin IS NOT NULL THEN f.quantity ELSE 0 END), 0) AS BIGINT) AS units_with_cost,
+       CAST(coalesce(sum(CASE WHEN d.unit_margin IS NOT NULL THEN f.quantity * d.unit_margin END), 0) AS DECIMAL(38,2)) AS margin
+FROM fact_sales f LEFT JOIN dim_product d ON f.product_id = d.product_id
+WHERE f.status IS NOT NULL AND f.status <> 'Cancelled'
+GROUP BY d.category
+""")
+
+UNRECONCILED_ORDERS_SQL = with_silver("""
+, per_order AS (SELECT order_id, sum(gross_revenue) AS g FROM fact_sales GROUP BY order_id)
+SELECT o.order_id, o.customer_id, o.order_date, o.status, p.amount AS payment,
+       CAST(coalesce(s.g, 0) AS DECIMAL(33,2)) AS gross_revenue,
+       CAST(p.amount - coalesce(s.g, 0) AS DECIMAL(34,2)) AS difference
+FROM stg_orders o LEFT JOIN stg_payments p ON o.order_id = p.order_id LEFT JOIN per_order s ON o.order_id = s.order_id
+WHERE o.status IS NOT NULL AND o.status <> 'Cancelled' AND (p.amount IS NULL OR p.amount <> coalesce(s.g, 0))
+""".replace("\n, per_order", ", per_order", 1))
+
+LAYER_COUNTS_SQL = with_silver("""
+SELECT 'customers' AS entity, (SELECT count(*) FROM silver_customers) AS silver_rows, (SELECT count(*) FROM dim_customer) AS gold_rows
+UNION ALL SELECT 'orders', (SELECT count(*) FROM silver_orders), (SELECT count(*) FROM stg_orders)
+UNION ALL SELECT 'order_items', (SELECT count(*) FROM silver_order_items), (SELECT count(*) FROM fact_sales)
+UNION ALL SELECT 'payments', (SELECT count(*) FROM silver_payments), (SELECT count(*) FROM stg_payments)
+""".replace("SELECT 'customers' AS entity", "SELECT *, silver_rows - gold_rows AS gap FROM (SELECT 'customers' AS entity", 1) + ")")
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT 'raw_orders' AS table_name, 'status' AS column_name, status AS value, count(*) AS rows FROM raw_orders
+WHERE status IS NOT NULL AND status NOT IN ('Placed', 'Shipped', 'Delivered', 'Cancelled', 'Returned') GROUP BY status
+UNION ALL SELECT 'raw_payments', 'method', method, count(*) FROM raw_payments
+WHERE method IS NOT NULL AND method NOT IN ('COD', 'Credit Card', 'Debit Card', 'Net Banking', 'UPI', 'Wallet') GROUP BY method
+UNION ALL SELECT 'raw_customers', 'city', city, count(*) FROM raw_customers
+WHERE city IS NOT NULL AND city NOT IN ('Ahmedabad', 'Bengaluru', 'Chennai', 'Delhi', 'Hyderabad', 'Jaipur', 'Kolkata',
+                                        'Mumbai', 'Pune', 'Surat') GROUP BY city
+UNION ALL SELECT 'raw_products', 'category', category, count(*) FROM raw_products
+WHERE category IS NOT NULL AND category NOT IN ('Beauty', 'Books', 'Electronics', 'Fashion', 'Home & Kitchen', 'Sports')
+GROUP BY category
+UNION ALL SELECT 'raw_marketing_spend', 'channel', channel, count(*) FROM raw_marketing_spend
+WHERE channel IS NOT NULL AND channel NOT IN ('Email', 'Google Ads', 'Influencer', 'Meta Ads', 'SEO') GROUP BY channel
+"""
+
+CHECK_CONDITION_SQL = """
+SELECT 'raw_products' AS table_name, 'unit_price >= 0' AS rule, count(*) FILTER (WHERE NOT (unit_price >= 0)) AS violations,
+       count(*) FILTER (WHERE unit_price IS NULL) AS unknown FROM raw_products
+UNION ALL SELECT 'raw_order_items', 'quantity > 0', count(*) FILTER (WHERE NOT (quantity > 0)), count(*) FILTER (WHERE quantity IS NULL) FROM raw_order_items
+UNION ALL SELECT 'raw_order_items', 'item_price >= 0', count(*) FILTER (WHERE NOT (item_price >= 0)), count(*) FILTER (WHERE item_price IS NULL) FROM raw_order_items
+UNION ALL SELECT 'raw_payments', 'amount >= 0', count(*) FILTER (WHERE NOT (amount >= 0)), count(*) FILTER (WHERE amount IS NULL) FROM raw_payments
+UNION ALL SELECT 'raw_orders', 'updated_at >= created_at', count(*) FILTER (WHERE NOT (updated_at >= created_at)),
+       count(*) FILTER (WHERE updated_at IS NULL OR created_at IS NULL) FROM raw_orders
+"""
+
+CHECK_UNIQUE_SQL = f"""
+WITH newest AS (SELECT * FROM raw_customers WHERE ingest_date = (SELECT max(ingest_date) FROM raw_customers))
+SELECT 'raw_orders' AS table_name, 'order_id' AS column_name, CAST(order_id AS VARCHAR) AS value, count(*) AS occurrences
+FROM raw_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+UNION ALL SELECT 'raw_payments', 'payment_id', CAST(payment_id AS VARCHAR), count(*) FROM raw_payments
+WHERE payment_id IS NOT NULL GROUP BY payment_id HAVING count(*) > 1
+UNION ALL SELECT 'raw_order_items', 'order_item_id', CAST(order_item_id AS VARCHAR), count(*) FROM raw_order_items
+WHERE order_item_id IS NOT NULL GROUP BY order_item_id HAVING count(*) > 1
+UNION ALL SELECT 'raw_customers', 'customer_id', CAST(customer_id AS VARCHAR), count(*) FROM newest
+WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
+UNION ALL SELECT 'raw_customers', 'email', e, count(*) FROM (
+  SELECT lower(regexp_replace(email, '^{WS}+|{WS}+$', '', 'g')) AS e FROM newest) WHERE e IS NOT NULL GROUP BY e HAVING count(*) > 1
+"""
+
+COUNT_DEFECTS_SQL = f"""
+SELECT 'qa_accounts' AS defect, count(*) AS rows FROM raw_customers
+WHERE suffix(lower(regexp_replace(email, '^{WS}+|{WS}+$', '', 'g')), '@qa.example.com')
+UNION ALL SELECT 'placeholder_order_dates', count(*) FROM raw_orders WHERE order_date = DATE '1900-01-01'
+UNION ALL SELECT 'double_submit_lines', (SELECT count(*) FROM raw_order_items)
+       - (SELECT count(*) FROM (SELECT DISTINCT order_id, product_id, quantity, item_price, created_at FROM raw_order_items))
+UNION ALL SELECT 'retried_orders', count(*) FROM (
+  SELECT order_id FROM raw_payments GROUP BY order_id HAVING count(DISTINCT payment_id) > 1)
+"""
+
+PROFILE_DUPLICATES_SQL = """
+SELECT 'raw_orders' AS table_name, 'order_id' AS key_columns, sum(n) AS total_rows, count(*) AS distinct_keys,
+       count(*) FILTER (WHERE n > 1) AS repeated_keys FROM (SELECT count(*) AS n FROM raw_orders GROUP BY order_id)
+UNION ALL SELECT 'raw_order_items', 'order_item_id', sum(n), count(*), count(*) FILTER (WHERE n > 1)
+FROM (SELECT count(*) AS n FROM raw_order_items GROUP BY order_item_id)
+UNION ALL SELECT 'raw_order_items', 'order_id,product_id,quantity,item_price,created_at', sum(n), count(*), count(*) FILTER (WHERE n > 1)
+FROM (SELECT count(*) AS n FROM raw_order_items GROUP BY order_id, product_id, quantity, item_price, created_at)
+UNION ALL SELECT 'raw_payments', 'payment_id', sum(n), count(*), count(*) FILTER (WHERE n > 1)
+FROM (SELECT count(*) AS n FROM raw_payments GROUP BY payment_id)
+UNION ALL SELECT 'raw_payments', 'order_id', sum(n), count(*), count(*) FILTER (WHERE n > 1)
+FROM (SELECT count(*) AS n FROM raw_payments GROUP BY order_id)
+UNION ALL SELECT 'raw_customers', 'customer_id,ingest_date', sum(n), count(*), count(*) FILTER (WHERE n > 1)
+FROM (SELECT count(*) AS n FROM raw_customers GROUP BY customer_id, ingest_date)
+"""
+
+VALUE_FREQUENCIES_SQL = """
+SELECT 'raw_customers' AS table_name, 'city' AS column_name, city AS value, count(*) AS rows FROM raw_customers GROUP BY city
+UNION ALL SELECT 'raw_products', 'category', category, count(*) FROM raw_products GROUP BY category
+UNION ALL SELECT 'raw_orders', 'status', status, count(*) FROM raw_orders GROUP BY status
+UNION ALL SELECT 'raw_payments', 'method', method, count(*) FROM raw_payments GROUP BY method
+UNION ALL SELECT 'raw_marketing_spend', 'channel', channel, count(*) FROM raw_marketing_spend GROUP BY channel
+"""
+
+BATCH_ROW_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, ingest_date, count(*) AS rows FROM {t} GROUP BY ingest_date"
+    for t in ("raw_customers", "raw_products", "raw_orders", "raw_order_items", "raw_payments",
+              "raw_supplier_prices", "raw_marketing_spend", "raw_clickstream")
+)
+
+DISTINCT_VALUES_SQL = with_silver("""
+SELECT DISTINCT 'silver_customers' AS table_name, 'city' AS column_name, city AS value FROM silver_customers
+UNION ALL SELECT DISTINCT 'silver_products', 'category', category FROM silver_products
+UNION ALL SELECT DISTINCT 'silver_orders', 'status', status FROM silver_orders
+UNION ALL SELECT DISTINCT 'silver_payments', 'method', method FROM silver_payments
+UNION ALL SELECT DISTINCT 'silver_marketing_spend', 'channel', channel FROM silver_marketing_spend
+""")
+
+EXTRACT_INCREMENTAL_SQL = """
+SELECT DISTINCT order_id, customer_id, order_date, status, order_amount, created_at, updated_at FROM raw_orders
+WHERE updated_at > TIMESTAMPTZ '2026-06-15 01:00:00+00'
+"""
+
+EXTRACT_FULL_SQL = """
+SELECT customer_id, customer_name, email, city, signup_date, updated_at FROM raw_customers
+WHERE ingest_date = (SELECT max(ingest_date) FROM raw_customers)
+"""

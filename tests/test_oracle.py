@@ -34,6 +34,22 @@ CASES = {
     "dim_customer": (reporting.dim_customer, duckdb_sql.DIM_CUSTOMER_SQL),
     "fact_sales": (reporting.fact_sales, duckdb_sql.FACT_SALES_SQL),
     "customer_value": (reporting.customer_value, duckdb_sql.CUSTOMER_VALUE_SQL),
+    "silver_supplier_prices": (reporting.silver_supplier_prices, duckdb_sql.SILVER_SUPPLIER_PRICES_SQL),
+    "stg_supplier_prices": (reporting.stg_supplier_prices, duckdb_sql.STG_SUPPLIER_PRICES_SQL),
+    "dim_product": (reporting.dim_product, duckdb_sql.DIM_PRODUCT_SQL),
+    "revenue_by_category": (reporting.revenue_by_category, duckdb_sql.REVENUE_BY_CATEGORY_SQL),
+    "top_products": (reporting.top_products, duckdb_sql.TOP_PRODUCTS_SQL),
+    "category_margin": (reporting.category_margin, duckdb_sql.CATEGORY_MARGIN_SQL),
+    "unreconciled_orders": (quality.unreconciled_orders, duckdb_sql.UNRECONCILED_ORDERS_SQL),
+    "layer_counts": (quality.layer_counts, duckdb_sql.LAYER_COUNTS_SQL),
+    "check_accepted_values": (quality.check_accepted_values, duckdb_sql.CHECK_ACCEPTED_VALUES_SQL),
+    "check_condition": (quality.check_condition, duckdb_sql.CHECK_CONDITION_SQL),
+    "check_unique": (quality.check_unique, duckdb_sql.CHECK_UNIQUE_SQL),
+    "count_defects": (quality.count_defects, duckdb_sql.COUNT_DEFECTS_SQL),
+    "profile_duplicates": (quality.profile_duplicates, duckdb_sql.PROFILE_DUPLICATES_SQL),
+    "value_frequencies": (quality.value_frequencies, duckdb_sql.VALUE_FREQUENCIES_SQL),
+    "batch_row_counts": (quality.batch_row_counts, duckdb_sql.BATCH_ROW_COUNTS_SQL),
+    "distinct_values": (quality.distinct_values, duckdb_sql.DISTINCT_VALUES_SQL),
 }
 
 
