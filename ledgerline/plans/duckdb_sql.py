@@ -406,3 +406,116 @@ EXTRACT_FULL_SQL = """
 SELECT customer_id, customer_name, email, city, signup_date, updated_at FROM raw_customers
 WHERE ingest_date = (SELECT max(ingest_date) FROM raw_customers)
 """
+
+_ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})"
+
+
+def _valid_json(expr: str) -> str:
+    return f"CASE WHEN json_valid(value) THEN {expr} END"
+
+
+def _json_text(field: str) -> str:
+    return _valid_json(f"CASE WHEN json_type(value, '$.{field}') <> 'NULL' THEN json_extract_string(value, '$.{field}') END")
+
+
+def _json_bigint(field: str) -> str:
+    return _valid_json(f"CASE WHEN json_type(value, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+                       f"THEN TRY_CAST(json_extract(value, '$.{field}') AS BIGINT) END")
+
+
+CLICKSTREAM_CTES = f"""
+, lines AS (
+  SELECT value, ingest_date,
+         CASE WHEN regexp_full_match(value, '{WS}*') THEN 'blank'
+              WHEN NOT json_valid(value) OR {_valid_json("json_type(value)")} <> 'OBJECT' THEN 'malformed'
+              WHEN coalesce({_valid_json("json_type(value, '$.event_id')")}, 'NULL') = 'NULL' THEN 'no_event_id'
+         END AS reason
+  FROM raw_clickstream
+),
+web_events_quarantine AS (SELECT value, reason FROM lines WHERE reason IS NOT NULL),
+parsed_events AS (
+  SELECT value, ingest_date, {_json_text('event_id')} AS event_id, {_json_text('session_id')} AS session_id,
+         {_json_bigint('customer_id')} AS customer_id,
+         lower(trim(regexp_replace({_json_text('event_type')}, '{WS}+', ' ', 'g'))) AS event_type,
+         {_json_text('event_ts')} AS ts_text,
+         {_json_bigint('product_id')} AS product_id, {_json_bigint('order_id')} AS order_id,
+         {_json_text('device')} AS device, {_json_text('user_agent')} AS user_agent, {_json_text('utm_source')} AS utm_source
+  FROM lines WHERE reason IS NULL
+),
+typed_events AS (
+  SELECT * EXCLUDE (ts_text),
+         CASE WHEN regexp_full_match(ts_text, '[0-9]+') THEN
+                CASE WHEN TRY_CAST(ts_text AS HUGEINT) <= 253402300799999 THEN epoch_ms(CAST(ts_text AS BIGINT)) END
+              WHEN regexp_full_match(ts_text, '{_ISO}') THEN
+                CAST(TRY_CAST(ts_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP)
+         END AS event_ts
+  FROM parsed_events
+),
+first_deliveries AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_date ASC NULLS LAST, event_ts ASC NULLS LAST,
+                                 value ASC NULLS LAST) AS rn
+    FROM typed_events
+  ) WHERE rn = 1
+),
+with_sessions AS (
+  SELECT * FROM first_deliveries WHERE session_id IS NOT NULL AND NOT regexp_full_match(session_id, '{WS}*')
+),
+silver_web_events AS (
+  SELECT event_id, session_id, customer_id, event_type, event_ts, product_id, order_id, device, user_agent, utm_source
+  FROM with_sessions
+  WHERE session_id NOT IN (SELECT session_id FROM with_sessions
+                           WHERE regexp_matches(user_agent, '(bot|crawler|spider|python-requests)', 'i'))
+    AND (product_id IS NULL OR product_id IN (SELECT product_id FROM silver_products))
+),
+session_rollup AS (
+  SELECT session_id, min(event_ts) AS session_start, CAST(min(event_ts) AS DATE) AS session_date,
+         max(customer_id) AS customer_id, max(device) AS device, max(utm_source) AS utm_source, count(*) AS events,
+         max(CASE WHEN event_type = 'product_view' THEN 1 ELSE 0 END) AS reached_product_view,
+         max(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END) AS reached_add_to_cart,
+         max(CASE WHEN event_type = 'checkout' THEN 1 ELSE 0 END) AS reached_checkout,
+         max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS reached_purchase
+  FROM silver_web_events GROUP BY session_id
+)
+"""
+
+
+def with_clickstream(select: str) -> str:
+    return with_silver(CLICKSTREAM_CTES.strip() + "\n" + select)
+
+
+SILVER_WEB_EVENTS_SQL = with_clickstream("SELECT * FROM silver_web_events")
+WEB_EVENTS_QUARANTINE_SQL = with_clickstream("SELECT * FROM web_events_quarantine")
+FACT_WEB_SESSIONS_SQL = with_clickstream("""
+SELECT session_id, session_start, session_date, customer_id, device, events, reached_product_view, reached_add_to_cart,
+       reached_checkout, reached_purchase FROM session_rollup
+""")
+EVENTS_BY_TYPE_SQL = with_clickstream("SELECT event_type, count(*) AS events FROM silver_web_events GROUP BY event_type")
+FUNNEL_BY_DAY_SQL = with_clickstream("""
+SELECT session_date, count(*) AS sessions, sum(reached_product_view) AS product_view, sum(reached_add_to_cart) AS add_to_cart,
+       sum(reached_checkout) AS checkout, sum(reached_purchase) AS purchase FROM session_rollup GROUP BY session_date
+""")
+FUNNEL_BY_DEVICE_SQL = with_clickstream("""
+SELECT device, count(*) AS sessions, sum(reached_product_view) AS product_view, sum(reached_add_to_cart) AS add_to_cart,
+       sum(reached_checkout) AS checkout, sum(reached_purchase) AS purchase,
+       sum(reached_purchase) / count(*) AS purchase_rate FROM session_rollup GROUP BY device
+""")
+FUNNEL_BY_SOURCE_SQL = with_clickstream("""
+SELECT utm_source, count(*) AS sessions, sum(reached_product_view) AS product_view, sum(reached_add_to_cart) AS add_to_cart,
+       sum(reached_checkout) AS checkout, sum(reached_purchase) AS purchase,
+       sum(reached_purchase) / count(*) AS purchase_rate FROM session_rollup GROUP BY utm_source
+""")
+CONVERSION_FUNNEL_SQL = with_clickstream("""
+, totals AS (SELECT count(*) AS n, sum(reached_product_view) AS pv, sum(reached_add_to_cart) AS ac,
+                    sum(reached_checkout) AS co, sum(reached_purchase) AS pu FROM session_rollup)
+SELECT stage, step, sessions, CASE WHEN n > 0 THEN sessions / n END AS share_of_sessions FROM (
+  SELECT 'sessions' AS stage, 0 AS step, n AS sessions, n FROM totals
+  UNION ALL SELECT 'product_view', 1, pv, n FROM totals
+  UNION ALL SELECT 'add_to_cart', 2, ac, n FROM totals
+  UNION ALL SELECT 'checkout', 3, co, n FROM totals
+  UNION ALL SELECT 'purchase', 4, pu, n FROM totals)
+""".replace("\n, totals", ", totals", 1))
+LATE_EVENT_PROFILE_SQL = with_clickstream("""
+SELECT CAST(ingest_date - CAST(event_ts AS DATE) AS INTEGER) AS lag_days, count(*) AS events
+FROM typed_events WHERE event_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY 1
+""")

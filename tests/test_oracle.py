@@ -50,6 +50,15 @@ CASES = {
     "value_frequencies": (quality.value_frequencies, duckdb_sql.VALUE_FREQUENCIES_SQL),
     "batch_row_counts": (quality.batch_row_counts, duckdb_sql.BATCH_ROW_COUNTS_SQL),
     "distinct_values": (quality.distinct_values, duckdb_sql.DISTINCT_VALUES_SQL),
+    "silver_web_events": (reporting.silver_web_events, duckdb_sql.SILVER_WEB_EVENTS_SQL),
+    "web_events_quarantine": (reporting.web_events_quarantine, duckdb_sql.WEB_EVENTS_QUARANTINE_SQL),
+    "fact_web_sessions": (reporting.fact_web_sessions, duckdb_sql.FACT_WEB_SESSIONS_SQL),
+    "events_by_type": (reporting.events_by_type, duckdb_sql.EVENTS_BY_TYPE_SQL),
+    "funnel_by_day": (reporting.funnel_by_day, duckdb_sql.FUNNEL_BY_DAY_SQL),
+    "funnel_by_device": (reporting.funnel_by_device, duckdb_sql.FUNNEL_BY_DEVICE_SQL),
+    "funnel_by_source": (reporting.funnel_by_source, duckdb_sql.FUNNEL_BY_SOURCE_SQL),
+    "conversion_funnel": (reporting.conversion_funnel, duckdb_sql.CONVERSION_FUNNEL_SQL),
+    "late_event_profile": (quality.late_event_profile, duckdb_sql.LATE_EVENT_PROFILE_SQL),
 }
 
 
