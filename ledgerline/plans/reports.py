@@ -97,12 +97,23 @@ def top_products(sales: DataFrame, products: DataFrame, n: int = 10, from_date=N
 
 def revenue_by_city(sales: DataFrame, customers: DataFrame, products: DataFrame | None = None,
                     from_date=None, to_date=None, categories=None) -> DataFrame:
+    """Gross revenue, distinct orders and distinct customers per customer city.
+
+    An order belongs to one customer, so the distinct counts come from three
+    stacked aggregations (per order, per customer, per city), each combining
+    map-side, instead of one aggregation that copies every row once per
+    distinct column before the shuffle.
+    """
     scoped = filter_sales(sales, products, from_date, to_date, categories).where(is_sale())
     joined = scoped.join(customers.select("customer_id", "city"), "customer_id")
-    return joined.groupBy("city").agg(
-        _exact_sum(F.col("gross_revenue")).alias("gross_revenue"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
+    per_order = joined.groupBy("city", "customer_id", "order_id").agg(F.sum("gross_revenue").alias("_gross"))
+    per_customer = per_order.groupBy("city", "customer_id").agg(
+        F.sum("_gross").alias("_gross"), F.count(F.lit(1)).alias("_orders")
+    )
+    return per_customer.groupBy("city").agg(
+        _exact_sum(F.col("_gross")).alias("gross_revenue"),
+        F.sum("_orders").cast("bigint").alias("orders"),
+        F.count(F.lit(1)).alias("customers"),
     )
 
 
