@@ -132,9 +132,18 @@ class LakeLayout:
         return f"{self.root}/state/{CONTROL_TABLE}"
 
 
-ORDER_SCHEMA = "order_id bigint, customer_id bigint, order_date date, status string, order_amount decimal(12,2), created_at timestamp, updated_at timestamp"
-PAYMENT_SCHEMA = "payment_id bigint, order_id bigint, amount decimal(12,2), method string, paid_at timestamp, updated_at timestamp"
-ITEM_SCHEMA = "order_item_id bigint, order_id bigint, product_id bigint, quantity int, item_price decimal(10,2), created_at timestamp"
+def _fields(*pairs) -> T.StructType:
+    return T.StructType([T.StructField(name, dtype) for name, dtype in pairs])
+
+
+MONEY_10, MONEY_12 = T.DecimalType(10, 2), T.DecimalType(12, 2)
+ORDER_SCHEMA = _fields(("order_id", T.LongType()), ("customer_id", T.LongType()), ("order_date", T.DateType()),
+                       ("status", T.StringType()), ("order_amount", MONEY_12), ("created_at", T.TimestampType()),
+                       ("updated_at", T.TimestampType()))
+PAYMENT_SCHEMA = _fields(("payment_id", T.LongType()), ("order_id", T.LongType()), ("amount", MONEY_12),
+                         ("method", T.StringType()), ("paid_at", T.TimestampType()), ("updated_at", T.TimestampType()))
+ITEM_SCHEMA = _fields(("order_item_id", T.LongType()), ("order_id", T.LongType()), ("product_id", T.LongType()),
+                      ("quantity", T.IntegerType()), ("item_price", MONEY_10), ("created_at", T.TimestampType()))
 PROGRESS_SCHEMA = "table_name string, merged_through date"
 MERGED_TABLES = {
     "silver_orders": ("raw_orders", ORDER_SCHEMA, "order_id", silver.apply_order_batch),
@@ -161,7 +170,7 @@ def merge_change_batches(spark: SparkSession, layout: LakeLayout, run_date: dt.d
     done = {r["table_name"]: r["merged_through"] for r in progress.collect()} if progress is not None else {}
     for name, (raw_name, schema, key, apply) in MERGED_TABLES.items():
         start = done.get(name) or dt.date(1900, 1, 1)
-        batch = read_batch(spark, f"{layout.bronze}/{raw_name}", start, run_date, T._parse_datatype_string(schema))
+        batch = read_batch(spark, f"{layout.bronze}/{raw_name}", start, run_date, schema)
         merge_into(spark, CurrentTable(f"{layout.silver}/{name}", key), batch, apply)
         done[name] = run_date
     spark.createDataFrame(sorted(done.items()), PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(progress_path)

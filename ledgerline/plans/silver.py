@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.parse import extract_decimal, extract_integer, parse_date, parse_event_time, utc_date
-from ledgerline.functions.text import WHITESPACE_CLASS, collapse_whitespace, is_blank, norm, strip_outer_whitespace
+from ledgerline.functions.parse import parse_event_time
+from ledgerline.functions.text import WHITESPACE_CLASS, is_blank, norm
 from ledgerline.functions.vocab import (
     BOT_AGENT_PATTERN,
     CATEGORY_MAP,
@@ -25,7 +25,16 @@ from ledgerline.functions.vocab import (
     METHOD_MAP,
     QA_EMAIL_SUFFIX,
     STATUS_MAP,
-    conform,
+)
+from ledgerline.operators.clean import (
+    conform_schema,
+    conform_values,
+    extract_numbers,
+    flag_test_accounts,
+    normalize_text,
+    parse_dates,
+    repair_placeholder_date,
+    require_values,
 )
 from ledgerline.operators.dedup import asc, desc, drop_exact_duplicates, pick_one
 from ledgerline.operators.merge import insert_if_absent, upsert_if_newer
@@ -56,6 +65,21 @@ ORDER_ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "it
 SUPPLIER_PRICE_COLUMNS = ["product_id", "supplier_name", "supplier_cost", "effective_date", "ingest_date"]
 MARKETING_COLUMNS = ["spend_date", "campaign", "channel", "clicks", "spend_amount", "ingest_date"]
 WEB_EVENT_COLUMNS = [f.name for f in CLICKSTREAM_SCHEMA.fields]
+SUPPLIER_PRICE_SCHEMA = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("supplier_name", T.StringType()),
+    T.StructField("supplier_cost", T.DecimalType(12, 2)),
+    T.StructField("effective_date", T.DateType()),
+    T.StructField("ingest_date", T.DateType()),
+])
+ORDER_ITEM_SCHEMA = T.StructType([
+    T.StructField("order_item_id", T.LongType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("item_price", T.DecimalType(12, 2)),
+    T.StructField("created_at", T.TimestampType()),
+])
 QUARANTINE_COLUMNS = ["value", "reason"]
 
 
@@ -82,18 +106,11 @@ def latest_snapshot(df: DataFrame, run_date: dt.date | str | None = None) -> Dat
 
 def clean_customers(raw: DataFrame, run_date=None, cities=CITY_MAP, qa_suffix: str = QA_EMAIL_SUFFIX) -> Cleaned:
     """Customers of one snapshot: city conformed, e-mail cleaned, QA accounts flagged, one row per id."""
-    snapshot = latest_snapshot(raw, run_date).where(F.col("customer_id").isNotNull())
+    snapshot = require_values(latest_snapshot(raw, run_date), ["customer_id"])
     one = pick_one(snapshot, ["customer_id"], [desc("updated_at")])
-    email = F.lower(strip_outer_whitespace("email"))
-    cleaned = one.select(
-        "customer_id",
-        "customer_name",
-        email.alias("email"),
-        conform("city", cities).alias("city"),
-        "signup_date",
-        "updated_at",
-        email.endswith(qa_suffix).alias("is_test"),
-    )
+    cleaned = conform_values(one, "city", cities)
+    cleaned = normalize_text(cleaned, ["email"], lower=True, collapse=False)
+    cleaned = flag_test_accounts(cleaned, "email", qa_suffix).select(*CUSTOMER_COLUMNS)
     return Cleaned(cleaned, CUSTOMER_COLUMNS, "customers", {"test accounts flagged": F.count_if(F.col("is_test"))})
 
 
@@ -103,15 +120,10 @@ def silver_customers(raw: DataFrame, run_date=None, **kwargs) -> DataFrame:
 
 def silver_products(raw: DataFrame, run_date=None, categories=CATEGORY_MAP) -> DataFrame:
     """Products of one snapshot: category conformed, names tidied, one row per id."""
-    snapshot = latest_snapshot(raw, run_date).where(F.col("product_id").isNotNull())
+    snapshot = require_values(latest_snapshot(raw, run_date), ["product_id"])
     one = pick_one(snapshot, ["product_id"], [desc("updated_at")])
-    return one.select(
-        "product_id",
-        collapse_whitespace("product_name").alias("product_name"),
-        conform("category", categories).alias("category"),
-        "unit_price",
-        "updated_at",
-    )
+    tidy = normalize_text(conform_values(one, "category", categories), ["product_name"])
+    return tidy.select(*PRODUCT_COLUMNS)
 
 
 # --- file feeds -------------------------------------------------------------------------------
@@ -119,13 +131,9 @@ def silver_products(raw: DataFrame, run_date=None, categories=CATEGORY_MAP) -> D
 
 def clean_supplier_prices(raw: DataFrame, products: DataFrame, run_date=None) -> Cleaned:
     """Supplier price history parsed from text; exact repeats and unknown products removed, both counted."""
-    parsed = up_to(raw, run_date).select(
-        strip_outer_whitespace("product_id").try_cast("bigint").alias("product_id"),
-        "supplier_name",
-        extract_decimal("supplier_cost", 12, 2).alias("supplier_cost"),
-        parse_date("effective_date").alias("effective_date"),
-        "ingest_date",
-    )
+    prices = normalize_text(up_to(raw, run_date), ["product_id"], collapse=False)
+    prices = parse_dates(extract_numbers(prices, ["supplier_cost"], "decimal(12,2)"), "effective_date")
+    parsed = conform_schema(prices, SUPPLIER_PRICE_SCHEMA)
     distinct = drop_exact_duplicates(parsed, count_as="_copies")
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
     audit = distinct.join(known, "product_id", "left")
@@ -142,14 +150,10 @@ def silver_supplier_prices(raw: DataFrame, products: DataFrame, run_date=None) -
 
 def clean_marketing_spend(raw: DataFrame, run_date=None, channels=CHANNEL_MAP) -> Cleaned:
     """Marketing spend parsed from text; exact repeats and blank spend removed, both counted."""
-    parsed = up_to(raw, run_date).select(
-        F.try_to_date(F.col("spend_date"), "yyyy-MM-dd").alias("spend_date"),
-        "campaign",
-        conform("channel", channels).alias("channel"),
-        extract_integer("clicks").alias("clicks"),
-        extract_decimal("spend_amount", 12, 2).alias("spend_amount"),
-        "ingest_date",
-    )
+    spend = parse_dates(up_to(raw, run_date), "spend_date", ["yyyy-MM-dd"])
+    spend = extract_numbers(extract_numbers(conform_values(spend, "channel", channels), ["clicks"], "bigint"),
+                            ["spend_amount"], "decimal(12,2)")
+    parsed = spend.select(*MARKETING_COLUMNS)
     audit = drop_exact_duplicates(parsed, count_as="_copies")
     rules = {
         "exact duplicate rows removed": F.sum(F.col("_copies") - 1),
@@ -165,24 +169,14 @@ def silver_marketing_spend(raw: DataFrame, run_date=None, channels=CHANNEL_MAP)
 # --- change batches -------------------------------------------------------------------------
 
 
-def _repair_order_date(order_date: Column, created_at: Column) -> Column:
-    return F.when(order_date == F.lit(PLACEHOLDER_DATE), utc_date(created_at)).otherwise(order_date)
-
-
 def order_batch_winners(batch: DataFrame) -> DataFrame:
     """Latest version per order in a batch (or a run of batches), cleaned."""
-    rows = batch.where(F.col("order_id").isNotNull())
+    rows = require_values(batch, ["order_id"])
     ties = ["ingest_date", "customer_id", "order_date", "status", "order_amount", "created_at"]
     one = pick_one(rows, ["order_id"], [desc("updated_at")] + [asc(c) for c in ties])
-    return one.select(
-        "order_id",
-        "customer_id",
-        _repair_order_date(F.col("order_date"), F.col("created_at")).alias("order_date"),
-        conform("status", STATUS_MAP).alias("status"),
-        "order_amount",
-        "created_at",
-        "updated_at",
-    )
+    cleaned = repair_placeholder_date(conform_values(one, "status", STATUS_MAP), "order_date", "created_at",
+                                      PLACEHOLDER_DATE)
+    return cleaned.select(*ORDER_COLUMNS)
 
 
 def apply_order_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -197,12 +191,10 @@ def silver_orders(raw: DataFrame, run_date=None) -> DataFrame:
 
 def payment_batch_winners(batch: DataFrame, methods=METHOD_MAP) -> DataFrame:
     """Latest version per payment in a batch (or a run of batches), method conformed."""
-    rows = batch.where(F.col("payment_id").isNotNull())
+    rows = require_values(batch, ["payment_id"])
     ties = ["ingest_date", "order_id", "amount", "method", "paid_at"]
     one = pick_one(rows, ["payment_id"], [desc("updated_at")] + [asc(c) for c in ties])
-    return one.select(
-        "payment_id", "order_id", "amount", conform("method", methods).alias("method"), "paid_at", "updated_at"
-    )
+    return conform_values(one, "method", methods).select(*PAYMENT_COLUMNS)
 
 
 def apply_payment_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -216,13 +208,10 @@ def silver_payments(raw: DataFrame, run_date=None) -> DataFrame:
 
 def order_item_batch_rows(batch: DataFrame) -> DataFrame:
     """One row per line id in a batch (or a run of batches): the earliest batch's smallest row."""
-    rows = batch.where(F.col("order_item_id").isNotNull())
+    rows = require_values(batch, ["order_item_id"])
     ties = ["ingest_date", "order_id", "product_id", "quantity", "item_price", "created_at"]
     one = pick_one(rows, ["order_item_id"], [asc(c) for c in ties])
-    return one.select(
-        "order_item_id", "order_id", "product_id", "quantity",
-        F.col("item_price").cast("decimal(12,2)").alias("item_price"), "created_at",
-    )
+    return conform_schema(one, ORDER_ITEM_SCHEMA)
 
 
 def apply_order_item_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
