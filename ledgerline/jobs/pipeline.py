@@ -43,7 +43,7 @@ def write_observed(cleaned: Cleaned, path: str) -> list[tuple[str, str, int]]:
     return cleaned.counts(seen)
 
 
-def write_rule_log(spark: SparkSession, counts: list[tuple[str, str, int]], log_root: str, run_date: dt.date) -> DataFrame:
+def log_rule_counts(spark: SparkSession, counts: list[tuple[str, str, int]], log_root: str, run_date: dt.date) -> DataFrame:
     """Replace ``run_date``'s partition of the rule log with these counts."""
     day = run_date.isoformat()
     rows = [(day, table, rule, n) for table, rule, n in counts]
@@ -74,7 +74,7 @@ def dq_rule_log(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_LOG_
     """Run the Silver cleaning for ``run_date`` and log how many rows each rule flagged or removed."""
     lake_root = lake_root or work_dir(spark, "silver")
     counts = build_silver_snapshots(Lakehouse(spark, root, run_date), f"{lake_root}/silver")
-    return write_rule_log(spark, counts, f"{lake_root}/dq_log", run_date)
+    return log_rule_counts(spark, counts, f"{lake_root}/dq_log", run_date)
 
 
 def compare_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +249,7 @@ def run_nightly(spark: SparkSession, layout: LakeLayout, sources: dict[str, Sour
     lh = _BronzeLakehouse(spark, layout, run_date)
     counts = build_silver_snapshots(lh, layout.silver)
     merge_change_batches(spark, layout, run_date)
-    write_rule_log(spark, counts, f"{layout.state}/dq_log", run_date)
+    log_rule_counts(spark, counts, f"{layout.state}/dq_log", run_date)
     tables = build_gold(spark, layout, run_date)
     results = gold_test_results(tables["fact_sales"], tables["fact_web_sessions"], tables["dim_customer"],
                                 tables["dim_product"], tables["dim_date"]).collect()

@@ -13,6 +13,32 @@ from ledgerline.operators.dedup import asc, desc, pick_one
 CALENDAR_START = dt.date(2024, 1, 1)
 
 
+def stg_customers(customers: DataFrame) -> DataFrame:
+    return customers.select("customer_id", "customer_name", "email", "city", "signup_date", "is_test")
+
+
+def stg_products(products: DataFrame) -> DataFrame:
+    return products.select("product_id", "product_name", "category", "unit_price")
+
+
+def stg_marketing_spend(spend: DataFrame) -> DataFrame:
+    return spend.select("spend_date", "campaign", "channel", "clicks", "spend_amount")
+
+
+def staging_views(customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame,
+                  payments: DataFrame, prices: DataFrame, spend: DataFrame) -> dict[str, DataFrame]:
+    """The staging layer over the Silver tables, by name; all lazy, nothing is written."""
+    return {
+        "stg_customers": stg_customers(customers),
+        "stg_products": stg_products(products),
+        "stg_orders": stg_orders(orders, customers),
+        "stg_order_items": stg_order_items(order_items),
+        "stg_payments": stg_payments(payments),
+        "stg_supplier_prices": stg_supplier_prices(prices),
+        "stg_marketing_spend": stg_marketing_spend(spend),
+    }
+
+
 def stg_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders of known customers that are not test accounts; every status stays."""
     real = customers.where(F.col("is_test") == F.lit(False)).select("customer_id")

@@ -14,6 +14,7 @@ def one_column(spark, values, expr, dtype="string"):
 
 
 def test_whitespace_collapse_handles_tabs(spark):
+    # made-up names and addresses for the test
     got = one_column(spark, ["Steel  Kettle ", "\tPune\t", " a \n b ", None], collapse_whitespace)
     assert got == ["Steel Kettle", "Pune", "a b", None]
     assert one_column(spark, ["\t HOME\tand  kitchen "], norm) == ["home and kitchen"]

@@ -54,6 +54,7 @@ def test_known_and_known_or_null(spark):
 
 
 def test_one_bot_event_removes_its_whole_session(spark):
+    # made-up user agents for the test
     events = spark.createDataFrame(
         [("s1", "Mozilla"), ("s1", "Googlebot/2.1"), ("s1", None), ("s2", None), ("s3", "python-requests/2.31")],
         "session_id string, user_agent string")

@@ -60,6 +60,7 @@ def test_clickstream_quarantine_reasons_and_kept_fields(spark):
 
 
 def test_event_rules_blank_bot_unknown_product_and_first_delivery(spark):
+    # made-up clickstream lines and user agents for the test
     def line(eid, sid, agent=None, product=None, ts="2026-01-01T00:00:00Z"):
         pid = "null" if product is None else product
         agent = "null" if agent is None else f'"{agent}"'
