@@ -56,13 +56,19 @@ def pick_one(
 
     NULL keys form their own group. With ``count_as`` each kept row also
     carries its group's size, so the rows removed can be counted in the same
-    pass (this extra window gives up the map-side limit).
+    job; the sizes come from a map-side combined count per key joined to the
+    winners, so no task ever holds a whole group.
     """
     full = complete_order(df, keys, order)
-    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*[o.expr() for o in full])))
-    if count_as:
-        ranked = ranked.withColumn(count_as, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*[o.expr() for o in full]))
+    winners = df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    if not count_as:
+        return winners
+    sizes = df.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(
+        F.count(F.lit(1)).alias(count_as)
+    )
+    same_key = [winners[k].eqNullSafe(sizes[f"_key{i}"]) for i, k in enumerate(keys)]
+    return winners.join(sizes, same_key).drop(*[f"_key{i}" for i in range(len(keys))])
 
 
 def drop_exact_duplicates(df: DataFrame, count_as: str | None = None) -> DataFrame:
