@@ -74,16 +74,34 @@ def check_condition(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_test_results(sales: DataFrame, sessions: DataFrame, customers: DataFrame, products: DataFrame,
                       dates: DataFrame) -> DataFrame:
-    """The star schema's declared tests, one row each with its failure count."""
+    """The star schema's declared tests, one row each with its failure count.
+
+    The row-level and relationship tests of the sales fact share one pass: the
+    fact is left-joined to each dimension (unique keys, so no row repeats) and
+    every failure kind is a conditional count of the same aggregation.
+    """
+    def key(df: DataFrame, column: str, flag: str) -> DataFrame:
+        return df.select(F.col(column).alias(f"_{flag}"), F.lit(True).alias(flag)).distinct()
+
+    looked_up = (
+        sales.join(key(customers, "customer_id", "_c"), F.col("customer_id") == F.col("__c"), "left")
+        .join(key(products, "product_id", "_p"), F.col("product_id") == F.col("__p"), "left")
+        .join(key(dates, "date_day", "_d"), F.col("order_date") == F.col("__d"), "left")
+    )
+    row_tests = {
+        "fact_sales_order_item_id_not_null": F.col("order_item_id").isNull(),
+        "fact_sales_customer_id_in_dim_customer": F.col("customer_id").isNotNull() & F.col("_c").isNull(),
+        "fact_sales_product_id_in_dim_product": F.col("product_id").isNotNull() & F.col("_p").isNull(),
+        "fact_sales_order_date_in_dim_date": F.col("order_date").isNotNull() & F.col("_d").isNull(),
+        "fact_sales_status_accepted": F.col("status").isNotNull() & ~F.col("status").isin(list(STATUSES)),
+        "fact_sales_status_not_null": F.col("status").isNull(),
+    }
+    counted = looked_up.agg(*[F.count_if(test).alias(name) for name, test in row_tests.items()])
+    stack = ", ".join(f"'{name}', `{name}`" for name in row_tests)
+    sales_rows = counted.selectExpr(f"stack({len(row_tests)}, {stack}) AS (test_name, failures)")
     return quality.test_results([
         quality.count_duplicate_keys(sales, "order_item_id", "fact_sales_order_item_id_unique"),
-        quality.count_rows(sales, F.col("order_item_id").isNull(), "fact_sales_order_item_id_not_null"),
-        quality.count_orphans(sales, "customer_id", customers, "customer_id", "fact_sales_customer_id_in_dim_customer"),
-        quality.count_orphans(sales, "product_id", products, "product_id", "fact_sales_product_id_in_dim_product"),
-        quality.count_orphans(sales, "order_date", dates, "date_day", "fact_sales_order_date_in_dim_date"),
-        quality.count_rows(sales, F.col("status").isNotNull() & ~F.col("status").isin(list(STATUSES)),
-                           "fact_sales_status_accepted"),
-        quality.count_rows(sales, F.col("status").isNull(), "fact_sales_status_not_null"),
+        sales_rows,
         quality.count_duplicate_keys(sessions, "session_id", "fact_web_sessions_session_id_unique"),
         quality.count_rows(sessions, F.col("session_id").isNull(), "fact_web_sessions_session_id_not_null"),
     ])
