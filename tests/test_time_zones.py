@@ -16,3 +16,16 @@ def test_results_ignore_the_session_time_zone(spark, sf001):
             assert collect_sorted(job(spark, sf001)) == in_utc[job.__name__], job.__name__
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_results_ignore_the_shuffle_partition_count(spark, sf001):
+    jobs = [reporting.fact_sales, reporting.fact_web_sessions, reporting.silver_payments, reporting.top_products]
+    base = {job.__name__: collect_sorted(job(spark, sf001)) for job in jobs}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in jobs:
+            assert collect_sorted(job(spark, sf001)) == base[job.__name__], job.__name__
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
