@@ -178,3 +178,14 @@ def customer_value(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime value of every real customer."""
     lh = Lakehouse(spark, root)
     return reports.customer_value(lh.fact_sales, lh.dim_customer)
+
+
+def order_value_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Average order value and its parts per month."""
+    return reports.order_value_by_month(Lakehouse(spark, root).fact_sales)
+
+
+def fulfilment_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Days to ship and to deliver real orders, from their change history."""
+    lh = Lakehouse(spark, root)
+    return reports.fulfilment_lead_times(lh.raw("raw_orders"), lh.stg_orders)

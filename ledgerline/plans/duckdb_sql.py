@@ -519,3 +519,25 @@ LATE_EVENT_PROFILE_SQL = with_clickstream("""
 SELECT CAST(ingest_date - CAST(event_ts AS DATE) AS INTEGER) AS lag_days, count(*) AS events
 FROM typed_events WHERE event_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY 1
 """)
+
+ORDER_VALUE_BY_MONTH_SQL = with_silver("""
+SELECT strftime(order_date, '%Y-%m') AS year_month, count(DISTINCT order_id) AS orders,
+       count(DISTINCT customer_id) AS customers, CAST(sum(gross_revenue) AS DECIMAL(33,2)) AS gross_revenue,
+       CAST(sum(gross_revenue) AS DOUBLE) / count(DISTINCT order_id) AS average_order_value
+FROM fact_sales WHERE status IS NOT NULL AND status <> 'Cancelled' GROUP BY 1
+""")
+
+FULFILMENT_LEAD_TIMES_SQL = with_silver("""
+, firsts AS (
+  SELECT order_id, min(created_at) AS created_at,
+         min(CASE WHEN {status} = 'Shipped' THEN updated_at END) AS shipped_at,
+         min(CASE WHEN {status} = 'Delivered' THEN updated_at END) AS delivered_at
+  FROM raw_orders WHERE order_id IS NOT NULL GROUP BY order_id
+)
+SELECT strftime(o.order_date, '%Y-%m') AS year_month, count(*) AS orders, count(f.shipped_at) AS shipped,
+       count(f.delivered_at) AS delivered,
+       avg((epoch_us(f.shipped_at) - epoch_us(f.created_at)) / 86400000000.0) AS avg_days_to_ship,
+       avg((epoch_us(f.delivered_at) - epoch_us(f.created_at)) / 86400000000.0) AS avg_days_to_deliver
+FROM firsts f JOIN stg_orders o ON f.order_id = o.order_id
+GROUP BY 1
+""".replace("{status}", _map("status", _STATUS)).replace("\n, firsts", ", firsts", 1))

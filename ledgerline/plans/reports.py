@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import utc_year_month
+from ledgerline.functions.vocab import STATUS_MAP, conform
 
 MONEY = "decimal(33,2)"
 STAGES = ("product_view", "add_to_cart", "checkout", "purchase")
@@ -272,3 +273,52 @@ def customer_value(sales: DataFrame, customers: DataFrame) -> DataFrame:
         "first_sale_date", "last_sale_date",
     )).select("customer_id", "city", "signup_cohort", "orders", "gross_revenue", "returned_revenue", "net_revenue",
               "first_sale_date", "last_sale_date")
+
+
+def order_value_by_month(sales: DataFrame) -> DataFrame:
+    """Sold orders, buying customers, gross revenue and average order value per month of order date.
+
+    An order belongs to one customer, so both distinct counts come from stacked
+    aggregations (order, customer, month) that combine map-side.
+    """
+    month = F.date_format("order_date", "yyyy-MM").alias("year_month")
+    per_order = sales.where(is_sale()).groupBy(month, "customer_id", "order_id").agg(
+        F.sum("gross_revenue").alias("_gross"))
+    per_customer = per_order.groupBy("year_month", "customer_id").agg(
+        F.sum("_gross").alias("_gross"), F.count(F.lit(1)).alias("_orders"))
+    monthly = per_customer.groupBy("year_month").agg(
+        F.sum("_orders").cast("bigint").alias("orders"),
+        F.count(F.lit(1)).alias("customers"),
+        _exact_sum(F.col("_gross")).alias("gross_revenue"),
+    )
+    return monthly.withColumn("average_order_value", F.col("gross_revenue").cast("double") / F.col("orders"))
+
+
+SECONDS_PER_DAY = 86_400.0
+
+
+def fulfilment_lead_times(order_versions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Days from order creation to its first Shipped and first Delivered version, per month of order date.
+
+    Reads the change history (every extracted version), so it measures the
+    operational clock, not just the current state. Real orders only.
+    """
+    versions = order_versions.where(F.col("order_id").isNotNull()).select(
+        "order_id", "created_at", "updated_at", conform("status", STATUS_MAP).alias("status"))
+    firsts = versions.groupBy("order_id").agg(
+        F.min("created_at").alias("created_at"),
+        F.min(F.when(F.col("status") == "Shipped", F.col("updated_at"))).alias("shipped_at"),
+        F.min(F.when(F.col("status") == "Delivered", F.col("updated_at"))).alias("delivered_at"),
+    )
+    scoped = firsts.join(orders.select("order_id", "order_date"), "order_id")
+
+    def days(until: str):
+        return (F.unix_micros(F.col(until)) - F.unix_micros(F.col("created_at"))) / F.lit(1e6 * SECONDS_PER_DAY)
+
+    return scoped.groupBy(F.date_format("order_date", "yyyy-MM").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("shipped_at").alias("shipped"),
+        F.count("delivered_at").alias("delivered"),
+        F.avg(days("shipped_at")).alias("avg_days_to_ship"),
+        F.avg(days("delivered_at")).alias("avg_days_to_deliver"),
+    )

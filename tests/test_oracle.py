@@ -59,6 +59,8 @@ CASES = {
     "funnel_by_source": (reporting.funnel_by_source, duckdb_sql.FUNNEL_BY_SOURCE_SQL),
     "conversion_funnel": (reporting.conversion_funnel, duckdb_sql.CONVERSION_FUNNEL_SQL),
     "late_event_profile": (quality.late_event_profile, duckdb_sql.LATE_EVENT_PROFILE_SQL),
+    "order_value_by_month": (reporting.order_value_by_month, duckdb_sql.ORDER_VALUE_BY_MONTH_SQL),
+    "fulfilment_lead_times": (reporting.fulfilment_lead_times, duckdb_sql.FULFILMENT_LEAD_TIMES_SQL),
 }
 
 
