@@ -189,3 +189,9 @@ def fulfilment_lead_times(spark: SparkSession, root: str) -> DataFrame:
     """Days to ship and to deliver real orders, from their change history."""
     lh = Lakehouse(spark, root)
     return reports.fulfilment_lead_times(lh.raw("raw_orders"), lh.stg_orders)
+
+
+def repeat_purchase_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each signup cohort buy again."""
+    lh = Lakehouse(spark, root)
+    return reports.repeat_purchase_by_cohort(reports.customer_value(lh.fact_sales, lh.dim_customer))

@@ -541,3 +541,18 @@ SELECT strftime(o.order_date, '%Y-%m') AS year_month, count(*) AS orders, count(
 FROM firsts f JOIN stg_orders o ON f.order_id = o.order_id
 GROUP BY 1
 """.replace("{status}", _map("status", _STATUS)).replace("\n, firsts", ", firsts", 1))
+
+REPEAT_PURCHASE_BY_COHORT_SQL = with_silver("""
+, sold AS (
+  SELECT customer_id, count(DISTINCT order_id) AS orders
+  FROM fact_sales WHERE status IS NOT NULL AND status <> 'Cancelled' GROUP BY customer_id
+)
+SELECT c.signup_cohort, count(*) AS customers,
+       count(*) FILTER (WHERE coalesce(s.orders, 0) >= 1) AS buyers,
+       count(*) FILTER (WHERE coalesce(s.orders, 0) >= 2) AS repeat_buyers,
+       CASE WHEN count(*) FILTER (WHERE coalesce(s.orders, 0) >= 1) > 0
+            THEN CAST(count(*) FILTER (WHERE coalesce(s.orders, 0) >= 2) AS DOUBLE)
+                 / count(*) FILTER (WHERE coalesce(s.orders, 0) >= 1) END AS repeat_rate
+FROM dim_customer c LEFT JOIN sold s ON c.customer_id = s.customer_id
+GROUP BY c.signup_cohort
+""".replace("\n, sold", ", sold", 1))

@@ -322,3 +322,14 @@ def fulfilment_lead_times(order_versions: DataFrame, orders: DataFrame) -> DataF
         F.avg(days("shipped_at")).alias("avg_days_to_ship"),
         F.avg(days("delivered_at")).alias("avg_days_to_deliver"),
     )
+
+
+def repeat_purchase_by_cohort(values: DataFrame) -> DataFrame:
+    """Per signup cohort: real customers, those with a sold order, those with two or more, and the repeat rate."""
+    per_cohort = values.groupBy("signup_cohort").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("orders") >= 1).alias("buyers"),
+        F.count_if(F.col("orders") >= 2).alias("repeat_buyers"),
+    )
+    return per_cohort.withColumn(
+        "repeat_rate", F.try_divide(F.col("repeat_buyers").cast("double"), F.col("buyers").cast("double")))

@@ -61,6 +61,7 @@ CASES = {
     "late_event_profile": (quality.late_event_profile, duckdb_sql.LATE_EVENT_PROFILE_SQL),
     "order_value_by_month": (reporting.order_value_by_month, duckdb_sql.ORDER_VALUE_BY_MONTH_SQL),
     "fulfilment_lead_times": (reporting.fulfilment_lead_times, duckdb_sql.FULFILMENT_LEAD_TIMES_SQL),
+    "repeat_purchase_by_cohort": (reporting.repeat_purchase_by_cohort, duckdb_sql.REPEAT_PURCHASE_BY_COHORT_SQL),
 }
 
 
