@@ -26,11 +26,13 @@ def text_schema(columns: Sequence[str]) -> T.StructType:
 def read_csv_feed(spark: SparkSession, landing_dir: str, columns: Sequence[str]) -> DataFrame:
     """The ``.csv`` files of a landing folder, every column as text, values unchanged.
 
-    Other files in the folder are skipped. Empty fields, quoted or not, read as NULL.
+    Other files in the folder are skipped. Quotes inside a quoted field are
+    doubled, as in RFC 4180. Empty fields, quoted or not, read as NULL.
     """
     df = (
         spark.read.schema(text_schema(columns))
         .option("header", True)
+        .option("escape", '"')
         .option("pathGlobFilter", "*.csv")
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
