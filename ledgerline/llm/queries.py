@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import copies, leaks, lines
+from ledgerline.llm import copies, leaks, lines, merge_automaton, piece_counts, token_files
 from ledgerline.sources.raw import read_raw
+from ledgerline.sources.storage import work_dir
+
+#: Ends every document in the token files.
+END_OF_DOCUMENT = 2
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
@@ -32,3 +36,20 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """The document that stands for each group of equal texts."""
     return copies.copy_groups(read_raw(spark, root, "documents"))
+
+
+def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """BPE ids of each text and what they decode to."""
+    return merge_automaton.round_trip(read_raw(spark, root, "documents"))
+
+
+def token_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Write the corpus as token files, read them back, and say where each document lies."""
+    path = work_dir(spark, "tokens")
+    token_files.write_token_files(read_raw(spark, root, "documents"), path, END_OF_DOCUMENT)
+    return token_files.read_token_files(spark, path)
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of greedy word pieces of each text."""
+    return piece_counts.count_tokens(read_raw(spark, root, "documents"))
