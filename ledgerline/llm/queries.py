@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import copies, leaks, lines, merge_automaton, piece_counts, token_files
+from ledgerline.llm import copies, leaks, lines, merge_automaton, near_copies, piece_counts, token_files
 from ledgerline.sources.raw import read_raw
 from ledgerline.sources.storage import work_dir
 
@@ -53,3 +53,8 @@ def token_layout(spark: SparkSession, root: str) -> DataFrame:
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Number of greedy word pieces of each text."""
     return piece_counts.count_tokens(read_raw(spark, root, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of texts that share four fifths of their word pairs."""
+    return near_copies.near_copy_groups(read_raw(spark, root, "documents"), size=2)
