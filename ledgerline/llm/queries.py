@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import copies, leaks, lines, merge_automaton, near_copies, piece_counts, token_files
+from ledgerline.llm import copies, leaks, lines, merge_automaton, near_copies, piece_counts, quality, token_files, toxicity
 from ledgerline.sources.raw import read_raw
-from ledgerline.sources.storage import work_dir
+from ledgerline.sources.storage import materialize, work_dir
 
 #: Ends every document in the token files.
 END_OF_DOCUMENT = 2
@@ -58,3 +58,27 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of texts that share four fifths of their word pairs."""
     return near_copies.near_copy_groups(read_raw(spark, root, "documents"), size=2)
+
+
+def _part(folds: int):
+    """Splits documents into ``folds`` parts by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each text is a good one; a quarter of the labels is held out from fitting."""
+    statistics = materialize(quality.document_statistics(read_raw(spark, root, "documents")))
+    held_out = _part(4) == 2
+    labels = read_raw(spark, root, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(statistics.join(labels, "doc_id"))
+    return quality.score(statistics, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each text is toxic; a third of the labels is held out from fitting."""
+    documents = read_raw(spark, root, "documents")
+    held_out = _part(3) == 1
+    model = toxicity.fit_from_tables(documents, read_raw(spark, root, "labels").where(~held_out))
+    return toxicity.toxic_spans(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
