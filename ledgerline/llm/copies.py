@@ -11,7 +11,9 @@ A text that fills a large part of the corpus would all fall into one range.
 Ranges therefore also split by a slice of the documents, and only the first
 document of each slice is compared again across slices.
 
-Null and empty texts are equal. Rows that share a ``doc_id`` each get a row.
+Null and empty texts are equal. Rows that share a ``doc_id`` each get a row. A
+row without ``doc_id`` is grouped like any other, but never stands for a group
+that has one with an id, and is never removed.
 """
 
 from __future__ import annotations
@@ -56,5 +58,5 @@ def copy_groups(documents: DataFrame, slices: int = SLICES) -> DataFrame:
 
 def keep_first_copies(documents: DataFrame, slices: int = SLICES) -> DataFrame:
     """``documents`` with one row of every group of equal texts, all columns as they are."""
-    dropped = copy_groups(documents, slices).where(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
-    return documents.join(dropped, F.col("doc_id") == F.col("_gone"), "left_anti")
+    dropped = copy_groups(documents, slices).where(~F.col("kept")).select("doc_id")
+    return documents.join(dropped, "doc_id", "left_anti")

@@ -11,7 +11,8 @@ are partitioned together with a slice of the documents, and only the first
 document of every slice goes on to be compared across slices.
 
 A null or empty text is one empty line. Keys under ``min_length`` code points
-are never dropped. Rows that share a ``doc_id`` count as one document.
+are never dropped. Rows that share a ``doc_id`` count as one document; rows
+without one keep all their lines and take none from others.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def dropped_lines(documents: DataFrame, min_length: int = MIN_LENGTH, slices: in
     that go; blocks that keep everything are left out.
     """
     lines = (
-        documents.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("pos", "line"))
+        documents.where("doc_id is not null").select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("pos", "line"))
         .select("doc_id", "pos", line_key(F.col("line")).alias("key"))
         .where(F.length("key") >= min_length)
         .select("doc_id", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit("second"), "key").alias("h2"),
@@ -69,8 +70,8 @@ def dropped_lines(documents: DataFrame, min_length: int = MIN_LENGTH, slices: in
 
 def apply_drops(documents: DataFrame, drops: DataFrame) -> DataFrame:
     """``documents`` with only the kept lines in ``text``, plus ``n_lines`` (before) and ``n_dropped``."""
-    drops = drops.select(F.col("doc_id").alias("_id"), "dropped")
-    joined = documents.join(drops, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    others = [c for c in documents.columns if c not in ("text", "n_lines", "n_dropped")]
+    joined = documents.select("doc_id", "text", F.struct(*others).alias("others")).join(drops, "doc_id", "left")
     text = F.coalesce("text", F.lit(""))
 
     def stays(line: Column, i: Column) -> Column:
@@ -80,7 +81,7 @@ def apply_drops(documents: DataFrame, drops: DataFrame) -> DataFrame:
     kept = F.array_join(F.filter(lines_of(F.col("text")), stays), "\n")
     dropped = F.aggregate(F.map_values("dropped"), F.lit(0).cast("bigint"), lambda n, bits: n + F.bit_count(bits))
     return joined.select(
-        *[c for c in documents.columns if c not in ("text", "n_lines", "n_dropped")],
+        "others.*",
         F.when(F.col("dropped").isNull(), text).otherwise(kept).alias("text"),
         (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("bigint").alias("n_lines"),
         F.coalesce(dropped, F.lit(0)).cast("bigint").alias("n_dropped"),

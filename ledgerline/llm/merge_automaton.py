@@ -20,9 +20,10 @@ import json
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from ledgerline.llm.tokenizer_file import WORD_END, WordSplitter, read_tokenizer
-from ledgerline.llm.words import distinct_words, slices, split_words
+from ledgerline.llm.words import distinct_words, gather, slices, split_words, sums
 
 #: Words and arcs remembered per Python worker; beyond it they are worked out again.
 REMEMBERED = 400_000
@@ -171,17 +172,26 @@ def round_trip(documents: DataFrame, tokenizer_path: str | None = None) -> DataF
 
 
 def encode_texts(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """``documents`` with the columns ``token_ids`` and ``decoded`` set from ``text``; others stay."""
+    """``documents`` with ``token_ids`` and what they decode to, ``decoded``, in place of ``text``; others stay."""
     shared = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     source = documents.drop("token_ids", "decoded")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema)
+    kept = [f for f in source.schema if f.name != "text"]
+    schema = StructType(kept).add("token_ids", ArrayType(IntegerType())).add("decoded", StringType())
 
     def run(batches):
         codec = codec_for(shared.value)
         for batch in batches:
             for part in slices(batch, "text"):
-                _, ids, decoded = zip(*_per_text(part.column("text"), codec))
-                arrays = [*part.columns, pa.array([[int(i) for i in x.split()] for x in ids], pa.list_(pa.int32())), pa.array(decoded, pa.string())]
-                yield pa.RecordBatch.from_arrays(arrays, names=[*part.schema.names, "token_ids", "decoded"])
-
-    return source.mapInArrow(run, f"{fields}, token_ids array<int>, decoded string")
+                words, bounds = split_words(part.column("text"))
+                codes, vocabulary = distinct_words(words)
+                found = [codec.chunk(w) for w in vocabulary]
+                flat = np.array(" ".join([ids for _, ids, _ in found]).split(), np.int32)
+                counts = np.array([n for n, _, _ in found], np.int64)
+                starts = np.cumsum(counts) - counts
+                ids = flat[gather(starts[codes], counts[codes])]
+                ends = np.concatenate([[0], np.cumsum(sums(counts[codes], bounds))])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+                decoded = [codec.decode(ids[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:])]
+                yield pa.RecordBatch.from_arrays([*[part.column(f.name) for f in kept], lists, pa.array(decoded, pa.string())], names=schema.names)
+
+    return source.mapInArrow(run, schema)

@@ -16,7 +16,7 @@ largest component of a cluster to each of its blocks.
 
 Only ASCII white space separates words and A-Z are lower-cased. A text with
 fewer words than a shingle is one shingle; a text without words has none and is
-linked with nothing.
+linked with nothing. Rows without ``doc_id`` are never removed.
 """
 
 from __future__ import annotations
@@ -238,10 +238,10 @@ def near_copy_groups(documents: DataFrame, size: int = SHINGLE_WORDS, percent: i
     components = found.select(F.col("node").alias("rep"), "component")
     component = F.coalesce("component", "rep", "doc_id")
     return named.join(components, "rep", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def keep_one_of_each(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``documents`` with the smallest ``doc_id`` of each group of near copies, all columns as they are."""
-    gone = near_copy_groups(documents, size, percent).where("not kept").select(F.col("doc_id").alias("_gone"))
-    return documents.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    gone = near_copy_groups(documents, size, percent).where("not kept").select("doc_id")
+    return documents.join(gone, "doc_id", "left_anti")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import copies, leaks, lines, merge_automaton, near_copies, piece_counts, quality, token_files, toxicity
+from ledgerline.llm import copies, language_model, leaks, lines, merge_automaton, near_copies, piece_counts, quality, token_files, toxicity
 from ledgerline.sources.raw import read_raw
 from ledgerline.sources.storage import materialize, work_dir
 
@@ -82,3 +82,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit_from_tables(documents, read_raw(spark, root, "labels").where(~held_out))
     return toxicity.toxic_spans(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of each text under word counts and under the recurrent model; a tenth is held out."""
+    held_out = _part(10) == 0
+    scored = language_model.score_documents(read_raw(spark, root, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
