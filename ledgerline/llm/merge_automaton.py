@@ -176,7 +176,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     shared = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     source = documents.drop("token_ids", "decoded")
     kept = [f for f in source.schema if f.name != "text"]
-    schema = StructType(kept).add("token_ids", ArrayType(IntegerType())).add("decoded", StringType())
+    schema = StructType(list(kept)).add("token_ids", ArrayType(IntegerType())).add("decoded", StringType())
 
     def run(batches):
         codec = codec_for(shared.value)
