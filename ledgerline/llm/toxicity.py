@@ -66,9 +66,9 @@ def chain(odds: np.ndarray, bounds: np.ndarray, start: float, stay: float):
     last = first + lengths - 1
     after = np.ones(len(lengths))
     for step, n in enumerate(active.tolist()):
-        at = last[:n] - step
+        at, after = last[:n] - step, after[:n]
         if step:
-            ahead = odds[at + 1] * after[:n]
+            ahead = odds[at + 1] * after
             after = (1 + stay * ahead) / (1 + start * ahead)
         backward[at] = after
     return forward, backward
