@@ -2,9 +2,9 @@
 
 A table of shards is a Parquet folder. Each row is one shard: the ids of its
 documents one after the other as a wavelet matrix, with the document ids and
-lengths. A shard closes once it holds ``shard_tokens`` tokens, so a reader
-needs memory for one shard, and can look up a token or its occurrences in the
-bit-planes without unpacking them.
+lengths. A shard covers a few megabytes of text, so a reader needs little
+memory, and can look up a token or its occurrences in the bit-planes without
+unpacking them.
 
 Documents are range-partitioned by ``doc_id``, and file part ``p`` holds
 smaller ids than part ``p + 1``; a document's place in the whole corpus is then
@@ -29,8 +29,9 @@ from ledgerline.llm.tokenizer_file import load_tokenizer, read_tokenizer
 from ledgerline.llm.wavelet import WaveletMatrix
 from ledgerline.llm.words import distinct_words, gather, slices, split_words, sums
 
-SHARD_TOKENS = 1 << 20
-REMEMBERED = 400_000
+#: Text in one shard, unless a single document is longer; gives about three million tokens.
+SHARD_BYTES = 8 << 20
+REMEMBERED = 600_000
 SHARD = "part int, shard int, first_token long, doc_ids array<long>, lengths array<int>, n_tokens long, planes array<binary>"
 
 
@@ -105,7 +106,7 @@ def encode_texts(texts: pa.Array, encoder: ChunkEncoder, end_id: int) -> tuple[n
 
 
 def write_token_files(documents: DataFrame, path: str, end_id: int, tokenizer_path: str | None = None,
-                      shard_tokens: int = SHARD_TOKENS) -> None:
+                      shard_bytes: int = SHARD_BYTES) -> None:
     """Encode every text (null is empty) and write the shards to a new folder ``path``."""
     shared = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
@@ -113,26 +114,15 @@ def write_token_files(documents: DataFrame, path: str, end_id: int, tokenizer_pa
         encoder = encoder_for(shared.value)
         bits = max(encoder.size - 1, end_id).bit_length()
         part, number, first = TaskContext.get().partitionId(), 0, 0
-        waiting: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
-
-        def shard():
-            ids = np.concatenate([x[1] for x in waiting])
-            return pa.RecordBatch.from_pydict({
-                "part": pa.array([part], pa.int32()), "shard": pa.array([number], pa.int32()), "first_token": pa.array([first], pa.int64()),
-                "doc_ids": pa.array([[i for x in waiting for i in x[0].to_pylist()]], pa.list_(pa.int64())),
-                "lengths": pa.array([np.concatenate([x[2] for x in waiting])], pa.list_(pa.int32())),
-                "n_tokens": pa.array([len(ids)], pa.int64()),
-                "planes": pa.array([[p.tobytes() for p in WaveletMatrix.planes_of(ids, bits)]], pa.list_(pa.binary()))}), len(ids)
-
         for batch in batches:
-            for texts in slices(batch, "text", shard_tokens * 2):  # about half a token for each byte at most
-                waiting.append((texts.column("doc_id"), *encode_texts(texts.column("text"), encoder, end_id)))
-                if sum(len(x[1]) for x in waiting) >= shard_tokens:
-                    row, size = shard()
-                    yield row
-                    waiting, number, first = [], number + 1, first + size
-        if waiting:
-            yield shard()[0]
+            for texts in slices(batch, "text", shard_bytes):
+                ids, lengths = encode_texts(texts.column("text"), encoder, end_id)
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array([part], pa.int32()), "shard": pa.array([number], pa.int32()), "first_token": pa.array([first], pa.int64()),
+                    "doc_ids": pa.ListArray.from_arrays(pa.array([0, texts.num_rows], pa.int32()), texts.column("doc_id")),
+                    "lengths": pa.array([lengths], pa.list_(pa.int32())), "n_tokens": pa.array([len(ids)], pa.int64()),
+                    "planes": pa.array([[p.tobytes() for p in WaveletMatrix.planes_of(ids, bits)]], pa.list_(pa.binary()))})
+                number, first = number + 1, first + len(ids)
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(shards, SHARD).write.option("compression", "zstd").parquet(path)
