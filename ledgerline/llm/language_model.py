@@ -6,9 +6,9 @@ class follows its count, and each class keeps room for one unseen word. Both
 parts together are a probability distribution over the next word.
 
 The network's weights are fitted on at most ``FIT_DOCUMENTS`` training
-documents. The most frequent ``SHARED_WORDS`` words with their counts go to
-every task; occurrences of all other words meet their counts in a join, where
-no word can be hot, because every hot word is among the shared ones.
+documents. Words that make up a millionth of all tokens or more, of which there
+are a million at most, go to every task with their counts; occurrences of all
+other words meet their counts in a join, where no word can be hot.
 
 A-Z are lower-cased, ASCII white space separates words, and every document ends
 with one end token. A null or empty text is that token alone.
@@ -30,7 +30,8 @@ from ledgerline.llm.gru import FREQUENT, RARE_CLASSES, GatedNetwork
 from ledgerline.llm.words import LOWER_ASCII, recode, slices, split_words, sums
 from ledgerline.sources.storage import materialize
 
-SHARED_WORDS = 100_000
+#: A word is shared when it has at least one in so many tokens; also the most words that can be shared.
+SHARED_WORDS = 1_000_000
 FIT_DOCUMENTS = 4000
 SMOOTHING = 0.1
 #: The end token in the table of counts; no word can hold white space.
@@ -89,7 +90,7 @@ class LanguageModel:
 def fit(documents: DataFrame, counts: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> LanguageModel:
     """Fit to training ``documents`` whose word ``counts`` are given."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rows = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).collect()
+    rows = sorted(counts.where(F.col("n") * SHARED_WORDS >= total).collect(), key=lambda r: (-r.n, r.word))
     frequent = [r.word for r in rows[:FREQUENT]]
 
     def masses(batches):
