@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import gold, silver
-from ledgerline.sources.raw import CONTROL_TABLE, read_raw, spread
+from ledgerline.sources.raw import CONTROL_TABLE, read_raw
 
 # Run date used when a job is not given one: the night after the last landed batch.
 DEFAULT_RUN_DATE = dt.date(2026, 7, 2)
@@ -29,8 +29,8 @@ class Lakehouse:
 
     @cached_property
     def clickstream(self) -> DataFrame:
-        """Raw clickstream lines, spread over the cores for the JSON parse."""
-        return spread(self.raw("raw_clickstream"))
+        """Raw clickstream lines."""
+        return self.raw("raw_clickstream")
 
     @cached_property
     def control(self) -> DataFrame:

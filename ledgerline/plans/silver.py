@@ -236,8 +236,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Each line is parsed once. The parse runs as a generator (``inline``), so a
     later filter on the parsed fields stays above it instead of being pushed
     down with a copy of the parse. A line is a complete JSON object when the
-    parser reports no corrupt record and it opens with a brace; only the rare
-    other lines get the strict object check.
+    parser reports no corrupt record, it opens with a brace and its first closing
+    brace ends it; only the rare other lines get the strict check, which also
+    rejects text or a second object after the first.
     """
     options = {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
     parsed = lines.select(
@@ -245,8 +246,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     value = F.col("value")
     braced = value.rlike("^" + WHITESPACE_CLASS + "*[{]")
-    complete = F.when(F.col(CORRUPT_COLUMN).isNull() & braced, F.lit(True)).otherwise(
-        F.json_object_keys(value).isNotNull()
+    closed = F.locate("}", value) == F.length(value)
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+    complete = F.when(F.col(CORRUPT_COLUMN).isNull() & braced & closed, F.lit(True)).otherwise(
+        F.json_object_keys(value).isNotNull() & alone
     )
     reason = (
         F.when(is_blank(value), F.lit("blank"))

@@ -49,13 +49,17 @@ def starting_watermarks(spark: SparkSession, control: DataFrame, state_root: str
     """The control rows as they were when ``run_date``'s ingestion first started.
 
     The first attempt saves them; a retry of the same night reads them back,
-    so it extracts from the same points and lands the same folders.
+    so it extracts from the same points and lands the same folders. A table
+    whose watermark was set back since starts from the earlier point.
     """
     saved = partition_path(f"{state_root.rstrip('/')}/control_at_start", run_date)
     stored = read_if_exists(spark, saved, CONTROL_SCHEMA)
+    columns = CONTROL_SCHEMA.fieldNames()
     if stored is not None:
-        return stored.collect()
-    rows = control.select(*CONTROL_SCHEMA.fieldNames()).collect()
+        then = stored.select("table_name", F.col("last_loaded_at").alias("then"))
+        start = F.least("last_loaded_at", "then").alias("last_loaded_at")
+        return control.join(F.broadcast(then), "table_name", "left").select(*[start if c == "last_loaded_at" else c for c in columns]).collect()
+    rows = control.select(*columns).collect()
     spark.createDataFrame(rows, CONTROL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(saved)
     return rows
 

@@ -31,9 +31,12 @@ def write_dated_partition(df: DataFrame, table_root: str, day) -> None:
 
 
 def write_dated_partitions(df: DataFrame, table_root: str) -> None:
-    """Replace exactly the days present in ``df`` (a multi-day backfill), leaving other days alone."""
+    """Replace exactly the days present in ``df`` (a multi-day backfill), leaving other days alone.
+
+    Rows are gathered by day, and adaptive execution splits a large day over several tasks.
+    """
     (
-        df.repartition(PARTITION_COLUMN)
+        df.hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)

@@ -29,15 +29,3 @@ def table_path(root: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before CPU-heavy parsing when the scan has fewer splits than cores.
-
-    A large raw table already scans in many splits and is returned unchanged;
-    only a table stored as a few big row groups pays the round-robin shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -111,3 +111,11 @@ def test_first_order_counts_cancelled_and_none_is_null(spark):
                                    "customer_id long, order_date date, status string")
     got = {r.customer_id: (r.signup_cohort, r.first_order_date) for r in gold.dim_customer(customers, orders).collect()}
     assert got == {1: (dt.date(2025, 5, 1), dt.date(2025, 6, 1)), 2: (dt.date(2025, 1, 1), None)}
+
+
+def test_text_or_a_second_object_after_the_first_is_malformed(spark):
+    good = '{"event_id":"a","utm_source":"x}y"}'
+    lines = [good, good + "  ", '{"event_id":"a"} tail', '{"event_id":"a"}{"event_id":"b"}', '{"event_id":"a"},{"event_id":"b"}', '{"session_id":"s"} tail']
+    table = spark.createDataFrame([(x, dt.date(2026, 7, 1)) for x in lines], "value string, ingest_date date")
+    rows = {r.value: r.reason for r in silver.parse_lines(table).collect()}
+    assert [rows[x] for x in lines] == [None, None, *["malformed"] * 4]
