@@ -8,8 +8,10 @@ encoded by following arcs from left to right, without ever applying a merge.
 Decoding emits the labels of the arcs.
 
 The state after a token only depends on which tokens end it and for how long
-each of them was the last one while the gadgets were added; the arcs of a
-state are worked out from that when they are first needed, and kept.
+each of them was the last one while the gadgets were added. The same holds for
+the arc a token is, and what begins it. Both are short lists made while the
+merges go in, and they tell whether the arc is still there, so the automaton
+takes space for its merges and not for all pairs of tokens.
 """
 
 from __future__ import annotations
@@ -25,65 +27,80 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from ledgerline.llm.tokenizer_file import WORD_END, WordSplitter, read_tokenizer
 from ledgerline.llm.words import distinct_words, gather, slices, split_words, sums
 
-#: Words and arcs remembered per Python worker; beyond it they are worked out again.
-REMEMBERED = 400_000
+#: Chunks remembered per Python worker; beyond it they are worked out again.
+REMEMBERED = 250_000
+#: Text that is encoded at once; its ids and labels take a multiple of it.
+PIECE_BYTES = 6 << 20
 NEVER = 1 << 60
+#: Stands for the end of a word; it can't occur in one.
+END = "\n"
+
+
+def _marked(token: str) -> str:
+    return token.removesuffix(WORD_END) + END if token.endswith(WORD_END) else token
 
 
 class MergeAutomaton:
     """Deterministic automaton whose arcs are tokens and whose paths are BPE segmentations."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
-        self.ids = vocabulary
-        self.gadgets: dict[tuple[str, str], int] = {}
-        # per token: the tokens that end (begin) it, each with the number of the gadget that absorbed it
-        self.ends = {t: ((t, NEVER),) for t in vocabulary}
-        self.begins = dict(self.ends)
-        for k, (a, b) in enumerate(merges):
-            if a not in vocabulary or b not in vocabulary or a + b not in vocabulary:
+        ids = {_marked(t): i for t, i in vocabulary.items()}
+        #: Gadgets by left and right token.
+        self.gadgets: dict[str, dict[str, int]] = {t: {} for t in ids}
+        # per token: the tokens that end (begin) it, longest first, each with the number of the gadget that made it
+        ends = {t: ((self.gadgets[t], -1),) for t in ids}
+        begins = {t: ((t, -1),) for t in ids}
+        for k, (a, b) in enumerate((_marked(a), _marked(b)) for a, b in merges):
+            if a not in ids or b not in ids or a + b not in ids:
                 raise ValueError(f"merge {k} uses a token that the vocabulary lacks")
-            self.gadgets[a, b] = k
-            whole = (a + b, NEVER)
-            self.ends[a + b] = (whole, (b, k), *self.ends[b][1:])
-            self.begins[a + b] = (whole, (a, k), *self.begins[a][1:])
-        self.longest = max(map(len, vocabulary), default=0)
-        self.arcs: dict[tuple[str, str], bool] = {}
-
-    def has_arc(self, last: str, token: str) -> bool:
-        """Whether ``token`` may follow in the state that ``last`` leads to."""
-        known = self.arcs.get((last, token))
-        if known is None:
-            if len(self.arcs) >= REMEMBERED:
-                self.arcs.clear()
-            known = self.arcs[last, token] = not self._removed(last, token)
-        return known
-
-    def _removed(self, last: str, token: str) -> bool:
-        for a, a_until in self.ends[last]:
-            for b, b_until in self.begins[token]:
-                k = self.gadgets.get((a, b), NEVER)
-                # of overlapping pairs the left one merges first, hence < and <=
-                if k < a_until and k <= b_until and k != NEVER:
-                    return True
-        return False
-
-    def encode(self, word: str) -> list[str]:
-        """Labels of the path that spells ``word`` and its end mark."""
-        n = len(word)
-        last: list[str | None] = [None] * (n + 1)
+            self.gadgets[a][b] = k
+            ends[a + b] = ((self.gadgets[a + b], k), *ends[b])
+            begins[a + b] = ((a + b, k), *begins[a])
+        self.tokens = {t: (i, begins[t], ends[t]) for t, i in ids.items()}
+        self.longest = max(map(len, ids), default=0)
+
+    @staticmethod
+    def has_arc(ends: tuple, begins: tuple) -> bool:
+        """Whether the token with these ``begins`` may follow the one with these ``ends``.
+
+        Goes back in time through the pairs that stood side by side while the
+        gadgets were added, and looks for one that took the arc away.
+        """
+        i = j = 0
+        left_until = right_until = NEVER
+        (after, left_made), (token, right_made) = ends[0], begins[0]
+        while True:
+            k = after.get(token)
+            # of overlapping pairs the left one merges first, hence < and <=
+            if k is not None and k < left_until and k <= right_until:
+                return False
+            if left_made == right_made == -1:
+                return True
+            made = left_made
+            if left_made >= right_made:
+                i, left_until = i + 1, left_made
+                after, left_made = ends[i]
+            if right_made >= made:
+                j, right_until = j + 1, right_made
+                token, right_made = begins[j]
+
+    def encode(self, word: str) -> list[int]:
+        """Ids on the path that spells ``word`` and its end mark."""
+        n, text, tokens = len(word), word + END, self.tokens
+        reached: list[tuple | None] = [None] * (n + 1)
         for end in range(1, n + 1):
-            mark = WORD_END if end == n else ""
+            stop = end + (end == n)
             for start in range(max(0, end - self.longest), end):
-                token = word[start:end] + mark
-                if token in self.ids and (start == 0 or (last[start] is not None and self.has_arc(last[start], token))):
-                    last[end] = token
+                token = tokens.get(text[start:stop])
+                if token and (not start or (reached[start] and self.has_arc(reached[start][1][2], token[1]))):
+                    reached[end] = start, token
                     break
         path, at = [], n
         while at:
-            if last[at] is None:
+            if not reached[at]:
                 raise ValueError(f"no segmentation of {word[:40]!r}")
-            path.append(last[at])
-            at -= len(last[at]) - (len(WORD_END) if at == n else 0)
+            at, token = reached[at]
+            path.append(token[0])
         return path[::-1]
 
 
@@ -97,13 +114,22 @@ class BpeCodec:
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["model"]["merges"]]
         self.splitter = WordSplitter(tokenizer_text)
         self.automaton = MergeAutomaton(model["model"]["vocab"], merges)
-        self.labels = {i: t for t, i in [*self.automaton.ids.items(), *self.splitter.special.items()]}
+        self.labels = {i: t for t, i in [*model["model"]["vocab"].items(), *self.splitter.special.items()]}
         self.chunks: dict[str, tuple[int, str, str]] = {}
+        self.words: dict[str, list[int]] = {}
 
     def encode_chunk(self, chunk: str) -> list[int]:
-        ids = self.automaton.ids
-        return [i for piece in self.splitter.split(chunk)
-                for i in ([piece] if isinstance(piece, int) else [ids[t] for t in self.automaton.encode(piece)])]
+        out = []
+        for piece in self.splitter.split(chunk):
+            ids = [piece] if isinstance(piece, int) else self.words.get(piece)
+            if ids is None:
+                ids = self.automaton.encode(piece)
+                if len(piece) <= 64:
+                    if len(self.words) >= REMEMBERED:
+                        self.words.clear()
+                    self.words[piece] = ids
+            out += ids
+        return out
 
     def decode(self, ids: list[int]) -> str:
         """The arc labels joined by a space, as for any file without a decoder."""
@@ -160,7 +186,7 @@ def round_trip(documents: DataFrame, tokenizer_path: str | None = None) -> DataF
     def run(batches):
         codec = codec_for(shared.value)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PIECE_BYTES):
                 rows = [(n, hashlib.sha256(i.encode()).hexdigest(), hashlib.sha256(t.encode()).hexdigest())
                         for n, i, t in _per_text(part.column("text"), codec)]
                 counts, ids, decoded = zip(*rows)
@@ -181,7 +207,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     def run(batches):
         codec = codec_for(shared.value)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PIECE_BYTES):
                 words, bounds = split_words(part.column("text"))
                 codes, vocabulary = distinct_words(words)
                 found = [codec.chunk(w) for w in vocabulary]

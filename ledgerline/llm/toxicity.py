@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,10 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import distinct_words, slices, split_words, sums
+from ledgerline.llm.words import distinct_words, gather, slices, split_words, sums
 
 SAMPLE = 3000
-BUCKETS = 1 << 18
+BUCKETS = 1 << 20
+#: In fitting, longer texts are several chains, and so many tokens are handled at a time.
+CHAIN_TOKENS, BLOCK_TOKENS = 512, 400_000
 FORM_LENGTHS = (4, 5, 6, 7)
 REMEMBERED = 400_000
 LIKELY = 0.5
@@ -117,69 +118,68 @@ def distinct_samples(rows: list[tuple[str, int]]) -> list[tuple[str, int]]:
     out = []
     for text, label in rows:
         words = text.split()
-        runs = {hash(tuple(words[i:i + 5])) for i in range(max(1, len(words) - 4))}
-        if len(runs & seen) * 3 < len(runs):
+        runs = {h for i in range(max(1, len(words) - 4)) if (h := zlib.crc32(" ".join(words[i:i + 5]).encode())) % 8 == 0}
+        if len(runs & seen) * 3 <= len(runs) and not (runs and runs <= seen):
             out.append((text, label))
         seen |= runs
     return out
 
 
-def telling_forms(rows: list[tuple[str, int]]) -> set[str]:
-    """Word forms whose documents are toxic too often for chance.
+def telling_forms(forms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Which word forms stand in toxic texts too often for chance; ``forms`` has those of each text.
 
     The bound holds over all forms together: under fair dealing not one form in
     a hundred such samples would pass.
     """
-    toxic, clean = Counter(), Counter()
-    for text, label in rows:
-        (toxic if label else clean).update({f for w in set(text.split()) for f in word_forms(w)})
-    share = sum(label for _, label in rows) / max(1, len(rows))
-    limit = np.log(100 * (len(toxic) + 1))
-    out = set()
-    for form, hits in toxic.items():
-        rate = hits / (hits + clean[form])
-        if rate >= 0.9 and share < 1:
-            # Chernoff bound on so many toxic documents among all that hold the form
-            against = (1 - rate) * np.log((1 - rate) / (1 - share)) if rate < 1 else 0.0
-            if (hits + clean[form]) * (rate * np.log(rate / share) + against) > limit:
-                out.add(form)
-    return out
+    hits, clean = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for own, label in zip(forms, labels):
+        (hits if label else clean)[own] += 1
+    share, seen = labels.mean(), hits + clean
+    rate = np.clip(hits / np.maximum(seen, 1), 1e-9, 1 - 1e-9)
+    # Chernoff bound on so many toxic texts among all that hold the form
+    surprise = seen * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
+    return (rate >= 0.9) & (surprise > np.log(100 * (np.count_nonzero(seen) + 1)))
 
 
 def fit(rows: list[tuple[str, int]], steps: int = 40, rate: float = 0.5) -> ToxicityModel:
     """Fit the field to ``(text, toxic)`` rows; every fifth one only calibrates the score."""
     rows = distinct_samples(rows)
     model = ToxicityModel()
-    if len({label for _, label in rows}) < 2:
-        return model
     learn, check = [r for i, r in enumerate(rows) if i % 5], rows[::5]
-    telling = telling_forms(learn)
+    labels = np.array([label for _, label in learn])
+    if len(set(labels.tolist())) < 2:
+        return model
     words, bounds = split_words(pa.array([t for t, _ in learn]))
     codes, vocabulary = distinct_words(words)
-    marked = np.array([any(f in telling for f in word_forms(w)) for w in vocabulary])
-    gold = marked[codes] & np.repeat([label == 1 for _, label in learn], np.diff(bounds))
     buckets = [_buckets(w) for w in vocabulary]
-    word_of = np.repeat(np.arange(len(vocabulary)), list(map(len, buckets)))
-    bucket_of = np.array([b for x in buckets for b in x], np.int64)
+    sizes = np.array(list(map(len, buckets)))
+    bucket_of = np.array([b for x in buckets for b in x], np.int32)
+    starts = np.cumsum(sizes) - sizes
+    word_of = np.repeat(np.arange(len(vocabulary), dtype=np.int32), sizes)
+    del words, vocabulary, buckets
+
+    def forms(own: np.ndarray) -> np.ndarray:
+        own = np.unique(own)
+        return np.unique(bucket_of[gather(starts[own], sizes[own])])
+
+    telling = telling_forms([forms(codes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], labels)
+    marked = np.bincount(word_of, telling[bucket_of], len(sizes)) > 0
+    gold = marked[codes] & np.repeat(labels == 1, np.diff(bounds))
+    chains = np.unique(np.concatenate([bounds, *[np.arange(a, b, CHAIN_TOKENS) for a, b in zip(bounds[:-1], bounds[1:])]]))
+    cuts = np.unique([*np.searchsorted(chains, np.arange(0, len(codes), BLOCK_TOKENS)), len(chains) - 1])
 
-    inner = np.ones(len(codes), bool)  # tokens with one after them in the same text
-    inner[bounds[1:][np.diff(bounds) > 0] - 1] = False
-    at = np.flatnonzero(inner)
-    enters, stays = np.sum(~gold[at] & gold[at + 1]), np.sum(gold[at] & gold[at + 1])
     values = np.concatenate([model.weights, [model.bias, 0.0, 0.0]])
     mean, square = np.zeros_like(values), np.zeros_like(values)
-    scale = max(1, int(gold.sum()))
     for step in range(1, steps + 1):
         weights, (bias, start, stay) = values[:BUCKETS], values[BUCKETS:]
-        own = np.exp(np.clip(bias + np.bincount(word_of, weights[bucket_of], len(vocabulary)), -20, 20))[codes]
-        forward, backward = chain(own, bounds, np.exp(start), np.exp(stay))
-        marginal = forward * backward / (1 + forward * backward)
-        by_word = np.bincount(codes, marginal - gold, len(vocabulary))
-        ahead = own[at + 1] * backward[at + 1]
-        into, on = np.exp(start) * ahead, forward[at] * np.exp(stay) * ahead
-        total = 1 + into + forward[at] + on
-        slope = np.concatenate([np.bincount(bucket_of, by_word[word_of], BUCKETS),
-                                [by_word.sum(), (into / total).sum() - enters, (on / total).sum() - stays]]) / scale + 1e-4 * values
+        odds = np.exp(np.clip(bias + np.bincount(word_of, weights[bucket_of], len(sizes)), -20, 20))
+        by_word, moves = np.zeros(len(sizes)), np.zeros(2)
+        for first, end in zip(cuts[:-1], cuts[1:]):
+            block = slice(chains[first], chains[end])
+            error, moved = _errors(odds[codes[block]], gold[block], chains[first:end + 1] - chains[first], np.exp(start), np.exp(stay))
+            by_word += np.bincount(codes[block], error, len(sizes))
+            moves += moved
+        slope = np.concatenate([np.bincount(bucket_of, by_word[word_of], BUCKETS), [by_word.sum(), *moves]]) / max(1, int(gold.sum())) + 1e-4 * values
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         values = values - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     model.weights = values[:BUCKETS]
@@ -190,6 +190,20 @@ def fit(rows: list[tuple[str, int]], steps: int = 40, rate: float = 0.5) -> Toxi
     return model
 
 
+def _errors(odds: np.ndarray, gold: np.ndarray, bounds: np.ndarray, start: float, stay: float) -> tuple[np.ndarray, np.ndarray]:
+    """Expected minus true labels of each token, and the same for both kinds of transition."""
+    forward, backward = chain(odds, bounds, start, stay)
+    joint = forward * backward
+    inner = np.ones(len(odds), bool)  # tokens with one after them in the same chain
+    inner[bounds[1:] - 1] = False
+    at = np.flatnonzero(inner)
+    ahead = odds[at + 1] * backward[at + 1]
+    into, on = start * ahead, forward[at] * stay * ahead
+    total = 1 + into + forward[at] + on
+    true = np.array([np.sum(~gold[at] & gold[at + 1]), np.sum(gold[at] & gold[at + 1])])
+    return joint / (1 + joint) - gold, np.array([(into / total).sum(), (on / total).sum()]) - true
+
+
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a lightly regularised logistic curve, by Newton steps."""
     design = np.stack([x, np.ones_like(x)], axis=1)
