@@ -90,7 +90,7 @@ class LanguageModel:
 def fit(documents: DataFrame, counts: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> LanguageModel:
     """Fit to training ``documents`` whose word ``counts`` are given."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rows = sorted(counts.where(F.col("n") * SHARED_WORDS >= total).collect(), key=lambda r: (-r.n, r.word))
+    rows = sorted(counts.where((F.col("n") * SHARED_WORDS >= total) | (F.col("word") == END)).collect(), key=lambda r: (-r.n, r.word))
     frequent = [r.word for r in rows[:FREQUENT]]
 
     def masses(batches):

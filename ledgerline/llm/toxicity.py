@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -151,12 +152,15 @@ def fit(rows: list[tuple[str, int]], steps: int = 40, rate: float = 0.5) -> Toxi
         return model
     words, bounds = split_words(pa.array([t for t, _ in learn]))
     codes, vocabulary = distinct_words(words)
-    buckets = [_buckets(w) for w in vocabulary]
-    sizes = np.array(list(map(len, buckets)))
-    bucket_of = np.array([b for x in buckets for b in x], np.int32)
+    flat, sizes = array("i"), np.zeros(len(vocabulary), np.int64)
+    for k, word in enumerate(vocabulary):
+        own = _buckets(word)
+        flat.extend(own)
+        sizes[k] = len(own)
+    bucket_of = np.frombuffer(flat, np.int32)
     starts = np.cumsum(sizes) - sizes
     word_of = np.repeat(np.arange(len(vocabulary), dtype=np.int32), sizes)
-    del words, vocabulary, buckets
+    del words, vocabulary, learn, rows
 
     def forms(own: np.ndarray) -> np.ndarray:
         own = np.unique(own)
