@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import utc_date
 from ledgerline.operators.dedup import asc, desc, pick_one
+from ledgerline.operators.joins import keep_known
 
 CALENDAR_START = dt.date(2024, 1, 1)
 
@@ -42,7 +43,7 @@ def staging_views(customers: DataFrame, products: DataFrame, orders: DataFrame,
 def stg_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders of known customers that are not test accounts; every status stays."""
     real = customers.where(F.col("is_test") == F.lit(False)).select("customer_id")
-    kept = orders.join(real, "customer_id", "left_semi")
+    kept = keep_known(orders, real, "customer_id")
     return kept.select("order_id", "customer_id", "order_date", "status", "order_amount")
 
 

@@ -37,6 +37,7 @@ from ledgerline.operators.clean import (
     require_values,
 )
 from ledgerline.operators.dedup import asc, desc, drop_exact_duplicates, pick_one
+from ledgerline.operators.joins import bot_sessions
 from ledgerline.operators.merge import insert_if_absent, upsert_if_newer
 from ledgerline.plans.audit import Cleaned
 
@@ -104,13 +105,18 @@ def latest_snapshot(df: DataFrame, run_date: dt.date | str | None = None) -> Dat
 # --- full-snapshot dimensions ---------------------------------------------------------------
 
 
+def clean_customer_rows(rows: DataFrame, keys: list[str], cities=CITY_MAP,
+                        qa_suffix: str = QA_EMAIL_SUFFIX) -> DataFrame:
+    """One cleaned row per ``keys``, the one updated last."""
+    one = pick_one(require_values(rows, ["customer_id"]), keys, [desc("updated_at")])
+    cleaned = normalize_text(conform_values(one, "city", cities), ["email"], lower=True, collapse=False)
+    return flag_test_accounts(cleaned, "email", qa_suffix)
+
+
 def clean_customers(raw: DataFrame, run_date=None, cities=CITY_MAP, qa_suffix: str = QA_EMAIL_SUFFIX) -> Cleaned:
     """Customers of one snapshot: city conformed, e-mail cleaned, QA accounts flagged, one row per id."""
-    snapshot = require_values(latest_snapshot(raw, run_date), ["customer_id"])
-    one = pick_one(snapshot, ["customer_id"], [desc("updated_at")])
-    cleaned = conform_values(one, "city", cities)
-    cleaned = normalize_text(cleaned, ["email"], lower=True, collapse=False)
-    cleaned = flag_test_accounts(cleaned, "email", qa_suffix).select(*CUSTOMER_COLUMNS)
+    cleaned = clean_customer_rows(latest_snapshot(raw, run_date), ["customer_id"], cities, qa_suffix)
+    cleaned = cleaned.select(*CUSTOMER_COLUMNS)
     return Cleaned(cleaned, CUSTOMER_COLUMNS, "customers", {"test accounts flagged": F.count_if(F.col("is_test"))})
 
 
@@ -169,14 +175,22 @@ def silver_marketing_spend(raw: DataFrame, run_date=None, channels=CHANNEL_MAP)
 # --- change batches -------------------------------------------------------------------------
 
 
+# Which of an order's versions counts: the newest, then the first one landed, then the smallest values.
+ORDER_PRIORITY = [desc("updated_at")] + [
+    asc(c) for c in ("ingest_date", "customer_id", "order_date", "status", "order_amount", "created_at")
+]
+
+
+def clean_order_values(orders: DataFrame) -> DataFrame:
+    """Status conformed and placeholder dates repaired."""
+    return repair_placeholder_date(conform_values(orders, "status", STATUS_MAP), "order_date", "created_at",
+                                   PLACEHOLDER_DATE)
+
+
 def order_batch_winners(batch: DataFrame) -> DataFrame:
     """Latest version per order in a batch (or a run of batches), cleaned."""
-    rows = require_values(batch, ["order_id"])
-    ties = ["ingest_date", "customer_id", "order_date", "status", "order_amount", "created_at"]
-    one = pick_one(rows, ["order_id"], [desc("updated_at")] + [asc(c) for c in ties])
-    cleaned = repair_placeholder_date(conform_values(one, "status", STATUS_MAP), "order_date", "created_at",
-                                      PLACEHOLDER_DATE)
-    return cleaned.select(*ORDER_COLUMNS)
+    one = pick_one(require_values(batch, ["order_id"]), ["order_id"], ORDER_PRIORITY)
+    return clean_order_values(one).select(*ORDER_COLUMNS)
 
 
 def apply_order_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -300,30 +314,35 @@ def first_deliveries(events: DataFrame, count_as: str | None = None) -> DataFram
     )
 
 
-def clean_web_events(lines: DataFrame, products: DataFrame, run_date=None,
-                     bot_pattern: str = BOT_AGENT_PATTERN, count_duplicates: bool = True) -> Cleaned:
-    """Clean events with the fate of every parsed event: kept, or which rule removed it.
+def judge_events(events: DataFrame, products: DataFrame, bot_pattern: str = BOT_AGENT_PATTERN) -> DataFrame:
+    """Deduplicated events with ``_fate``: NULL when kept, else the rule that removes them.
 
-    Rules apply in order: duplicate event ids, blank sessions, bot sessions
-    (decided over the remaining events), unknown products. Without
-    ``count_duplicates`` the duplicate rule is not counted, which lets the
-    deduplication reduce copies map-side.
+    The rules apply in order: blank sessions, bot sessions (decided over all
+    events given), products not in the catalogue.
     """
-    parsed = parse_clickstream(up_to(lines, run_date))
-    deduped = first_deliveries(parsed, count_as="_copies" if count_duplicates else None)
     blank = is_blank(F.col("session_id"))
-    bots = (
-        deduped.where(~blank & F.col("user_agent").rlike(bot_pattern))
-        .select("session_id").distinct().withColumn("_bot", F.lit(True))
-    )
+    bots = bot_sessions(events.where(~blank), pattern=bot_pattern).withColumn("_bot", F.lit(True))
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
-    joined = deduped.join(bots, "session_id", "left").join(known, "product_id", "left")
+    joined = events.join(bots, "session_id", "left").join(known, "product_id", "left")
     fate = (
         F.when(blank, F.lit("blank"))
         .when(F.col("_bot").isNotNull(), F.lit("bot"))
         .when(F.col("product_id").isNotNull() & F.col("_known").isNull(), F.lit("unknown_product"))
     )
-    audit = joined.withColumn("_fate", fate)
+    return joined.withColumn("_fate", fate)
+
+
+def clean_web_events(lines: DataFrame, products: DataFrame, run_date=None,
+                     bot_pattern: str = BOT_AGENT_PATTERN, count_duplicates: bool = True) -> Cleaned:
+    """Clean events with the fate of every parsed event: kept, or which rule removed it.
+
+    Duplicate event ids go first, then the rules of ``judge_events``. Without
+    ``count_duplicates`` the duplicate rule is not counted, which lets the
+    deduplication reduce copies map-side.
+    """
+    parsed = parse_clickstream(up_to(lines, run_date))
+    deduped = first_deliveries(parsed, count_as="_copies" if count_duplicates else None)
+    audit = judge_events(deduped, products, bot_pattern)
     rules = {
         "duplicate event ids removed": F.sum(F.col("_copies") - 1) if count_duplicates else F.lit(None),
         "blank sessions dropped": F.count_if(F.col("_fate") == "blank"),

@@ -1,16 +1,21 @@
 """The clickstream as a stream: clean events, quarantine, sessions and the daily funnel.
 
-Per micro-batch the job
-1. writes the batch's unparseable lines to the quarantine, under the batch id,
-   so a replayed batch rewrites its own lines instead of adding them twice;
-2. merges the batch's events into the first-delivery state (one row per event
-   id, earliest landing, then earliest event time, then smallest line);
-3. recomputes only the sessions the batch touched: their clean events (blank,
-   bot and unknown-product rules applied over the whole session) and their
-   session rows, replacing those sessions in the published tables.
-A late bot event thus removes its whole session, and a late event moves its
-session's start or sets a flag. Every step is idempotent, so a restart from
-the checkpoint neither loses nor double counts anything.
+Nothing stored is ever replaced. Each micro-batch adds its own ``batch=N``
+folder to four tables, in this order:
+
+1. ``parsed_lines``: the batch's lines, parsed once, with the quarantine reason;
+2. ``touched_sessions``: sessions with any delivery of an event id of the batch;
+3. ``session_events``: the clean events of those sessions, worked out anew from
+   every delivery so far (first delivery wins; a late bot event empties its
+   whole session);
+4. ``session_facts``: the session rows of those events.
+
+A session's current rows are those of the last batch that touched it, and a
+batch counts once its last folder is complete. A batch stopped anywhere leaves
+the published tables as they were; its rerun reads only what earlier batches
+stored, rewrites its own folders and gives the same result. What a batch writes
+depends on the sessions it touches, not on the age of the stream. To find
+earlier deliveries it reads the stored history, joined by event and session id.
 """
 
 from __future__ import annotations
@@ -22,109 +27,105 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.operators.dedup import asc, pick_one
 from ledgerline.plans import gold, reports, silver
-from ledgerline.sources.storage import read_if_exists, replace_table
+from ledgerline.sources.storage import path_exists
 from ledgerline.streaming.upserts import read_landing_stream
 
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
-FIRST_DELIVERY = [asc("ingest_date"), asc("event_ts"), asc("value")]
 
 
 @dataclass(frozen=True)
 class ClickstreamTables:
-    """Where the stream keeps its state and publishes its tables."""
+    """The stream's folder: its stored batches and its progress, which belong together."""
 
     root: str
 
     @property
-    def state(self) -> str:
-        return f"{self.root}/event_state"
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
 
     @property
-    def events(self) -> str:
-        return f"{self.root}/silver_web_events"
+    def quarantine_counts(self) -> str:
+        return f"{self.root}/quarantine_counts"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/web_events_quarantine"
+    def batch(self, table: str, number: int) -> str:
+        return f"{self.root}/{table}/batch={number}"
 
-    @property
-    def sessions(self) -> str:
-        return f"{self.root}/fact_web_sessions"
+    def is_complete(self, spark: SparkSession, number: int) -> bool:
+        return path_exists(spark, f"{self.batch('session_facts', number)}/_SUCCESS")
 
-    @property
-    def funnel(self) -> str:
-        return f"{self.root}/funnel_by_day"
+    def stored(self, spark: SparkSession, table: str, last: int) -> DataFrame:
+        """Rows of ``table`` from all batches up to ``last``, with their ``batch`` number."""
+        return spark.read.parquet(f"{self.root}/{table}").where(F.col("batch") <= last)
 
-    @property
-    def quarantine_counts(self) -> str:
-        return f"{self.root}/quarantine_counts"
+    def last_complete(self, spark: SparkSession) -> int:
+        """Number of the newest complete batch; batches complete in order."""
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/session_facts/batch=*/_SUCCESS")
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        if not found:
+            raise ValueError(f"no complete batch under {self.root}")
+        return max(int(f.getPath().getParent().getName().split("=")[1]) for f in found)
+
+    def _current(self, spark: SparkSession, table: str) -> DataFrame:
+        last = self.last_complete(spark)
+        newest = self.stored(spark, "touched_sessions", last).groupBy("session_id").agg(F.max("batch").alias("batch"))
+        return self.stored(spark, table, last).join(newest, ["session_id", "batch"], "left_semi").drop("batch")
 
+    def events(self, spark: SparkSession) -> DataFrame:
+        """Clean web events as of the last complete batch."""
+        return self._current(spark, "session_events").select(*silver.WEB_EVENT_COLUMNS)
 
-def merge_first_deliveries(state: DataFrame | None, events: DataFrame) -> DataFrame:
-    """State after a batch: for each event id in the batch, the first delivery among old and new rows."""
-    batch = pick_one(events, ["event_id"], FIRST_DELIVERY)
-    if state is None:
-        return batch
-    keys = batch.select("event_id")
-    contested = state.join(keys, "event_id", "left_semi").unionByName(batch)
-    winners = pick_one(contested, ["event_id"], FIRST_DELIVERY)
-    return state.join(keys, "event_id", "left_anti").unionByName(winners)
+    def sessions(self, spark: SparkSession) -> DataFrame:
+        """Session facts as of the last complete batch."""
+        return self._current(spark, "session_facts").select(*gold.SESSION_COLUMNS)
 
+    def funnel_by_day(self, spark: SparkSession) -> DataFrame:
+        """Daily funnel as of the last complete batch."""
+        return reports.funnel_by_day(self.sessions(spark))
 
-def clean_session_events(state_events: DataFrame, products: DataFrame) -> DataFrame:
-    """The silver rules after deduplication, applied to whole sessions of first deliveries."""
-    rows = state_events
-    blank = F.col("session_id").isNull() | F.col("session_id").rlike("^[ \\t\\r\\n\\f\\x0B]*$")
-    bots = (
-        rows.where(~blank & F.col("user_agent").rlike(silver.BOT_AGENT_PATTERN))
-        .select("session_id").distinct().withColumn("_bot", F.lit(True))
-    )
-    known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
-    joined = rows.join(bots, "session_id", "left").join(known, "product_id", "left")
-    kept = joined.where(~blank & F.col("_bot").isNull() & (F.col("product_id").isNull() | F.col("_known").isNotNull()))
-    return kept.select(*silver.WEB_EVENT_COLUMNS)
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        """Lines that could not become events, each once."""
+        lines = self.stored(spark, "parsed_lines", self.last_complete(spark))
+        return lines.where(F.col("reason").isNotNull()).select(*silver.QUARANTINE_COLUMNS)
 
 
-def _replace_sessions(spark: SparkSession, path: str, touched: DataFrame, fresh: DataFrame) -> DataFrame:
-    current = read_if_exists(spark, path)
-    if current is None:
-        return replace_table(fresh, path)
-    kept = current.join(touched, "session_id", "left_anti")
-    return replace_table(kept.unionByName(fresh), path)
+def store_batch(rows: DataFrame, path: str) -> None:
+    """Write one batch's own folder; a rerun of the batch writes it again."""
+    rows.write.mode("overwrite").parquet(path)
 
 
 def process_batch(spark: SparkSession, tables: ClickstreamTables, products: DataFrame, lines: DataFrame,
-                  epoch: int) -> None:
-    silver.quarantined_lines(lines).write.mode("overwrite").parquet(f"{tables.quarantine}/batch={epoch}")
-    events = silver.parse_clickstream(lines)
-    old_state = read_if_exists(spark, tables.state)
-    batch_ids = events.select("event_id").distinct()
-    touched = events.select("session_id")
-    if old_state is not None:
-        touched = touched.unionByName(old_state.join(batch_ids, "event_id", "left_semi").select("session_id"))
-    touched = replace_table(touched.where(F.col("session_id").isNotNull()).distinct(), f"{tables.root}/touched/batch={epoch}")
-    state = replace_table(merge_first_deliveries(old_state, events), tables.state)
-
-    session_events = clean_session_events(state.join(touched, "session_id", "left_semi"), products)
-    published = _replace_sessions(spark, tables.events, touched, session_events)
-    fresh_sessions = gold.fact_web_sessions(published.join(touched, "session_id", "left_semi"))
-    sessions = _replace_sessions(spark, tables.sessions, touched, fresh_sessions)
-    replace_table(reports.funnel_by_day(sessions), tables.funnel)
+                  number: int) -> None:
+    if tables.is_complete(spark, number):
+        return
+    store_batch(silver.parse_lines(lines), tables.batch("parsed_lines", number))
+    deliveries = tables.stored(spark, "parsed_lines", number).where(F.col("reason").isNull()).drop("reason")
+
+    arrived = deliveries.where(F.col("batch") == number).select("event_id")
+    sessions = deliveries.join(arrived, "event_id", "left_semi").select("session_id")
+    store_batch(sessions.where(F.col("session_id").isNotNull()).distinct(), tables.batch("touched_sessions", number))
+    touched = spark.read.parquet(tables.batch("touched_sessions", number))
+
+    # an event id may also have been delivered under another session, which then may hold its first delivery
+    ids = deliveries.join(touched, "session_id", "left_semi").select("event_id")
+    contested = deliveries.drop("batch").join(ids, "event_id", "left_semi")
+    firsts = silver.first_deliveries(contested).join(touched, "session_id", "left_semi")
+    clean = silver.judge_events(firsts, products).where(F.col("_fate").isNull()).select(*silver.WEB_EVENT_COLUMNS)
+    store_batch(clean, tables.batch("session_events", number))
+
+    stored = spark.read.parquet(tables.batch("session_events", number))
+    store_batch(gold.fact_web_sessions(stored), tables.batch("session_facts", number))
 
 
 def start_clickstream(spark: SparkSession, landing_root: str, tables: ClickstreamTables, products: DataFrame,
-                      checkpoint: str, max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Process arriving clickstream line files into the clean-event, quarantine and session tables."""
-    products = products.select("product_id")
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        process_batch(spark, tables, products, batch, epoch)
+    def apply(batch: DataFrame, number: int) -> None:
+        process_batch(spark, tables, products, batch, number)
 
     writer = read_landing_stream(spark, landing_root, LINE_SCHEMA, max_files_per_trigger).writeStream
-    writer = writer.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(apply).option("checkpointLocation", tables.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -142,7 +143,3 @@ def start_quarantine_counts(spark: SparkSession, landing_root: str, tables: Clic
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def read_quarantine(spark: SparkSession, tables: ClickstreamTables) -> DataFrame:
-    return spark.read.option("basePath", tables.quarantine).parquet(tables.quarantine).select("value", "reason")

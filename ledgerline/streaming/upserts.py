@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.plans import silver
+from ledgerline.plans import gold, silver
 from ledgerline.sources.dated import with_partition_column
 from ledgerline.sources.current import BatchMerge, CurrentTable, merge_into
 
@@ -49,3 +49,20 @@ def start_payment_upserts(spark: SparkSession, landing_root: str, schema: T.Stru
                           checkpoint: str, **options) -> StreamingQuery:
     target = CurrentTable(target_path, "payment_id")
     return start_upserts(spark, landing_root, schema, target, checkpoint, silver.apply_payment_batch, **options)
+
+
+def start_order_item_inserts(spark: SparkSession, landing_root: str, schema: T.StructType, target_path: str,
+                             checkpoint: str, **options) -> StreamingQuery:
+    """Insert unseen line ids; a stored line never changes."""
+    target = CurrentTable(target_path, "order_item_id")
+    return start_upserts(spark, landing_root, schema, target, checkpoint, silver.apply_order_item_batch, **options)
+
+
+def current_fact_sales(orders: DataFrame, order_items: DataFrame, customers: DataFrame) -> DataFrame:
+    """The sales fact over the tables that the order and order-line streams keep current.
+
+    It is derived on reading, so it always holds each order's newest version,
+    a line whose order landed after it, and only the lowest id of double
+    submits, whichever stream is ahead.
+    """
+    return gold.fact_sales(gold.stg_order_items(order_items), gold.stg_orders(orders, customers))

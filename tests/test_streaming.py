@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import gold, silver
@@ -34,7 +35,7 @@ def test_stream_with_restart_equals_batch(spark, tmp_path):
     products = spark.createDataFrame([(1,)], "product_id long")
 
     def run():
-        clickstream.start_clickstream(spark, landing, tables, products, str(tmp_path / "checkpoint"),
+        clickstream.start_clickstream(spark, landing, tables, products,
                                       max_files_per_trigger=1).awaitTermination()
 
     land(spark, landing, D1, DAY1)
@@ -45,16 +46,56 @@ def test_stream_with_restart_equals_batch(spark, tmp_path):
 
     lines = spark.createDataFrame([(v, D1) for v in DAY1] + [(v, D2) for v in DAY2], "value string, ingest_date date")
     batch_events = silver.silver_web_events(lines, products)
-    streamed = spark.read.parquet(tables.events).select(*silver.WEB_EVENT_COLUMNS)
+    streamed = tables.events(spark)
     assert sorted(streamed.collect()) == sorted(batch_events.collect())
     events = {r.event_id: r.event_ts for r in streamed.collect()}
     assert events == {"e1": dt.datetime(2026, 1, 1, 10, 0), "e2": dt.datetime(2026, 1, 1, 10, 5),
                       "e5": dt.datetime(2026, 1, 1, 9, 0)}
 
-    sessions = spark.read.parquet(tables.sessions)
+    sessions = tables.sessions(spark)
     assert sorted(sessions.collect()) == sorted(gold.fact_web_sessions(batch_events).collect())
     s1 = sessions.where(F.col("session_id") == "s1").first()
     assert (s1.session_start, s1.events, s1.reached_product_view, s1.reached_purchase) == (
         dt.datetime(2026, 1, 1, 9, 0), 3, 1, 1)
-    quarantined = clickstream.read_quarantine(spark, tables).collect()
+    quarantined = tables.quarantine(spark).collect()
     assert [(r.value, r.reason) for r in quarantined] == [('{"event_id":"e6","sess', "malformed")]
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("writes_done", [0, 1, 2, 3])
+def test_a_batch_stopped_between_writes_changes_nothing_until_its_rerun(spark, tmp_path, monkeypatch, writes_done):
+    tables = clickstream.ClickstreamTables(str(tmp_path / "tables"))
+    products = spark.createDataFrame([(1,)], "product_id long")
+    # e7 is first delivered without a session and then again in s1; e2 moves to another session too late to count
+    day1 = DAY1 + [line("e7", None, "2026-01-01T12:00:00Z")]
+    day2 = DAY2 + [line("e7", "s1", "2026-01-01T12:00:00Z"), line("e2", "s3", "2026-01-01T10:05:00Z")]
+    first, second = (spark.createDataFrame([(v, d) for v in values], "value string, ingest_date date")
+                     for d, values in ((D1, day1), (D2, day2)))
+    clickstream.process_batch(spark, tables, products, first, 0)
+    before = sorted(tables.events(spark).collect())
+    assert before == sorted(silver.silver_web_events(first, products).collect())
+
+    store, done = clickstream.store_batch, []
+
+    def stop_later(rows, path):
+        if len(done) == writes_done:
+            # the write itself stops halfway: some rows are there, but no sign of success
+            spark.range(1).write.parquet(path)
+            (tmp_path / path / "_SUCCESS").unlink()
+            raise Stopped
+        done.append(path)
+        store(rows, path)
+
+    monkeypatch.setattr(clickstream, "store_batch", stop_later)
+    with pytest.raises(Stopped):
+        clickstream.process_batch(spark, tables, products, second, 1)
+    assert sorted(tables.events(spark).collect()) == before
+
+    monkeypatch.setattr(clickstream, "store_batch", store)
+    clickstream.process_batch(spark, tables, products, second, 1)
+    expected = silver.silver_web_events(first.unionByName(second), products)
+    assert sorted(tables.events(spark).collect()) == sorted(expected.collect())
+    assert sorted(tables.sessions(spark).collect()) == sorted(gold.fact_web_sessions(expected).collect())
