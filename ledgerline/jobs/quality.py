@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.parse import extract_decimal, extract_integer, parse_date
 from ledgerline.functions.text import strip_outer_whitespace
 from ledgerline.functions.vocab import CATEGORIES, CHANNELS, CITIES, METHODS, QA_EMAIL_SUFFIX, STATUSES
 from ledgerline.jobs.lakehouse import Lakehouse
@@ -261,3 +262,15 @@ def batch_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def late_event_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile.late_event_profile(parse_clickstream(Lakehouse(spark, root).clickstream))
+
+
+def feed_text_formats(spark: SparkSession, root: str) -> DataFrame:
+    """How the CSV feeds write costs, dates and counts, and what cleaning cannot read."""
+    lh = Lakehouse(spark, root)
+    prices = {"supplier_cost": extract_decimal("supplier_cost"), "effective_date": parse_date("effective_date")}
+    spend = {"spend_date": parse_date("spend_date", ["yyyy-MM-dd"]), "clicks": extract_integer("clicks"),
+             "spend_amount": extract_decimal("spend_amount")}
+    return quality.union_all([
+        profile.text_formats(lh.raw("raw_supplier_prices"), "raw_supplier_prices", prices),
+        profile.text_formats(lh.raw("raw_marketing_spend"), "raw_marketing_spend", spend),
+    ])

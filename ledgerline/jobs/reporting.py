@@ -1,19 +1,23 @@
-"""Jobs for the Silver and Gold tables and the reports, each ``(spark, root) -> DataFrame``."""
+"""Jobs for the Silver and Gold tables and the reports, each ``(spark, root) -> DataFrame``.
+
+Reports take the dashboard's slicers as further arguments: an inclusive date
+range (or ``through``, its end) and product categories; all rows by default.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.jobs.lakehouse import Lakehouse
-from ledgerline.plans import approx, reports
+from ledgerline.plans import approx, history, reports
 
 
-def silver_customers(spark: SparkSession, root: str) -> DataFrame:
-    return Lakehouse(spark, root).silver_customers
+def silver_customers(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    return Lakehouse(spark, root, run_date).silver_customers
 
 
-def silver_products(spark: SparkSession, root: str) -> DataFrame:
-    return Lakehouse(spark, root).silver_products
+def silver_products(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    return Lakehouse(spark, root, run_date).silver_products
 
 
 def silver_supplier_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -77,33 +81,33 @@ def fact_web_sessions(spark: SparkSession, root: str) -> DataFrame:
     return Lakehouse(spark, root).fact_web_sessions
 
 
-def revenue_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.revenue_summary(Lakehouse(spark, root).fact_sales)
+def revenue_summary(spark: SparkSession, root: str, through=None) -> DataFrame:
+    return reports.revenue_summary(Lakehouse(spark, root).fact_sales, through)
 
 
-def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_month(spark: SparkSession, root: str, from_date=None, to_date=None, categories=None) -> DataFrame:
     lh = Lakehouse(spark, root)
-    return reports.revenue_by_month(lh.fact_sales, lh.dim_product)
+    return reports.revenue_by_month(lh.fact_sales, lh.dim_product, from_date, to_date, categories)
 
 
-def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, root: str, from_date=None, to_date=None) -> DataFrame:
     lh = Lakehouse(spark, root)
-    return reports.revenue_by_category(lh.fact_sales, lh.dim_product)
+    return reports.revenue_by_category(lh.fact_sales, lh.dim_product, from_date, to_date)
 
 
-def top_products(spark: SparkSession, root: str) -> DataFrame:
+def top_products(spark: SparkSession, root: str, n: int = 10, from_date=None, to_date=None, categories=None) -> DataFrame:
     lh = Lakehouse(spark, root)
-    return reports.top_products(lh.fact_sales, lh.dim_product)
+    return reports.top_products(lh.fact_sales, lh.dim_product, n, from_date, to_date, categories)
 
 
-def revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_city(spark: SparkSession, root: str, from_date=None, to_date=None, categories=None) -> DataFrame:
     lh = Lakehouse(spark, root)
-    return reports.revenue_by_city(lh.fact_sales, lh.dim_customer, lh.dim_product)
+    return reports.revenue_by_city(lh.fact_sales, lh.dim_customer, lh.dim_product, from_date, to_date, categories)
 
 
-def new_vs_returning(spark: SparkSession, root: str) -> DataFrame:
+def new_vs_returning(spark: SparkSession, root: str, from_date=None, to_date=None, categories=None) -> DataFrame:
     lh = Lakehouse(spark, root)
-    return reports.new_vs_returning(lh.fact_sales, lh.dim_customer, lh.dim_product)
+    return reports.new_vs_returning(lh.fact_sales, lh.dim_customer, lh.dim_product, from_date, to_date, categories)
 
 
 def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -116,8 +120,8 @@ def category_margin(spark: SparkSession, root: str) -> DataFrame:
     return reports.category_margin(lh.fact_sales, lh.dim_product)
 
 
-def orders_by_status(spark: SparkSession, root: str) -> DataFrame:
-    return reports.orders_by_status(Lakehouse(spark, root).stg_orders)
+def orders_by_status(spark: SparkSession, root: str, through=None) -> DataFrame:
+    return reports.orders_by_status(Lakehouse(spark, root).stg_orders, through)
 
 
 def customers_by_city(spark: SparkSession, root: str) -> DataFrame:
@@ -132,8 +136,8 @@ def events_by_type(spark: SparkSession, root: str) -> DataFrame:
     return reports.events_by_type(Lakehouse(spark, root).silver_web_events)
 
 
-def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return reports.conversion_funnel(Lakehouse(spark, root).fact_web_sessions)
+def conversion_funnel(spark: SparkSession, root: str, from_date=None, to_date=None) -> DataFrame:
+    return reports.conversion_funnel(Lakehouse(spark, root).fact_web_sessions, from_date, to_date)
 
 
 def funnel_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -195,3 +199,32 @@ def repeat_purchase_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     """How many customers of each signup cohort buy again."""
     lh = Lakehouse(spark, root)
     return reports.repeat_purchase_by_cohort(reports.customer_value(lh.fact_sales, lh.dim_customer))
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Customer versions with the dates between which each was valid."""
+    return history.customer_history(Lakehouse(spark, root).raw("raw_customers"))
+
+
+def fact_sales_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Margin of every sold line at the supplier cost of its order date."""
+    lh = Lakehouse(spark, root)
+    return history.fact_sales_margin(lh.fact_sales, lh.silver_supplier_prices)
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's revenue changed after it was first reported."""
+    lh = Lakehouse(spark, root)
+    return history.revenue_restatements(lh.raw("raw_orders"), lh.raw("raw_order_items"), lh.silver_customers)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs sharing orders, for bundles and recommendations."""
+    return reports.products_bought_together(Lakehouse(spark, root).fact_sales)
+
+
+def marketing_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """What each marketing channel cost and brought in, per month."""
+    lh = Lakehouse(spark, root)
+    return reports.marketing_efficiency(lh.silver_marketing_spend, lh.raw("channel_sources"), lh.fact_sales,
+                                        lh.silver_web_events, lh.session_rollup)

@@ -68,3 +68,18 @@ def late_event_profile(parsed: DataFrame) -> DataFrame:
     timed = parsed.where(F.col("event_id").isNotNull() & F.col("event_ts").isNotNull())
     lag = F.datediff(F.col("ingest_date"), utc_date("event_ts")).cast("int")
     return timed.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("events"))
+
+
+def text_formats(df: DataFrame, table: str, parsed: dict[str, Column]) -> DataFrame:
+    """Rows per text format of each column, and those that ``parsed``, its typed value, cannot read.
+
+    A format is the text with every digit shown as 9. All columns share one scan.
+    """
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.translate(name, "0123456789", "9" * 10).alias("format"),
+                 value.isNull().alias("unread"))
+        for name, value in parsed.items()
+    ]))
+    return df.select(cells.alias("_cell")).select(F.lit(table).alias("table_name"), "_cell.*").groupBy(
+        "table_name", "column_name", "format"
+    ).agg(F.count(F.lit(1)).alias("rows"), F.count_if("unread").alias("unread_rows"))

@@ -333,3 +333,56 @@ def repeat_purchase_by_cohort(values: DataFrame) -> DataFrame:
     )
     return per_cohort.withColumn(
         "repeat_rate", F.try_divide(F.col("repeat_buyers").cast("double"), F.col("buyers").cast("double")))
+
+
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Every pair of products sharing an order, and how much more often than by chance (``lift``).
+
+    Each order's distinct products are gathered once; an order holds a basket,
+    not a share of the table, so its pairs are few.
+    """
+    sold = sales.where(is_sale() & F.col("product_id").isNotNull())
+    baskets = sold.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("_basket"))
+    total = baskets.select(F.count(F.lit(1))).scalar()
+    per_product = baskets.select(F.explode("_basket").alias("product_id")).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_orders"))
+    first = baskets.select("_basket", F.posexplode("_basket").alias("_place", "product_a"))
+    later = F.slice(F.col("_basket"), F.col("_place") + 2, F.size("_basket"))
+    pairs = first.select("product_a", F.explode(later).alias("product_b")).groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders"))
+    counted = pairs.join(per_product.select(F.col("product_id").alias("product_a"), F.col("_orders").alias("orders_a")),
+                         "product_a")
+    counted = counted.join(per_product.select(F.col("product_id").alias("product_b"), F.col("_orders").alias("orders_b")),
+                           "product_b")
+    lift = F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return counted.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def marketing_efficiency(spend: DataFrame, channel_sources: DataFrame, sales: DataFrame, events: DataFrame,
+                         sessions_with_source: DataFrame) -> DataFrame:
+    """Spend and clicks per channel and month beside the sessions and revenue of the channel's traffic sources.
+
+    Sessions and orders without a channel keep NULL, so every measure adds up to its total.
+    """
+    channels = channel_sources.select(F.col("utm_source").alias("_source"), "channel")
+
+    def with_channel(df: DataFrame) -> DataFrame:
+        return df.join(channels, F.substring_index("utm_source", "|", 1) == F.col("_source"), "left")
+
+    def month(column: str) -> Column:
+        return F.date_format(column, "yyyy-MM").alias("year_month")
+
+    spent = spend.groupBy("channel", month("spend_date")).agg(
+        F.sum("spend_amount").alias("spend_amount"), F.sum("clicks").alias("clicks"))
+    visits = with_channel(sessions_with_source).groupBy("channel", month("session_date")).agg(
+        F.count(F.lit(1)).alias("sessions"))
+    per_order = sales.where(is_sale()).groupBy("order_id", "order_date").agg(F.sum("gross_revenue").alias("gross_revenue"))
+    credited = with_channel(per_order.join(purchase_attribution(events, sessions_with_source), "order_id", "left"))
+    revenue = credited.groupBy("channel", month("order_date")).agg(F.sum("gross_revenue").alias("gross_revenue"))
+    measures = spent.unionByName(visits, allowMissingColumns=True).unionByName(revenue, allowMissingColumns=True)
+    return measures.groupBy("channel", "year_month").agg(
+        _exact_sum(F.col("spend_amount"), "decimal(22,2)").alias("spend_amount"),
+        _exact_sum(F.col("clicks"), "bigint").alias("clicks"),
+        _exact_sum(F.col("sessions"), "bigint").alias("sessions"),
+        _exact_sum(F.col("gross_revenue")).alias("gross_revenue"),
+    )
