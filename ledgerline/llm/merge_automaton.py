@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from ledgerline.llm.tokenizer_file import WORD_END, WordSplitter, read_tokenizer
 from ledgerline.llm.words import distinct_words, gather, slices, split_words, sums
 
-#: Chunks remembered per Python worker; beyond it they are worked out again.
+#: Chunks, words and transitions remembered per Python worker; beyond it they are worked out again.
 REMEMBERED = 250_000
 #: Text that is encoded at once; its ids and labels take a multiple of it.
 PIECE_BYTES = 6 << 20
@@ -58,6 +58,8 @@ class MergeAutomaton:
             begins[a + b] = ((a + b, k), *begins[a])
         self.tokens = {t: (i, begins[t], ends[t]) for t, i in ids.items()}
         self.longest = max(map(len, ids), default=0)
+        #: The transition table as far as texts have used it: whether one token may follow another.
+        self.arcs: dict[int, bool] = {}
 
     @staticmethod
     def has_arc(ends: tuple, begins: tuple) -> bool:
@@ -85,23 +87,42 @@ class MergeAutomaton:
                 token, right_made = begins[j]
 
     def encode(self, word: str) -> list[int]:
-        """Ids on the path that spells ``word`` and its end mark."""
-        n, text, tokens = len(word), word + END, self.tokens
-        reached: list[tuple | None] = [None] * (n + 1)
-        for end in range(1, n + 1):
-            stop = end + (end == n)
-            for start in range(max(0, end - self.longest), end):
-                token = tokens.get(text[start:stop])
-                if token and (not start or (reached[start] and self.has_arc(reached[start][1][2], token[1]))):
-                    reached[end] = start, token
-                    break
-        path, at = [], n
-        while at:
-            if not reached[at]:
+        """Ids on the path that spells ``word`` and its end mark.
+
+        Takes the longest arc that leads on, and a shorter one where the path
+        ends early. Only one path reaches a place, so no place is tried twice.
+        """
+        text, tokens, arcs, longest = word + END, self.tokens, self.arcs, self.longest
+        path, starts, blocked = [], [], set()
+        at, before, stop = 0, None, min(len(text), longest)
+        while at < len(text):
+            while stop > at:
+                token = tokens.get(text[at:stop])
+                if token and stop not in blocked:
+                    if before is None:
+                        break
+                    pair = before[0] << 32 | token[0]
+                    open_ = arcs.get(pair)
+                    if open_ is None:
+                        if len(arcs) >= REMEMBERED:
+                            arcs.clear()
+                        open_ = arcs[pair] = self.has_arc(before[2], token[1])
+                    if open_:
+                        break
+                stop -= 1
+            if stop > at:
+                path.append(token)
+                starts.append(at)
+                before, at = token, stop
+                stop = min(len(text), at + longest)
+            elif path:
+                blocked.add(at)
+                path.pop()
+                before = path[-1] if path else None
+                at, stop = starts.pop(), at - 1
+            else:
                 raise ValueError(f"no segmentation of {word[:40]!r}")
-            at, token = reached[at]
-            path.append(token[0])
-        return path[::-1]
+        return [token[0] for token in path]
 
 
 class BpeCodec:
