@@ -14,7 +14,13 @@ from ledgerline.jobs.quality import GoldTestFailure, gold_test_results
 from ledgerline.plans import gold, silver
 from ledgerline.plans.audit import Cleaned
 from ledgerline.sources.control import CONTROL_SCHEMA, ingest_tables, reset_watermarks as reset_control, store_control
-from ledgerline.sources.dated import read_batch, read_history
+from ledgerline.sources.dated import (
+    PARTITION_COLUMN,
+    read_batch,
+    read_history,
+    write_dated_partition,
+    write_dated_partitions,
+)
 from ledgerline.sources.extract import Source, as_utc
 from ledgerline.sources.landing import MARKETING_CSV_COLUMNS, SUPPLIER_CSV_COLUMNS, ingest_csv, ingest_json_lines
 from ledgerline.sources.raw import CONTROL_TABLE, read_raw
@@ -28,6 +34,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("rows_affected", T.LongType()),
 ])
 DEFAULT_LOG_DATE = dt.date(2026, 7, 1)
+PARSED_LINES = "parsed_clickstream"
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -55,16 +62,20 @@ def read_rule_log(spark: SparkSession, log_root: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).option("basePath", log_root).parquet(log_root).select(*LOG_SCHEMA.fieldNames())
 
 
-def build_silver_snapshots(lh: Lakehouse, silver_root: str) -> list[tuple[str, str, int]]:
-    """Write the snapshot and feed Silver tables of ``lh.run_date`` and return every rule count."""
+def build_silver_snapshots(lh: Lakehouse, silver_root: str, lines: DataFrame) -> list[tuple[str, str, int]]:
+    """Write the snapshot and feed Silver tables of ``lh.run_date`` and return every rule count.
+
+    ``lines`` is a stored table of parsed clickstream lines, which the quarantine
+    and the events both read.
+    """
     counts = write_observed(lh.customers_cleaned, f"{silver_root}/silver_customers")
     products = write_table(lh.silver_products, f"{silver_root}/silver_products")
     raw = lh.raw
     counts += write_observed(silver.clean_supplier_prices(raw("raw_supplier_prices"), products, lh.run_date),
                              f"{silver_root}/silver_supplier_prices")
     counts += write_observed(lh.marketing_cleaned, f"{silver_root}/silver_marketing_spend")
-    counts += write_observed(lh.quarantine_cleaned, f"{silver_root}/web_events_quarantine")
-    counts += write_observed(silver.clean_web_events(lh.clickstream, products, lh.run_date),
+    counts += write_observed(silver.clean_quarantine(lines, lh.run_date), f"{silver_root}/web_events_quarantine")
+    counts += write_observed(silver.clean_web_events(lines, products, lh.run_date),
                              f"{silver_root}/silver_web_events")
     return counts
 
@@ -73,7 +84,10 @@ def dq_rule_log(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_LOG_
                 lake_root: str | None = None) -> DataFrame:
     """Run the Silver cleaning for ``run_date`` and log how many rows each rule flagged or removed."""
     lake_root = lake_root or work_dir(spark, "silver")
-    counts = build_silver_snapshots(Lakehouse(spark, root, run_date), f"{lake_root}/silver")
+    lh = Lakehouse(spark, root, run_date)
+    parsed = silver.parse_lines(silver.up_to(lh.clickstream, run_date))
+    lines = write_table(parsed, f"{work_dir(spark, 'lines')}/{PARSED_LINES}")
+    counts = build_silver_snapshots(lh, f"{lake_root}/silver", lines)
     return log_rule_counts(spark, counts, f"{lake_root}/dq_log", run_date)
 
 
@@ -152,8 +166,30 @@ MERGED_TABLES = {
 }
 
 
-def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_if_exists(spark, path)
+def _progress(spark: SparkSession, layout: LakeLayout) -> dict[str, dt.date]:
+    """The last night each table has taken in."""
+    stored = read_if_exists(spark, f"{layout.state}/silver_progress")
+    return {} if stored is None else {r["table_name"]: r["merged_through"] for r in stored.collect()}
+
+
+def _next_night(done: dict[str, dt.date], name: str, run_date: dt.date) -> dt.date:
+    """Where to go on: the last night taken in, or an older one that is run again."""
+    return min(done.get(name, dt.date(1900, 1, 1)), run_date)
+
+
+def parse_new_lines(spark: SparkSession, layout: LakeLayout, run_date: dt.date) -> DataFrame:
+    """All clickstream lines landed so far, parsed; only nights since the last run are parsed now.
+
+    Parsed lines are stored by landing night, next to the raw ones. The night of
+    ``run_date`` is always parsed again, so landing it twice leaves one copy.
+    """
+    raw, stored = f"{layout.bronze}/raw_clickstream", f"{layout.state}/{PARSED_LINES}"
+    start = _next_night(_progress(spark, layout), PARSED_LINES, run_date)
+    lines = silver.parse_lines(read_batch(spark, raw, start, run_date))
+    tonight = F.col(PARTITION_COLUMN) == F.lit(run_date)
+    write_dated_partitions(lines.where(~tonight), stored)
+    write_dated_partition(lines.where(tonight), stored, run_date)
+    return read_history(spark, stored)
 
 
 def merge_change_batches(spark: SparkSession, layout: LakeLayout, run_date: dt.date) -> None:
@@ -163,17 +199,15 @@ def merge_change_batches(spark: SparkSession, layout: LakeLayout, run_date: dt.d
     night (re-applying it is harmless) to ``run_date`` are merged as one run,
     which gives the same table as merging them night by night; a missing or
     empty batch changes nothing. Only the key ranges a batch touches are read
-    and rewritten.
+    and rewritten. The parsed clickstream's progress is stored with theirs.
     """
-    progress_path = f"{layout.state}/silver_progress"
-    progress = _read_optional(spark, progress_path)
-    done = {r["table_name"]: r["merged_through"] for r in progress.collect()} if progress is not None else {}
+    done = _progress(spark, layout)
     for name, (raw_name, schema, key, apply) in MERGED_TABLES.items():
-        start = done.get(name) or dt.date(1900, 1, 1)
-        batch = read_batch(spark, f"{layout.bronze}/{raw_name}", start, run_date, schema)
+        batch = read_batch(spark, f"{layout.bronze}/{raw_name}", _next_night(done, name, run_date), run_date, schema)
         merge_into(spark, CurrentTable(f"{layout.silver}/{name}", key), batch, apply)
-        done[name] = run_date
-    spark.createDataFrame(sorted(done.items()), PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(progress_path)
+    done |= {name: max(done.get(name, run_date), run_date) for name in (*MERGED_TABLES, PARSED_LINES)}
+    progress = spark.createDataFrame(sorted(done.items()), PROGRESS_SCHEMA).coalesce(1)
+    progress.write.mode("overwrite").parquet(f"{layout.state}/silver_progress")
 
 
 def read_silver(spark: SparkSession, layout: LakeLayout, name: str) -> DataFrame:
@@ -247,7 +281,7 @@ def run_nightly(spark: SparkSession, layout: LakeLayout, sources: dict[str, Sour
                   control_path=layout.control)
     land_feeds(spark, layout, run_date)
     lh = _BronzeLakehouse(spark, layout, run_date)
-    counts = build_silver_snapshots(lh, layout.silver)
+    counts = build_silver_snapshots(lh, layout.silver, parse_new_lines(spark, layout, run_date))
     merge_change_batches(spark, layout, run_date)
     log_rule_counts(spark, counts, f"{layout.state}/dq_log", run_date)
     tables = build_gold(spark, layout, run_date)

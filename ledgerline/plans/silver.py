@@ -252,8 +252,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     down with a copy of the parse. A line is a complete JSON object when the
     parser reports no corrupt record, it opens with a brace and its first closing
     brace ends it; only the rare other lines get the strict check, which also
-    rejects text or a second object after the first.
+    rejects text or a second object after the first. Lines read from a table of
+    parsed lines (they have a ``reason``) come back as they are.
     """
+    if "reason" in lines.columns:
+        return lines
     options = {"columnNameOfCorruptRecord": CORRUPT_COLUMN}
     parsed = lines.select(
         "value", "ingest_date", F.inline(F.array(F.from_json(F.col("value"), PARSE_SCHEMA, options)))

@@ -3,9 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.jobs.quality import gold_test_results
+from ledgerline.jobs.quality import GoldTestFailure, gold_test_results, require_passing
 from ledgerline.operators import quality
 
 D = dt.date(2026, 1, 5)
@@ -50,6 +51,16 @@ def test_data_tests_count_failures(spark):
     }
 
 
+def test_a_failing_data_test_fails_the_build(spark):
+    def results(*failures):
+        return spark.createDataFrame([(f"test_{i}", n, n == 0) for i, n in enumerate(failures)],
+                                     "test_name string, failures long, passed boolean")
+
+    assert require_passing(results(0, 0)).count() == 2
+    with pytest.raises(GoldTestFailure, match="test_1, test_2"):
+        require_passing(results(0, 3, 1))
+
+
 def test_reconciliation_finds_the_gap(spark):
     orders = spark.createDataFrame([(1, 7, D, "Delivered"), (2, 7, D, "Cancelled"), (3, 7, D, "Shipped")],
                                    "order_id long, customer_id long, order_date date, status string")
