@@ -10,13 +10,11 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.plans import gold, silver
 from ledgerline.sources.raw import CONTROL_TABLE, read_raw
 
-# Run date used when a job is not given one: the night after the last landed batch.
-DEFAULT_RUN_DATE = dt.date(2026, 7, 2)
-
 
 class Lakehouse:
     def __init__(self, spark: SparkSession, root: str, run_date: dt.date | None = None):
@@ -121,7 +119,9 @@ class Lakehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return gold.dim_date(self.spark, run_date=self.run_date or DEFAULT_RUN_DATE)
+        """The calendar for the run date; without one, for the newest order batch."""
+        run_date = self.run_date or self.raw("raw_orders").agg(F.max("ingest_date")).first()[0]
+        return gold.dim_date(self.spark, run_date=run_date or gold.CALENDAR_START)
 
     @cached_property
     def fact_sales(self) -> DataFrame:

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.jobs.lakehouse import Lakehouse
 from ledgerline.jobs.quality import GoldTestFailure, gold_test_results, require_passing
 from ledgerline.operators import quality
 
@@ -61,6 +62,15 @@ def test_a_failing_data_test_fails_the_build(spark):
         require_passing(results(0, 3, 1))
 
 
+def test_calendar_reaches_the_newest_order_batch(spark, tmp_path):
+    night = dt.date(2031, 3, 1)
+    for rows in ([(1, night)], []):
+        root = str(tmp_path / str(len(rows)))
+        spark.createDataFrame(rows, "order_id long, ingest_date date").write.parquet(f"{root}/raw_orders.parquet")
+        last = Lakehouse(spark, root).dim_date.agg(F.max("date_day")).first()[0]
+        assert last >= (night if rows else dt.date(2025, 1, 1))
+
+
 def test_reconciliation_finds_the_gap(spark):
     orders = spark.createDataFrame([(1, 7, D, "Delivered"), (2, 7, D, "Cancelled"), (3, 7, D, "Shipped")],
                                    "order_id long, customer_id long, order_date date, status string")
