@@ -7,6 +7,8 @@ spans the whole vocabulary. Rare words are known by their class alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 HIDDEN = 16
@@ -15,6 +17,8 @@ CLASSES, CLASS_WORDS, RARE_CLASSES = 32, 64, 32
 FREQUENT = CLASSES * CLASS_WORDS
 #: Steps that are computed, and in training propagated back, at a time.
 WINDOW = 16
+#: Places of a text that training reads side by side, how often it reads each text, and its first step size.
+STREAMS, PASSES, RATE = 128, 3, 0.01
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -26,6 +30,11 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+def pace(number: int, passes: int = PASSES) -> float:
+    """Step size of a pass; the last one takes a tenth of the first."""
+    return RATE * (1 - 0.9 * number / max(1, passes - 1))
+
+
 def class_of(codes: np.ndarray) -> np.ndarray:
     """Codes below ``FREQUENT`` are words, class by class; the others are rare classes."""
     return np.where(codes < FREQUENT, codes // CLASS_WORDS, codes - FREQUENT + CLASSES)
@@ -99,24 +108,38 @@ class GatedNetwork:
         out[order] = total
         return out
 
-    def fit(self, codes: np.ndarray, ends: np.ndarray, streams: int = 128, passes: int = 3, rate: float = 0.01) -> None:
-        """Truncated backpropagation through time over sequences laid end to end.
+    def flat_weights(self) -> np.ndarray:
+        return np.concatenate([w.reshape(-1) for w in self.weights.values()])
+
+    def set_weights(self, flat: np.ndarray) -> None:
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        self.weights = {k: part.reshape(w.shape).copy() for (k, w), part in zip(self.weights.items(), np.split(flat, ends[:-1]))}
+
+    def fit(self, codes: np.ndarray, ends: np.ndarray, streams: int = STREAMS, passes: int = PASSES) -> None:
+        """All passes over sequences laid end to end; ``ends`` marks the last code of each."""
+        for number in range(passes):
+            self.learn([(codes, ends)], pace(number, passes), streams)
+
+    def learn(self, pieces: Iterable[tuple[np.ndarray, np.ndarray]], rate: float, streams: int = STREAMS) -> int:
+        """One pass of truncated backpropagation through time; returns the number of codes learnt from.
 
-        ``ends`` marks the last code of each sequence; the state starts afresh
-        after it and is carried from window to window otherwise.
+        Each piece holds sequences laid end to end and marks the last code of
+        each. The state starts afresh after it and is carried from window to
+        window otherwise. The last window may be partly empty, so every code counts.
         """
-        length = len(codes) // streams // WINDOW * WINDOW
-        if not length:
-            streams, length = 1, len(codes) // WINDOW * WINDOW
-        codes = codes[:streams * length].reshape(streams, length).T
-        goes_on = ~ends[:streams * length].reshape(streams, length).T[:, :, None]
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        step, steps = 0, passes * max(1, length // WINDOW)
-        for _ in range(passes):
-            state = np.zeros((streams, HIDDEN), np.float32)
+        step = learnt = 0
+        for codes, ends in pieces:
+            learnt += len(codes)
+            length = -(-len(codes) // (streams * WINDOW)) * WINDOW
+            rows = -(-len(codes) // max(1, length))
+            laid, goes_on, filled = (np.pad(x, (0, rows * length - len(codes))).reshape(rows, length).T
+                                     for x in (codes, ~ends, np.ones(len(codes), bool)))
+            goes_on = goes_on[:, :, None]
+            state = np.zeros((rows, HIDDEN), np.float32)
             for begin in range(0, length, WINDOW):
-                window = codes[begin:begin + WINDOW]
+                window, real = laid[begin:begin + WINDOW], filled[begin:begin + WINDOW]
                 states, seen = [], []
                 for t, word in enumerate(window):
                     states.append(state)
@@ -124,15 +147,16 @@ class GatedNetwork:
                     state = state * goes_on[begin + t]
                     seen.append(kept)
                 slopes = {k: np.zeros_like(v) for k, v in self.weights.items()}
-                _, out = self.log_probability(np.concatenate(states), window.reshape(-1), slopes)
-                self._back(states, seen, window, goes_on[begin:begin + WINDOW], out.reshape(WINDOW, streams, HIDDEN), slopes)
+                out = np.zeros((WINDOW, rows, HIDDEN), np.float32)
+                _, out[real] = self.log_probability(np.stack(states)[real], window[real], slopes)
+                self._back(states, seen, window, goes_on[begin:begin + WINDOW], out, slopes)
                 step += 1
-                pace = rate * (1 - 0.9 * step / steps)
                 for k, slope in slopes.items():
-                    slope /= window.size / WINDOW
+                    slope /= real.sum() / WINDOW
                     mean[k] += 0.1 * (slope - mean[k])
                     square[k] += 0.01 * (slope ** 2 - square[k])
-                    self.weights[k] -= (pace * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-6)).astype(np.float32)
+                    self.weights[k] -= (rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-6)).astype(np.float32)
+        return learnt
 
     def _back(self, states, seen, window, goes_on, out, slopes) -> None:
         behind = np.zeros_like(states[0])

@@ -5,8 +5,9 @@ word's class, and for frequent words the word; a rare word's share within its
 class follows its count, and each class keeps room for one unseen word. Both
 parts together are a probability distribution over the next word.
 
-The network's weights are fitted on at most ``FIT_DOCUMENTS`` training
-documents. Words that make up a millionth of all tokens or more, of which there
+The network learns from every training document. In each pass all tasks start
+from the same weights and read their own documents; the mean of what they
+learnt, weighted by their tokens, is where the next pass starts. Words that make up a millionth of all tokens or more, of which there
 are a million at most, go to every task with their counts; occurrences of all
 other words meet their counts in a join, where no word can be hot.
 
@@ -17,7 +18,6 @@ with one end token. A null or empty text is that token alone.
 from __future__ import annotations
 
 import math
-import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,13 +26,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.gru import FREQUENT, RARE_CLASSES, GatedNetwork
+from ledgerline.llm.gru import FREQUENT, PASSES, RARE_CLASSES, GatedNetwork, pace
 from ledgerline.llm.words import LOWER_ASCII, recode, slices, split_words, sums
 from ledgerline.sources.storage import materialize
 
 #: A word is shared when it has at least one in so many tokens; also the most words that can be shared.
 SHARED_WORDS = 1_000_000
-FIT_DOCUMENTS = 4000
+#: Tokens that a task learns from, about; far fewer make poor weights.
+TASK_TOKENS = 2_000_000
+#: Bytes of text in one row of codes, so that rows can be dealt evenly to the tasks.
+CODED_BYTES = 1 << 20
+#: Bytes of codes that are learnt from at a time, two for each token.
+PIECE_BYTES = 4 << 20
+#: Parts in which the weights are averaged.
+WEIGHT_PARTS = 32
+#: Marks a document's last code.
+LAST = 1 << 15
 SMOOTHING = 0.1
 #: The end token in the table of counts; no word can hold white space.
 END = "\n"
@@ -87,7 +96,60 @@ class LanguageModel:
         return words, bounds + np.arange(len(bounds)), np.insert(ranks, ends, end_rank), np.insert(codes, ends, end_code)
 
 
-def fit(documents: DataFrame, counts: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> LanguageModel:
+def coded(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """``codes``: the codes of all tokens of ``documents`` as 16-bit numbers, many documents in a row."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, "text", CODED_BYTES):
+                _, bounds, _, codes = shared.value.look_up(part.column("text"))
+                codes = codes.astype(np.uint16)
+                codes[bounds[1:] - 1] |= LAST
+                yield pa.RecordBatch.from_pydict({"codes": pa.array([codes.tobytes()], pa.binary())})
+
+    return documents.select("text").mapInArrow(run, "codes binary")
+
+
+def learn_pass(codes: DataFrame, network: GatedNetwork, rate: float) -> int:
+    """Let ``network`` learn once from all ``codes``; returns how many there were."""
+    shared = codes.sparkSession.sparkContext.broadcast(network)
+
+    def pieces(batches):
+        for batch in batches:
+            for part in slices(batch, "codes", PIECE_BYTES):
+                flat = np.frombuffer(b"".join(part.column("codes").to_pylist()), np.uint16)
+                yield (flat & (LAST - 1)).astype(np.int64), flat >= LAST
+
+    def learn(batches):
+        own = GatedNetwork()
+        own.set_weights(shared.value.flat_weights())
+        n = own.learn(pieces(batches), rate)
+        if n:
+            parts = np.array_split(own.flat_weights(), WEIGHT_PARTS)
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array(range(WEIGHT_PARTS), pa.int32()), "n": pa.array([n] * WEIGHT_PARTS, pa.int64()),
+                "weights": pa.array([p.tobytes() for p in parts], pa.binary())})
+
+    def average(batches):
+        total: dict[int, tuple[int, np.ndarray]] = {}
+        for batch in batches:
+            for part, n, weights in zip(*(c.to_pylist() for c in batch.columns)):
+                before, added = total.get(part, (0, 0.0))
+                total[part] = before + n, added + n * np.frombuffer(weights, np.float32).astype(np.float64)
+        yield pa.RecordBatch.from_pydict({
+            "part": pa.array(total, pa.int32()), "n": pa.array([n for n, _ in total.values()], pa.int64()),
+            "weights": pa.array([(w / n).astype(np.float32).tobytes() for n, w in total.values()], pa.binary())})
+
+    schema = "part int, n long, weights binary"
+    rows = sorted(codes.mapInArrow(learn, schema).repartition("part").mapInArrow(average, schema).collect())
+    if not rows:
+        return 0
+    network.set_weights(np.frombuffer(b"".join(r.weights for r in rows), np.float32))
+    return rows[0].n
+
+
+def fit(documents: DataFrame, counts: DataFrame) -> LanguageModel:
     """Fit to training ``documents`` whose word ``counts`` are given."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     rows = sorted(counts.where((F.col("n") * SHARED_WORDS >= total) | (F.col("word") == END)).collect(), key=lambda r: (-r.n, r.word))
@@ -105,18 +167,13 @@ def fit(documents: DataFrame, counts: DataFrame, fit_documents: int = FIT_DOCUME
     for rare, found in counts.mapInArrow(masses, "rare long, mass double").groupBy("rare").agg(F.sum("mass")).collect():
         mass[rare] += found
     model = LanguageModel(pa.array([r.word for r in rows], pa.string()), np.array([r.n for r in rows], np.float64), total, distinct, mass, GatedNetwork())
-    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents).withColumnRenamed("doc_id", "_id").distinct()
-    sample = documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "text").collect()
-    if sample:
-        sample.sort(key=lambda r: zlib.crc32(f"{r.doc_id} {r.text}".encode()))
-        _, bounds, _, codes = model.look_up(pa.array([r.text for r in sample], pa.string()))
-        ends = np.zeros(len(codes), bool)
-        ends[bounds[1:] - 1] = True
-        model.network.fit(codes, ends)
+    codes = materialize(coded(documents, model).repartition(max(1, math.ceil(total / TASK_TOKENS))))
+    for number in range(PASSES if total else 0):
+        learn_pass(codes, model.network, pace(number))
     return model
 
 
-def score_documents(documents: DataFrame, is_training: Column, fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
+def score_documents(documents: DataFrame, is_training: Column) -> DataFrame:
     """Score every document after learning from those where ``is_training`` holds.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``:
@@ -125,7 +182,7 @@ def score_documents(documents: DataFrame, is_training: Column, fit_documents: in
     """
     training = documents.where(is_training)
     counts = materialize(count_words(training))
-    model = fit(training, counts, fit_documents)
+    model = fit(training, counts)
     shared = documents.sparkSession.sparkContext.broadcast(model)
     ln10 = math.log(10)
 

@@ -81,3 +81,13 @@ def test_language_model_counts_match_a_direct_count(documents, nothing, monkeypa
         assert np.isclose(rows[i].base_score, base) and rows[i].train_tokens == total
         assert (rows[i].n_tokens, rows[i].n_known) == (len(text), sum(w in counts for w in text))
     assert language_model.score_documents(nothing, F.lit(True)).count() == 0
+
+
+def test_network_learns_from_every_training_document(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TASK_TOKENS", 20_000)  # several tasks
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit("river stone "), F.col("id").cast("string")).alias("text")).repartition(3)
+    learnt, learn_pass = [], language_model.learn_pass
+    monkeypatch.setattr(language_model, "learn_pass", lambda *a: learnt.append(learn_pass(*a)))
+    model = language_model.fit(docs, language_model.count_words(docs))
+    assert learnt == [6000 * 4] * 3
+    assert not np.allclose(model.network.flat_weights(), GatedNetwork().flat_weights())
