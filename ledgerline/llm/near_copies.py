@@ -11,8 +11,9 @@
 4. Components come from alternating large-star and small-star steps.
 
 Groups of any size are dealt into blocks of ``BLOCK`` documents. Links between
-blocks are found in a second pass, which brings the documents outside the
-largest component of a cluster to each of its blocks.
+blocks are found in a second pass: the documents outside the largest component
+of a cluster are dealt into blocks of guests, and each of these meets each block
+of the cluster in a task of its own, which so holds about two blocks at most.
 
 Only ASCII white space separates words and A-Z are lower-cased. A text with
 fewer words than a shingle is one shingle; a text without words has none and is
@@ -174,14 +175,16 @@ def _shingle_sets(texts: list[str | None], size: int) -> tuple[np.ndarray, np.nd
 
 
 def confirmed_links(placed: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links that connect what the full sets connect, within each ``cluster, block``.
+    """Links that connect what the full sets connect, within each ``cluster, block, guests``.
 
     Rows carry ``doc_id, text, label`` and ``asks``: rows with one label are
     connected already, and only rows that ask are compared with the others.
     """
 
+    keys = ["cluster", "block", "guests"]
+
     def confirm(batches):
-        for group in _groups(batches, ["cluster", "block"]):
+        for group in _groups(batches, keys):
             flat, sizes = _shingle_sets([r["text"] for r in group], size)
             starts = np.cumsum(sizes) - sizes
             marked = np.zeros(int(flat.max()) + 1, bool)
@@ -198,7 +201,6 @@ def confirmed_links(placed: DataFrame, size: int, percent: int) -> DataFrame:
                     pairs += [(row["doc_id"], group[j]["doc_id"]) for j in joined.merge(i, near)]
             yield _links(pairs)
 
-    keys = ["cluster", "block"]
     rows = placed.select(*keys, "doc_id", "text", "label", "asks")
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(confirm, "a long, b long")
 
@@ -220,7 +222,7 @@ def near_copy_groups(documents: DataFrame, size: int = SHINGLE_WORDS, percent: i
     blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     placed = materialize(members.join(documents.select("doc_id", "text"), "doc_id"))
-    links = materialize(confirmed_links(placed.withColumns({"label": F.col("doc_id"), "asks": F.lit(True)}), size, percent))
+    links = materialize(confirmed_links(placed.withColumns({"guests": F.lit(0), "label": F.col("doc_id"), "asks": F.lit(True)}), size, percent))
 
     split = placed.where("blocks > 1")
     found = connected_components(links)
@@ -230,9 +232,15 @@ def near_copy_groups(documents: DataFrame, size: int = SHINGLE_WORDS, percent: i
         rank = Window.partitionBy("cluster").orderBy(F.desc("count"), "label")
         main = sizes.withColumn("rank", F.row_number().over(rank)).where("rank = 1").select("cluster", F.col("label").alias("main"))
         labelled = labelled.join(main, "cluster").select("cluster", "block", "blocks", "doc_id", "text", "label", (F.col("label") != F.col("main")).alias("asks"))
-        visitors = labelled.where("asks").withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        visitors = visitors.where("to != block").drop("block").withColumnRenamed("to", "block")
-        across = confirmed_links(labelled.unionByName(visitors), size, percent)
+        parties = labelled.where("asks").groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parties"))
+        labelled = labelled.join(parties, "cluster")
+        # another seed than that of the blocks, so that a party's guests come from all of them
+        guests = labelled.where("asks").withColumn("guests", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parties")).cast("int"))
+        guests = guests.withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        guests = guests.where("to != block").drop("block").withColumnRenamed("to", "block")
+        # only guests ask: two documents that both travel meet where either of them is at home
+        hosts = labelled.withColumns({"guests": F.explode(F.sequence(F.lit(0), F.col("parties") - 1)), "asks": F.lit(False)})
+        across = confirmed_links(hosts.unionByName(guests), size, percent)
         found = connected_components(links.unionByName(across))
 
     components = found.select(F.col("node").alias("rep"), "component")

@@ -84,6 +84,26 @@ def test_near_copies_match_all_pairs_also_when_a_group_spans_blocks(spark, docum
     assert near_copies.keep_one_of_each(documents).columns == documents.columns
 
 
+def test_no_task_compares_more_than_about_two_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(60)]
+    # filled-in templates, made up for the test: alike, but most pairs are below the limit
+    texts = [" ".join(f"z{rng.randrange(10_000)}" if rng.random() < 0.07 else w for w in base) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    largest, confirm = [], near_copies.confirmed_links
+
+    def watched(placed, *args):
+        keys = [c for c in ("cluster", "block", "guests") if c in placed.columns]
+        largest.append(max(r["count"] for r in placed.groupBy(*keys).count().collect()))
+        return confirm(placed, *args)
+
+    monkeypatch.setattr(near_copies, "BLOCK", 15)
+    monkeypatch.setattr(near_copies, "confirmed_links", watched)
+    found = by_id(near_copies.near_copy_groups(docs, size=2))
+    assert [found[i].component_id for i in range(len(texts))] == brute_components(texts, 2, 80)
+    assert len(largest) == 2 and largest[1] <= 4 * 15
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
