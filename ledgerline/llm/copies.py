@@ -31,32 +31,43 @@ def normalized(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def copy_groups(documents: DataFrame, slices: int = SLICES) -> DataFrame:
-    """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
-
-    ``keep_id`` is the smallest ``doc_id`` with an equal text, ``kept`` marks that row.
-    """
-    texts = documents.select("doc_id", normalized(F.col("text")).alias("content")).withColumns({
+def _grouped(rows: DataFrame, slices: int) -> DataFrame:
+    """``doc_id, row, first, group_size, text_sha256`` of ``rows``; ``first`` has the ``doc_id`` and ``row`` that stand for the group."""
+    texts = rows.select("doc_id", "row", normalized(F.col("text")).alias("content")).withColumns({
         "prefix": F.left("content", F.lit(PREFIX)), "hash": F.xxhash64("content"),
         "slice": F.pmod(F.xxhash64("doc_id"), F.lit(slices)).cast("int"),
     })
     range_keys = ("prefix", "hash", "slice")
-    run = Window.partitionBy(*range_keys, "content").orderBy("doc_id")
+    run = Window.partitionBy(*range_keys, "content").orderBy("doc_id", "row")
     firsts = materialize(
         texts.repartitionByRange(*range_keys)
-        .select("doc_id", F.first("doc_id").over(run).alias("slice_first"), F.sha2("content", 256).alias("text_sha256"))
+        .select("doc_id", "row", F.first("doc_id").over(run).alias("slice_first"), F.first("row").over(run).alias("slice_row"),
+                F.sha2("content", 256).alias("text_sha256"))
     )
     # one row per text and slice: at most `slices` rows meet for any text
-    reps = firsts.groupBy("slice_first", "text_sha256").agg(F.count("*").alias("n"))
+    reps = firsts.groupBy("slice_row", "slice_first", "text_sha256").agg(F.count("*").alias("n"))
     same = Window.partitionBy("text_sha256")
-    groups = reps.select("slice_first", F.min("slice_first").over(same).alias("keep_id"), F.sum("n").over(same).alias("group_size"), F.col("text_sha256").alias("digest"))
-    return (
-        firsts.join(groups, (F.col("text_sha256") == F.col("digest")) & firsts["slice_first"].eqNullSafe(groups["slice_first"]))
-        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
-    )
+    first = F.struct(F.col("slice_first").isNull().alias("no_id"), F.col("slice_first").alias("doc_id"), F.col("slice_row").alias("row"))
+    groups = reps.select("slice_row", F.min(first).over(same).alias("first"), F.sum("n").over(same).alias("group_size"))
+    return firsts.join(groups, "slice_row").select("doc_id", "row", "first", "group_size", "text_sha256")
+
+
+def copy_groups(documents: DataFrame, slices: int = SLICES) -> DataFrame:
+    """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
+
+    ``keep_id`` is the smallest ``doc_id`` with an equal text, ``kept`` marks the rows with that id.
+    """
+    keep_id = F.col("first.doc_id")
+    return _grouped(documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), slices).select(
+        "doc_id", keep_id.alias("keep_id"), "group_size", F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
 
 
 def keep_first_copies(documents: DataFrame, slices: int = SLICES) -> DataFrame:
-    """``documents`` with one row of every group of equal texts, all columns as they are."""
-    dropped = copy_groups(documents, slices).where(~F.col("kept")).select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti")
+    """``documents`` with one row of every group of equal texts, all columns as they are.
+
+    Rows are told apart by a stored number, as a ``doc_id`` may occur more than once.
+    """
+    rows = materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
+    grouped = _grouped(rows.select("doc_id", "text", F.col("_row").alias("row")), slices)
+    dropped = grouped.where("doc_id is not null and row != first.row").select(F.col("row").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(*documents.columns)

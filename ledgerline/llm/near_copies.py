@@ -250,6 +250,15 @@ def near_copy_groups(documents: DataFrame, size: int = SHINGLE_WORDS, percent: i
 
 
 def keep_one_of_each(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """``documents`` with the smallest ``doc_id`` of each group of near copies, all columns as they are."""
-    gone = near_copy_groups(documents, size, percent).where("not kept").select("doc_id")
-    return documents.join(gone, "doc_id", "left_anti")
+    """``documents`` with the smallest ``doc_id`` of each group of near copies, all columns as they are.
+
+    Rows are told apart by a stored number, as a ``doc_id`` may occur more than once.
+    """
+    rows = materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
+    known = rows.where("doc_id is not null")
+    groups = near_copy_groups(known.select(F.col("_row").alias("doc_id"), "text"), size, percent)
+    members = known.select("_row", F.col("doc_id").alias("id")).join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    members = materialize(members)
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", "_row")).alias("first"))
+    gone = members.join(first, "component_id").where("_row != first._row").select("_row")
+    return rows.join(gone, "_row", "left_anti").select(*documents.columns)

@@ -22,6 +22,13 @@ def test_copies_name_the_smallest_id_and_only_the_first_row_stays(documents, not
     assert copies.copy_groups(nothing).count() == 0
 
 
+def test_rows_with_one_id_are_told_apart(spark):
+    a, b = "one two three four five six seven", "quite another text with seven other words"
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b), (7, b), (7, b), (None, a)], "doc_id long, text string")
+    for keep in (copies.keep_first_copies, near_copies.keep_one_of_each):
+        assert sorted((r.doc_id or 0, r.text) for r in keep(docs).collect()) == [(0, a), (3, a), (5, b)]
+
+
 def test_repeated_lines_stay_in_the_first_document_only(documents, nothing):
     kept = by_id(lines.apply_drops(documents, lines.dropped_lines(documents, slices=2)))
     assert kept[6].text == TEXTS[6] and kept[6].n_dropped == 0
