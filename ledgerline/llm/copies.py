@@ -38,7 +38,7 @@ def _grouped(rows: DataFrame, slices: int) -> DataFrame:
         "slice": F.pmod(F.xxhash64("doc_id"), F.lit(slices)).cast("int"),
     })
     range_keys = ("prefix", "hash", "slice")
-    run = Window.partitionBy(*range_keys, "content").orderBy("doc_id", "row")
+    run = Window.partitionBy(*range_keys, "content").orderBy(F.asc_nulls_last("doc_id"), "row")
     firsts = materialize(
         texts.repartitionByRange(*range_keys)
         .select("doc_id", "row", F.first("doc_id").over(run).alias("slice_first"), F.first("row").over(run).alias("slice_row"),

@@ -29,6 +29,12 @@ def test_rows_with_one_id_are_told_apart(spark):
         assert sorted((r.doc_id or 0, r.text) for r in keep(docs).collect()) == [(0, a), (3, a), (5, b)]
 
 
+def test_a_row_without_id_never_stands_for_one_with_an_id(spark):
+    docs = spark.createDataFrame([(None, "same"), (4, "same"), (9, "same")], "doc_id long, text string")
+    assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in copies.copy_groups(docs, slices=1).collect()} == {
+        (None, 4, 3, False), (4, 4, 3, True), (9, 4, 3, False)}
+
+
 def test_repeated_lines_stay_in_the_first_document_only(documents, nothing):
     kept = by_id(lines.apply_drops(documents, lines.dropped_lines(documents, slices=2)))
     assert kept[6].text == TEXTS[6] and kept[6].n_dropped == 0
