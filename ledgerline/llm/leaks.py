@@ -159,14 +159,17 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, remove: str = "docu
 
     ``remove="documents"`` drops every document that holds a window,
     ``remove="spans"`` cuts the hit words out and keeps the rest of the text.
+    The words are cut after the last block, so every block sees the whole text.
     """
     if remove not in ("documents", "spans"):
         raise ValueError("remove must be 'documents' or 'spans'")
-    spark = documents.sparkSession
+    spark, columns = documents.sparkSession, documents.columns
+    if remove == "spans":
+        documents = documents.withColumn("_hit_words", F.array().cast("array<int>"))
     for last, index in index_blocks(benchmark, window, block_bytes):
         shared = spark.sparkContext.broadcast(index)
 
-        def clean(batches, shared=shared):
+        def clean(batches, shared=shared, last=last):
             for batch in batches:
                 for part in slices(batch, "text"):
                     bounds, hit, items = shared.value.scan(part.column("text"))
@@ -174,13 +177,19 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, remove: str = "docu
                     if remove == "documents":
                         yield part.filter(pa.array(~leaked))
                         continue
-                    texts = part.column("text").to_pylist() if leaked.any() else None
+                    hits = part.column("_hit_words").to_pylist()
                     for k in np.flatnonzero(leaked):
-                        texts[k] = without_words(texts[k], hit[bounds[k]:bounds[k + 1]])
-                    at = part.schema.get_field_index("text")
-                    yield part if texts is None else part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
+                        hits[k] = sorted({*hits[k], *np.flatnonzero(hit[bounds[k]:bounds[k + 1]]).tolist()})
+                    name, values = "_hit_words", hits
+                    if last:
+                        name, values = "text", part.column("text").to_pylist()
+                        for k, words in enumerate(hits):
+                            if words:
+                                values[k] = without_words(values[k], np.isin(np.arange(bounds[k + 1] - bounds[k]), words))
+                    at = part.schema.get_field_index(name)
+                    yield part.set_column(at, part.schema.field(at), pa.array(values, part.schema.field(at).type))
 
         documents = documents.mapInArrow(clean, documents.schema)
         if not last:
             documents = materialize(documents)
-    return documents
+    return documents.select(*columns)

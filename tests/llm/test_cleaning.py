@@ -64,6 +64,13 @@ def test_leaks_are_found_across_blocks_and_removed(spark, documents, nothing):
     assert leaks.leak_report(nothing, benchmark).count() == 0
 
 
+def test_cut_words_do_not_depend_on_the_size_of_blocks(spark):
+    benchmark = spark.createDataFrame([(i, f"w{i} w{i + 1} w{i + 2}") for i in range(8)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "start " + " ".join(f"w{i}" for i in range(10)) + " end")], "doc_id long, text string")
+    for block_bytes in (1 << 20, 20):
+        assert leaks.remove_leaks(docs, benchmark, "spans", window=3, block_bytes=block_bytes).first().text == "start  end"
+
+
 def brute_components(texts, size, percent):
     sets = []
     for text in texts:
