@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import copies, language_model, leaks, lines, merge_automaton, near_copies, piece_counts, quality, token_files, toxicity
+from ledgerline.llm import clusters, copies, language_model, leaks, lines, merge_automaton, near_copies, piece_counts, quality, token_files, toxicity
 from ledgerline.sources.raw import read_raw
 from ledgerline.sources.storage import materialize, work_dir
 
@@ -89,3 +89,17 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = _part(10) == 0
     scored = language_model.score_documents(read_raw(spark, root, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each embedding vector, and how tight the clusters are."""
+    found = clusters.cluster_vectors(read_raw(spark, root, "embeddings"))
+    numbers = range(len(found.centroids))
+
+    def of_cluster(values: list, kind: str):
+        return F.element_at(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster") + 1) if values else F.lit(None).cast(kind)
+
+    return found.assigned.select(
+        "vec_id", "cluster", "distance", of_cluster(found.inertia, "bigint").alias("cluster_inertia"),
+        F.lit(sum(found.inertia)).cast("bigint").alias("inertia"),
+        of_cluster([found.digest(i) for i in numbers], "string").alias("centroid_sha256"))
