@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import clusters, copies, language_model, leaks, lines, merge_automaton, near_copies, piece_counts, quality, token_files, toxicity
+from ledgerline.llm import (
+    clusters, copies, language_model, leaks, lines, merge_automaton, near_copies, personal_data, piece_counts, quality,
+    token_files, toxicity,
+)
 from ledgerline.sources.raw import read_raw
 from ledgerline.sources.storage import materialize, work_dir
 
@@ -103,3 +106,18 @@ def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
         "vec_id", "cluster", "distance", of_cluster(found.inertia, "bigint").alias("cluster_inertia"),
         F.lit(sum(found.inertia)).cast("bigint").alias("inertia"),
         of_cluster([found.digest(i) for i in numbers], "string").alias("centroid_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each text holds personal data: counts and digest of the usual spellings, and all spans with the unusual ones."""
+    documents = read_raw(spark, root, "documents")
+    found = personal_data.personal_data(documents, personal_data.fit(documents))
+
+    def listed(spans):
+        kinds = F.array(*map(F.lit, personal_data.KINDS))
+        in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s.start, F.array_position(kinds, s.kind), s.end, s.kind.alias("kind"))))
+        return F.array_join(F.transform(in_order, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    counts = [F.size(F.filter("found", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("found")), 256).alias("base_sha256"),
+                        listed(F.concat("found", "added")).alias("spans"))
