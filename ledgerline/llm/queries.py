@@ -118,6 +118,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s.start, F.array_position(kinds, s.kind), s.end, s.kind.alias("kind"))))
         return F.array_join(F.transform(in_order, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    counts = [F.size(F.filter("found", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(F.col("found")), 256).alias("base_sha256"),
+    def count(kind: str):
+        return F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(F.col("found")), 256).alias("base_sha256"),
                         listed(F.concat("found", "added")).alias("spans"))
