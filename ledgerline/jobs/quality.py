@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import extract_decimal, extract_integer, parse_date
 from ledgerline.functions.text import strip_outer_whitespace
-from ledgerline.functions.vocab import CATEGORIES, CHANNELS, CITIES, METHODS, QA_EMAIL_SUFFIX, STATUSES
+from ledgerline.functions.vocab import (
+    CATEGORIES, CATEGORY_MAP, CHANNEL_MAP, CHANNELS, CITIES, CITY_MAP, METHOD_MAP, METHODS, QA_EMAIL_SUFFIX, STATUS_MAP, STATUSES,
+)
 from ledgerline.jobs.lakehouse import Lakehouse
 from ledgerline.operators import profile, quality
+from ledgerline.operators.differences import table_differences
+from ledgerline.operators.keys import identifying_columns as smallest_keys
+from ledgerline.operators.spelling import suggest_spellings as suggest
+from ledgerline.plans import gold, silver
 from ledgerline.plans.silver import latest_snapshot, parse_clickstream
 from ledgerline.sources.raw import CONTROL_TABLE, RAW_TABLES
+from ledgerline.sources.storage import work_dir
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
@@ -274,3 +283,39 @@ def feed_text_formats(spark: SparkSession, root: str) -> DataFrame:
         profile.text_formats(lh.raw("raw_supplier_prices"), "raw_supplier_prices", prices),
         profile.text_formats(lh.raw("raw_marketing_spend"), "raw_marketing_spend", spend),
     ])
+
+
+def suggest_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings that cleaning turns into NULL, each with the known value it probably means."""
+    lh = Lakehouse(spark, root)
+    known = {"city": CITY_MAP, "category": CATEGORY_MAP, "status": STATUS_MAP, "method": METHOD_MAP, "channel": CHANNEL_MAP}
+    return quality.union_all([suggest(lh.raw(table), column, table, known[column]) for table, column in CODED_COLUMNS])
+
+
+def identifying_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest sets of columns that identify a row of each raw table, as candidates for merge keys."""
+    lh = Lakehouse(spark, root)
+    rows = [(name, ",".join(sorted(found)), len(found)) for name in RAW_TABLES for found in smallest_keys(lh.raw(name))]
+    return spark.createDataFrame(rows, "table_name string, column_set string, size int")
+
+
+def build_differences(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
+    """Rows and values of the sales fact that differ between the builds of two nights.
+
+    By default the two newest nights that brought orders or order lines; before
+    the first night the fact is empty.
+    """
+    lh, folder = Lakehouse(spark, root), work_dir(spark, "builds")
+    orders, items = lh.raw("raw_orders"), lh.raw("raw_order_items")
+    if old_date is None or new_date is None:
+        nights = orders.select("ingest_date").union(items.select("ingest_date")).where("ingest_date IS NOT NULL").distinct()
+        newest = [row[0] for row in nights.orderBy(F.desc("ingest_date")).limit(2).collect()] + [dt.date.min] * 2
+        old_date, new_date = old_date or newest[1], new_date or newest[0]
+
+    def build(name: str, night) -> DataFrame:
+        current = gold.stg_orders(silver.silver_orders(orders, night), lh.silver_customers)
+        lines = gold.stg_order_items(silver.silver_order_items(items, night))
+        gold.fact_sales(lines, current).write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    return table_differences(build("old", old_date), build("new", new_date), "order_item_id")

@@ -7,9 +7,12 @@ range (or ``through``, its end) and product categories; all rows by default.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerline.functions.text import norm
 from ledgerline.jobs.lakehouse import Lakehouse
-from ledgerline.plans import approx, history, reports
+from ledgerline.operators.linked import linked_groups
+from ledgerline.plans import approx, history, journeys, outliers, reports
 
 
 def silver_customers(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -228,3 +231,32 @@ def marketing_efficiency(spark: SparkSession, root: str) -> DataFrame:
     lh = Lakehouse(spark, root)
     return reports.marketing_efficiency(lh.silver_marketing_spend, lh.raw("channel_sources"), lh.fact_sales,
                                         lh.silver_web_events, lh.session_rollup)
+
+
+def shared_credit(spark: SparkSession, root: str) -> DataFrame:
+    """Every order's revenue shared among the customer's web sessions of the 30 days before it."""
+    lh = Lakehouse(spark, root)
+    return journeys.shared_credit(lh.fact_sales, lh.silver_orders, lh.fact_web_sessions)
+
+
+def funnel_in_order(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that pass the buying stages in order, and how long each step takes."""
+    return journeys.funnel_in_order(Lakehouse(spark, root).silver_web_events)
+
+
+def revenue_outliers(spark: SparkSession, root: str, factor: float = outliers.FACTOR) -> DataFrame:
+    """Days whose revenue is far from that of the four weeks before."""
+    return outliers.revenue_outliers(Lakehouse(spark, root).fact_sales, factor)
+
+
+def duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that probably belong to one person: the same e-mail, or the same name in the same city."""
+    real = Lakehouse(spark, root).silver_customers.where(~F.col("is_test"))
+    named = real.select("customer_id", "email", norm("customer_name").alias("name"), "city")
+    email = F.when(F.col("email") != "", F.struct(F.col("email").alias("text"), F.lit("").alias("city")))
+    name = F.when((F.col("name") != "") & (F.col("city") != ""), F.struct(F.col("name").alias("text"), "city"))
+    values = named.select("customer_id", F.posexplode(F.array(email, name)).alias("kind", "text")).select(
+        "customer_id", F.when(F.col("text").isNotNull(), F.struct("kind", "text")).alias("value"))
+    groups = linked_groups(values, "customer_id", "value")
+    sizes = groups.groupBy("group").agg(F.count("*").alias("accounts"))
+    return groups.join(sizes, "group").select("customer_id", F.col("group").alias("person_id"), "accounts")
