@@ -38,11 +38,13 @@ SHARD = "part int, shard int, first_token long, doc_ids array<long>, lengths arr
 class ChunkEncoder:
     """Encodes distinct chunks with the tokenizers library and remembers frequent ones.
 
-    Plain ASCII words need no normalising or splitting, so they go to the same
-    model in one long line and are told apart by their word-end tokens.
+    Plain words of Latin letters need no normalising or splitting, so they go to
+    the same model in one long line and are told apart by their word-end tokens.
     """
 
-    _plain = re.compile(r"[A-Za-z]+[.,]?")
+    _plain = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?")
+    #: The model's characters for the UTF-8 bytes of small letters that don't stand for themselves.
+    _bytes = {"\x9f": "\u0141", "\xa0": "\u0142", "\xad": "\u0143"}
 
     def __init__(self, tokenizer_text: str):
         self.tokenizer = load_tokenizer(tokenizer_text)
@@ -62,9 +64,8 @@ class ChunkEncoder:
         plain = [k for k in new if self._plain.fullmatch(chunks[k])]
         if plain:
             marks = {m: self._ids([m])[0] for m in ".,"}
-            bare = [chunks[k].rstrip(".,").lower() for k in plain]
-            ids = np.concatenate([np.array(e.ids, "<u4") for e in self.words.encode_batch_fast(
-                [" ".join(bare[i:i + 500]) for i in range(0, len(bare), 500)], add_special_tokens=False)])
+            lines = [self._line([chunks[k] for k in plain[i:i + 500]]) for i in range(0, len(plain), 500)]
+            ids = np.concatenate([np.array(e.ids, "<u4") for e in self.words.encode_batch_fast(lines, add_special_tokens=False)])
             ends = (np.flatnonzero(self.last[ids]) + 1) * 4
             data = ids.tobytes()
             for k, start, end in zip(plain, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
@@ -77,6 +78,15 @@ class ChunkEncoder:
         known.update((chunks[k], out[k]) for k in new[:REMEMBERED] if len(chunks[k]) <= 64)
         return out
 
+    def _line(self, chunks: list[str]) -> str:
+        """Plain chunks without their marks, as the model spells them."""
+        line = " ".join(chunks).replace(".", "").replace(",", "").lower()
+        if not line.isascii():
+            line = line.encode().decode("latin-1")
+            for byte, character in self._bytes.items():
+                line = line.replace(byte, character)
+        return line
+
     def _ids(self, chunks: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 

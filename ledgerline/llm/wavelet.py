@@ -35,18 +35,19 @@ class WaveletMatrix:
         for bit in reversed(range(bits)):
             ones = (current >> bit & 1).astype(bool)
             yield np.packbits(ones)
-            current = np.concatenate([current[~ones], current[ones]])
+            current = np.concatenate([current.take(np.flatnonzero(~ones)), current.take(np.flatnonzero(ones))])
 
     @staticmethod
     def restore(length: int, planes: list[np.ndarray]) -> np.ndarray:
         """The whole sequence, by undoing the splits from the last plane up."""
-        ids = np.zeros(length, np.uint32)
+        ids = np.zeros(length, np.uint16 if len(planes) <= 16 else np.uint32)
         for bit, plane in enumerate(reversed(planes)):
-            ones = np.unpackbits(plane, count=length).astype(bool)
-            zeros = length - int(np.count_nonzero(ones))
+            bits = np.unpackbits(plane, count=length).view(bool)
+            ones = np.flatnonzero(bits)
+            zeros = length - len(ones)
             before = np.empty_like(ids)
-            before[~ones] = ids[:zeros]
-            before[ones] = ids[zeros:] | np.uint32(1 << bit)
+            before[np.flatnonzero(~bits)] = ids[:zeros]
+            before[ones] = ids[zeros:] | ids.dtype.type(1 << bit)
             ids = before
         return ids
 
