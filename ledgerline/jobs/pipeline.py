@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.jobs.lakehouse import Lakehouse
-from ledgerline.jobs.quality import GoldTestFailure, gold_test_results
+from ledgerline.jobs.quality import gold_test_results, require_passing
 from ledgerline.plans import gold, silver
 from ledgerline.plans.audit import Cleaned
 from ledgerline.sources.control import CONTROL_SCHEMA, ingest_tables, reset_watermarks as reset_control, store_control
@@ -25,7 +25,7 @@ from ledgerline.sources.extract import Source, as_utc
 from ledgerline.sources.landing import MARKETING_CSV_COLUMNS, SUPPLIER_CSV_COLUMNS, ingest_csv, ingest_json_lines
 from ledgerline.sources.raw import CONTROL_TABLE, read_raw
 from ledgerline.sources.current import KEY_RANGE, CurrentTable, merge_into
-from ledgerline.sources.storage import read_if_exists, work_dir
+from ledgerline.sources.storage import materialize, read_if_exists, work_dir
 
 LOG_SCHEMA = T.StructType([
     T.StructField("run_date", T.StringType()),
@@ -285,9 +285,9 @@ def run_nightly(spark: SparkSession, layout: LakeLayout, sources: dict[str, Sour
     merge_change_batches(spark, layout, run_date)
     log_rule_counts(spark, counts, f"{layout.state}/dq_log", run_date)
     tables = build_gold(spark, layout, run_date)
-    results = gold_test_results(tables["fact_sales"], tables["fact_web_sessions"], tables["dim_customer"],
-                                tables["dim_product"], tables["dim_date"]).collect()
-    run_ok = all(r["passed"] for r in results)
+    results = materialize(gold_test_results(tables["fact_sales"], tables["fact_web_sessions"], tables["dim_customer"],
+                                            tables["dim_product"], tables["dim_date"]))
+    run_ok = results.where(~F.col("passed")).isEmpty()
     sizes = []
     for name in WRITTEN_TABLES:
         if name == "dq_rule_log":
@@ -299,7 +299,6 @@ def run_nightly(spark: SparkSession, layout: LakeLayout, sources: dict[str, Sour
         sizes.append((name, n, run_ok))
     report = spark.createDataFrame(sizes, "table_name string, rows bigint, run_ok boolean")
     report = write_table(report.coalesce(1), f"{layout.state}/runs/run_date={run_date.isoformat()}")
-    if strict and not run_ok:
-        failed = sorted(r["test_name"] for r in results if not r["passed"])
-        raise GoldTestFailure("data tests failed: " + ", ".join(failed))
+    if strict:
+        require_passing(results)
     return report

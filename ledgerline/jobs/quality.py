@@ -168,7 +168,14 @@ def checkpoint_actuals(lh: Lakehouse, through=None) -> DataFrame:
 
 
 def checkpoint_totals(spark: SparkSession, root: str, through=None, expected=None) -> DataFrame:
-    return quality.checkpoint_totals(checkpoint_actuals(Lakehouse(spark, root), through), expected)
+    """A build's control totals beside the expected ones.
+
+    Events and quarantine read the same stored lines, so each line is parsed once.
+    """
+    lh, lines = Lakehouse(spark, root), f"{work_dir(spark, 'lines')}/parsed"
+    silver.parse_lines(lh.clickstream).write.parquet(lines)
+    lh.clickstream = spark.read.parquet(lines)
+    return quality.checkpoint_totals(checkpoint_actuals(lh, through), expected)
 
 
 def reconcile_payments(spark: SparkSession, root: str, through=None) -> DataFrame:

@@ -2,11 +2,15 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.jobs import pipeline
+from ledgerline.jobs.quality import GoldTestFailure
 from ledgerline.plans import silver
+from ledgerline.sources.control import CONTROL_SCHEMA, store_control
 from ledgerline.sources.dated import write_dated_partition
+from ledgerline.sources.raw import RAW_TABLES, read_raw
 from ledgerline.sources.storage import work_dir
 
 N1, N2, N3 = (dt.date(2026, 1, d) for d in (1, 2, 3))
@@ -68,3 +72,23 @@ def test_an_older_night_can_be_merged_again(spark):
     order(N1, 1, 3)
     finish(spark, layout, N1)
     assert sorted(r.order_id for r in pipeline.read_silver(spark, layout, "silver_orders").collect()) == [1, 2, 3]
+
+
+def test_a_failing_data_test_fails_the_night(spark, data_dir):
+    night = dt.date(2026, 7, 1)
+    layout = pipeline.LakeLayout(work_dir(spark, "failing"))
+    for name in RAW_TABLES:
+        rows = read_raw(spark, f"{data_dir}/sf0.001", name).where(F.col("ingest_date") == night)
+        if name == "raw_order_items":  # made up: a line of a product that no catalogue has
+            orders = read_raw(spark, f"{data_dir}/sf0.001", "raw_orders").where(F.col("ingest_date") == night)
+            known = silver.silver_customers(read_raw(spark, f"{data_dir}/sf0.001", "raw_customers")).where("NOT is_test")
+            order = orders.join(known, "customer_id", "left_semi").first()
+            rows = rows.unionByName(spark.createDataFrame([(-1, order.order_id, -7, 1, 5, order.created_at, night)], rows.schema.names)
+                                    .select(*[F.col(f.name).cast(f.dataType) for f in rows.schema]))
+        write_dated_partition(rows.drop("ingest_date"), f"{layout.bronze}/{name}", night)
+    store_control(spark.createDataFrame([], CONTROL_SCHEMA), layout.control)
+    start = dt.datetime(2026, 7, 1, 22, tzinfo=dt.timezone.utc)
+    with pytest.raises(GoldTestFailure, match="product"):
+        pipeline.run_nightly(spark, layout, {}, start)
+    report = pipeline.run_nightly(spark, layout, {}, start, strict=False)
+    assert {r.run_ok for r in report.collect()} == {False}
