@@ -164,8 +164,9 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, remove: str = "docu
     if remove not in ("documents", "spans"):
         raise ValueError("remove must be 'documents' or 'spans'")
     spark, columns = documents.sparkSession, documents.columns
+    noted = "hit_words" + "_" * max(map(len, columns))  # no column of the documents
     if remove == "spans":
-        documents = documents.withColumn("_hit_words", F.array().cast("array<int>"))
+        documents = documents.withColumn(noted, F.array().cast("array<int>"))
     for last, index in index_blocks(benchmark, window, block_bytes):
         shared = spark.sparkContext.broadcast(index)
 
@@ -177,10 +178,10 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, remove: str = "docu
                     if remove == "documents":
                         yield part.filter(pa.array(~leaked))
                         continue
-                    hits = part.column("_hit_words").to_pylist()
+                    hits = part.column(noted).to_pylist()
                     for k in np.flatnonzero(leaked):
                         hits[k] = sorted({*hits[k], *np.flatnonzero(hit[bounds[k]:bounds[k + 1]]).tolist()})
-                    name, values = "_hit_words", hits
+                    name, values = noted, hits
                     if last:
                         name, values = "text", part.column("text").to_pylist()
                         for k, words in enumerate(hits):

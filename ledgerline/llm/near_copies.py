@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.copies import numbered
 from ledgerline.llm.words import LOWER_ASCII, distinct_words, recode, slices, split_words
 from ledgerline.sources.storage import materialize
 
@@ -254,11 +255,11 @@ def keep_one_of_each(documents: DataFrame, size: int = SHINGLE_WORDS, percent: i
 
     Rows are told apart by a stored number, as a ``doc_id`` may occur more than once.
     """
-    rows = materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
-    known = rows.where("doc_id is not null")
-    groups = near_copy_groups(known.select(F.col("_row").alias("doc_id"), "text"), size, percent)
-    members = known.select("_row", F.col("doc_id").alias("id")).join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    rows = numbered(documents)
+    known = rows.where("fields.doc_id is not null")
+    groups = near_copy_groups(known.select(F.col("row").alias("doc_id"), "fields.text"), size, percent)
+    members = known.select("row", F.col("fields.doc_id").alias("id")).join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
     members = materialize(members)
-    first = members.groupBy("component_id").agg(F.min(F.struct("id", "_row")).alias("first"))
-    gone = members.join(first, "component_id").where("_row != first._row").select("_row")
-    return rows.join(gone, "_row", "left_anti").select(*documents.columns)
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", "row")).alias("first"))
+    gone = members.join(first, "component_id").where("row != first.row").select("row")
+    return rows.join(gone, "row", "left_anti").select("fields.*")

@@ -1,7 +1,9 @@
 import random
 import re
 
-from ledgerline.llm import copies, leaks, lines, near_copies
+from pyspark.sql import functions as F
+
+from ledgerline.llm import copies, leaks, lines, near_copies, toxicity
 from ledgerline.llm.components import connected_components
 from conftest import TEXTS
 
@@ -11,7 +13,7 @@ def by_id(df):
 
 
 def test_copies_name_the_smallest_id_and_only_the_first_row_stays(documents, nothing):
-    groups = by_id(copies.copy_groups(documents, slices=3))
+    groups = by_id(copies.copy_groups(documents, run_rows=1))
     same = {}
     for i, text in enumerate(TEXTS):
         same.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text or ""), []).append(i)
@@ -31,18 +33,61 @@ def test_rows_with_one_id_are_told_apart(spark):
 
 def test_a_row_without_id_never_stands_for_one_with_an_id(spark):
     docs = spark.createDataFrame([(None, "same"), (4, "same"), (9, "same")], "doc_id long, text string")
-    assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in copies.copy_groups(docs, slices=1).collect()} == {
+    assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in copies.copy_groups(docs).collect()} == {
         (None, 4, 3, False), (4, 4, 3, True), (9, 4, 3, False)}
 
 
 def test_repeated_lines_stay_in_the_first_document_only(documents, nothing):
-    kept = by_id(lines.apply_drops(documents, lines.dropped_lines(documents, slices=2)))
+    kept = by_id(lines.apply_drops(documents, lines.dropped_lines(documents, run_rows=1)))
     assert kept[6].text == TEXTS[6] and kept[6].n_dropped == 0
     assert (kept[7].text, kept[7].n_lines, kept[7].n_dropped) == ("short\nshort", 4, 2)
     assert (kept[0].text, kept[0].n_lines, kept[11].text) == ("", 1, "one")
     assert lines.dropped_lines(nothing).count() == 0
 
 
+def brute_lines(rows):
+    """``doc_id, text`` rows after removing each line that a smaller ``doc_id`` has too."""
+    key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate({c: c + 32 for c in range(65, 91)})
+    first = {}
+    for i, text in rows:
+        for line in (text or "").split("\n"):
+            first[key(line)] = min(i, first.get(key(line), i))
+    return sorted((i, "\n".join(x for x in (text or "").split("\n") if len(key(x)) < 10 or first[key(x)] == i)) for i, text in rows)
+
+
+def test_repeated_lines_equal_a_plain_count(spark):
+    rng = random.Random(6)
+    line = lambda: rng.choice(["  Line number {}", "line NUMBER {}\t", "s{}", "Ünique line {}"]).format(rng.randrange(12))
+    rows = [(rng.randrange(40), "\n".join(line() for _ in range(rng.randrange(90)))) for _ in range(60)]  # some ids repeat
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for run_rows in (1, 20, 1000):
+        kept = lines.apply_drops(docs, lines.dropped_lines(docs, run_rows=run_rows))
+        assert sorted((r.doc_id, r.text) for r in kept.collect()) == brute_lines(rows)
+
+
+def test_copies_meet_where_they_are_sorted_unless_very_common(spark):
+    rows = [(i, f"text number {i // 3} of many") for i in range(90)] + [(i, "a very common text") for i in range(100, 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4).withColumn("row", F.monotonically_increasing_id())
+    found = by_id(copies.sorted_copies(docs, run_rows=20))
+    assert all(found[i].slice_first == i // 3 * 3 for i in range(90))
+    assert 5 < len({found[i].slice_first for i in range(100, 300)}) <= 10
+    marked = lines.sorted_lines(docs, run_rows=20).collect()
+    assert sum(r.later for r in marked if r.doc_id < 100) == 60 and 190 <= sum(r.later for r in marked if r.doc_id >= 100) < 199
+
+
+def test_columns_named_like_the_library_s_own_stay(spark):
+    names = ["_row", "row", "_id", "fields", "first", "hit_words", "_hit_words", "slice", "slices", "hash", "text_id", "dropped"]
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, text, *names), (2, text, *names)], ["doc_id", "text", *names])
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
+    benchmark = spark.createDataFrame([(1, "three four")], "item_id long, text string")
+    for clean in (copies.keep_first_copies, near_copies.keep_one_of_each, lambda d: leaks.remove_leaks(d, benchmark, "spans"),
+                  lambda d: toxicity.remove_toxic(d, toxicity.fit_from_tables(d, labels)),
+                  lambda d: lines.apply_drops(d, lines.dropped_lines(d)).drop("n_lines", "n_dropped")):
+        row = clean(docs).first()
+        assert [row[name] for name in names] == names
+
+
 def test_lines_dropped_beyond_the_first_block_of_64(spark):
     many = "\n".join(f"line with number {i}" for i in range(150))
     docs = spark.createDataFrame([(1, "line with number 149\nline with number 3"), (2, many)], "doc_id long, text string")
