@@ -30,7 +30,7 @@ from ledgerline.llm.words import distinct_words, gather, slices, split_words, su
 #: Chunks, words and transitions remembered per Python worker; beyond it they are worked out again.
 REMEMBERED = 250_000
 #: Text that is encoded at once; its ids and labels take a multiple of it.
-PIECE_BYTES = 6 << 20
+PIECE_BYTES = 3 << 20
 NEVER = 1 << 60
 #: Stands for the end of a word; it can't occur in one.
 END = "\n"

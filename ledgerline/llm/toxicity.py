@@ -9,7 +9,8 @@ probability; their sum, calibrated on documents the field has not seen, is
 the document's score, and likely tokens are its offending offsets.
 
 Fitting takes at most ``SAMPLE`` documents of each label, chosen by a hash of
-their ids. Everything else runs over all documents.
+their ids, and of these the texts of up to ``LONGEST`` bytes. Everything else
+runs over all documents and whole texts.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.words import distinct_words, gather, slices, split_words, sums
 
-SAMPLE = 3000
+SAMPLE, LONGEST = 3000, 1 << 16
+#: Bytes of text that are scored at once; every word of it takes many times its size in numbers.
+SCORED_BYTES = 2 << 20
 BUCKETS = 1 << 20
 #: In fitting, longer texts are several chains, and so many tokens are handled at a time.
 CHAIN_TOKENS, BLOCK_TOKENS = 512, 400_000
 FORM_LENGTHS = (4, 5, 6, 7)
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 LIKELY = 0.5
 THRESHOLD = 0.7
 _EDGES = re.compile(r"^\W+|\W+$")
@@ -224,7 +227,8 @@ def fit_from_tables(documents: DataFrame, labels: DataFrame, sample: int = SAMPL
     for label in (0, 1):
         ids = labels.where(F.col("toxic") == label).select(F.col("doc_id").alias("_id")).distinct()
         ids = ids.orderBy(F.xxhash64("_id"), "_id").limit(sample)
-        found = documents.join(F.broadcast(ids), F.col("doc_id") == F.col("_id")).select("doc_id", F.coalesce("text", F.lit("")))
+        texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.octet_length("text") <= LONGEST)
+        found = texts.join(F.broadcast(ids), F.col("doc_id") == F.col("_id")).select("doc_id", "text")
         rows += [(i, text, label) for i, text in found.collect()]
     rows.sort(key=lambda r: (zlib.crc32(str(r[0]).encode()), r[0]))
     return fit([(text, label) for _, text, label in rows])
@@ -236,7 +240,7 @@ def toxic_spans(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SCORED_BYTES):
                 marginals, bounds = shared.value.tag(part.column("text"))
                 likely = marginals > LIKELY
                 texts, spans = part.column("text"), [[] for _ in range(part.num_rows)]
@@ -256,7 +260,7 @@ def remove_toxic(documents: DataFrame, model: ToxicityModel, threshold: float =
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SCORED_BYTES):
                 yield part.filter(pa.array(shared.value.score(*shared.value.tag(part.column("text"))) < threshold))
 
     return documents.mapInArrow(run, documents.schema)
