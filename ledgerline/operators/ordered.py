@@ -30,15 +30,17 @@ def running_totals(df: DataFrame, keys: Sequence[str], part: str, order: Sequenc
                        for name, value in totals.items()])
 
 
-def exact_medians(df: DataFrame, key: str, value: str, parts: int = 256) -> DataFrame:
+def exact_medians(df: DataFrame, key: str, value: str, parts: int = 64) -> DataFrame:
     """``key, n, median``: the middle number, or the mean of the two middle ones; NULLs don't count.
 
-    Equal values are one row with a count, so no task holds all values of a key.
+    Equal values are one row with a count. The values of a key are cut at
+    approximate quantiles into parts of about the same size, so no task holds
+    them all; the quantiles only decide where to cut, and the median is exact.
     """
     counted = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_count"))
-    span = counted.groupBy(key).agg(F.min(value).alias("_low"), F.max(value).alias("_high"), F.sum("_count").alias("n"))
-    place = F.floor((F.col(value) - F.col("_low")) * parts / (F.col("_high") - F.col("_low") + 1))
-    placed = counted.join(span, key).withColumn("_part", place)
+    cuts = F.percentile_approx(value, [i / parts for i in range(1, parts + 1)], 20 * parts)
+    span = counted.groupBy(key).agg(cuts.alias("_cuts"), F.sum("_count").alias("n"))
+    placed = counted.join(span, key).withColumn("_part", F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))).drop("_cuts")
     ranked = running_totals(placed, [key], "_part", [value], {"_upto": F.col("_count")})
     first, second = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
     after = F.col("_upto") - F.col("_count")
