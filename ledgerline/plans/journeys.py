@@ -13,7 +13,7 @@ from ledgerline.sources.storage import materialize
 
 CREDIT_DAYS = 30
 #: Sessions of one customer whose credit is summed in one task.
-BLOCK = 100_000
+BLOCK = 1000
 
 
 def shared_credit(sales: DataFrame, orders: DataFrame, sessions: DataFrame, days: int = CREDIT_DAYS) -> DataFrame:
@@ -61,7 +61,9 @@ def shared_credit(sales: DataFrame, orders: DataFrame, sessions: DataFrame, days
     changes = shared.select("customer_id", F.explode(F.array(
         change(F.col("before") + 1, 1, F.col("share")), change(ends, -1, -F.col("share")),
         change(ends - F.col("left_over"), 0, F.lit(1)), change(ends, 0, F.lit(-1)),
-    )).alias("change")).select("customer_id", "change.*", F.lit(None).cast("string").alias("session_id"))
+    )).alias("change")).groupBy("customer_id", "change.number").agg(  # however many orders lie between two sessions
+        F.sum("change.orders").alias("orders"), F.sum("change.cents").alias("cents"))
+    changes = changes.withColumn("session_id", F.lit(None).cast("string"))
     visits = numbered.where("step = 1").select("customer_id", "number", F.lit(0).alias("orders"), F.lit(0).cast("bigint").alias("cents"), "session_id")
     steps = changes.unionByName(visits).withColumn("block", F.expr(f"number div {BLOCK}"))
     credited = running_totals(steps, ["customer_id"], "block", ["number", F.col("session_id").isNotNull()],

@@ -40,7 +40,7 @@ def plain_credit(sales, orders, sessions):
     return {s: (n, Decimal(c) / 100) for s, (n, c) in credit.items()}
 
 
-@pytest.mark.parametrize("block", [100_000, 3])
+@pytest.mark.parametrize("block", [1000, 3])
 def test_credit_equals_sharing_each_order_alone(spark, monkeypatch, block):
     monkeypatch.setattr(journeys, "BLOCK", block)
     rng = random.Random(block)
