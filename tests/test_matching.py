@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 from itertools import combinations
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.vocab import STATUS_MAP
 from ledgerline.jobs import quality, reporting
+from ledgerline.operators import keys
 from ledgerline.operators.differences import table_differences
 from ledgerline.operators.keys import identifying_columns, smallest_outside
 from ledgerline.operators.linked import linked_groups
@@ -95,6 +97,17 @@ def test_identifying_columns_equal_trying_all_sets(spark, seed):
     assert set(identifying_columns(table)) == plain_keys(rows, columns)
 
 
+def test_key_search_shuffles_keys_and_counts_only(spark, monkeypatch):
+    monkeypatch.setattr(keys, "WITNESSES", 1)  # one proof a turn must do
+    rng, columns = random.Random(7), list("abcde")
+    rows = [tuple(rng.randrange(3) for _ in columns) for _ in range(40)]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in columns))
+    assert set(identifying_columns(table)) == plain_keys(rows, columns)
+    digests = table.select(*[F.xxhash64(F.lit(seed), c).alias(f"{c}_{seed}") for c in columns for seed in (1, 2)])
+    plan = keys.shared_values(digests, columns, [frozenset("ab"), frozenset("cde")])._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"partial_(\w+)", plan)) == {"count"}
+
+
 def test_one_row_needs_no_columns(spark):
     table = spark.createDataFrame([(1, 2), (1, 2)], "a int, b int")
     assert identifying_columns(table) == identifying_columns(table.limit(0)) == [frozenset()]
