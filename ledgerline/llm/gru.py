@@ -17,6 +17,8 @@ CLASSES, CLASS_WORDS, RARE_CLASSES = 32, 64, 32
 FREQUENT = CLASSES * CLASS_WORDS
 #: Steps that are computed, and in training propagated back, at a time.
 WINDOW = 16
+#: Weights that are changed at a time, so that they stay in the processor's cache.
+BLOCK = 8192
 #: Places of a text that training reads side by side, how often it reads each text, and its first step size.
 STREAMS, PASSES, RATE = 128, 3, 0.01
 
@@ -25,9 +27,31 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _choose(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of each row's chosen column under a softmax of ``x``, which then holds the exponentials; and their sums."""
+    if not x.size:
+        return np.zeros(len(x), x.dtype), np.ones(len(x), x.dtype)
+    top = x.max()
+    if top - x.min() > 80:  # one top for all rows would leave some of them without any share
+        top = x.max(axis=1, keepdims=True)
+    x -= top
+    picked = x[np.arange(len(x)), chosen]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    return picked - np.log(total), total
+
+
+def _errors(shares: np.ndarray, total: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The slope of the loss for the inputs of a softmax, from what ``_choose`` left."""
+    shares /= total[:, None]
+    shares[np.arange(len(shares)), chosen] -= 1
+    return shares
+
+
+def _stack(steps: Iterable[np.ndarray]) -> np.ndarray:
+    """``np.stack``, but faster for many small arrays."""
+    steps = list(steps)
+    return np.concatenate(steps).reshape(len(steps), *steps[0].shape)
 
 
 def pace(number: int, passes: int = PASSES) -> float:
@@ -50,9 +74,9 @@ class GatedNetwork:
         }
         self.weights = {k: (rng.standard_normal(s) * (0 if "bias" in k else 0.1)).astype(np.float32) for k, s in shapes.items()}
 
-    def advance(self, state: np.ndarray, codes: np.ndarray):
-        """The state after one more word, and what training needs to go back."""
-        given, own = self.weights["inputs"][codes], state @ self.weights["recurrent"]
+    def advance(self, state: np.ndarray, given: np.ndarray):
+        """The state after one more word, whose inputs are ``given``, and what training needs to go back."""
+        own = state @ self.weights["recurrent"]
         gates = _sigmoid(given[:, :2 * HIDDEN] + own[:, :2 * HIDDEN])
         keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
         new = np.tanh(given[:, 2 * HIDDEN:] + reset * own[:, 2 * HIDDEN:])
@@ -60,32 +84,35 @@ class GatedNetwork:
 
     def log_probability(self, states: np.ndarray, codes: np.ndarray, gradients: dict | None = None):
         """Natural log of each next code's probability; with ``gradients``, also the slope for the states."""
-        w, of = self.weights, class_of(codes)
-        rows = np.arange(len(codes))
-        by_class = _log_softmax(states @ w["classes"] + w["class_bias"])
-        out = by_class[rows, of]
+        w, of = self.weights, class_of(codes).astype(np.uint8)
+        order = np.argsort(of, kind="stable")
+        states, codes, of = states[order], codes[order], of[order]
+        by_class = states @ w["classes"]
+        by_class += w["class_bias"]
+        found, total = _choose(by_class, of)
         slope = None
         if gradients is not None:
-            error = np.exp(by_class)
-            error[rows, of] -= 1
+            error = _errors(by_class, total, of)
             gradients["classes"] += states.T @ error
             gradients["class_bias"] += error.sum(axis=0)
             slope = error @ w["classes"].T
-        order = np.argsort(of, kind="stable")
-        ends = np.searchsorted(of[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            at = order[ends[c]:ends[c + 1]]
-            if len(at):
-                word = codes[at] - c * CLASS_WORDS
-                by_word = _log_softmax(states[at] @ w["words"][c] + w["word_bias"][c])
-                out[at] += by_word[np.arange(len(at)), word]
-                if gradients is not None:
-                    error = np.exp(by_word)
-                    error[np.arange(len(at)), word] -= 1
-                    gradients["words"][c] += states[at].T @ error
-                    gradients["word_bias"][c] += error.sum(axis=0)
-                    slope[at] += error @ w["words"][c].T
-        return out, slope
+        ends = np.searchsorted(of, np.arange(CLASSES + 1)).tolist()
+        parts = [(c, slice(*ends[c:c + 2])) for c in range(CLASSES) if ends[c] < ends[c + 1]]
+        word = codes[:ends[-1]] % CLASS_WORDS
+        by_word = w["word_bias"][of[:ends[-1]]]
+        for c, at in parts:
+            by_word[at] += states[at] @ w["words"][c]
+        within, total = _choose(by_word, word)
+        found[:ends[-1]] += within
+        if gradients is not None:
+            error = _errors(by_word, total, word)
+            for c, at in parts:
+                gradients["words"][c] += states[at].T @ error[at]
+                gradients["word_bias"][c] += error[at].sum(axis=0)
+                slope[at] += error[at] @ w["words"][c].T
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return found[back], None if slope is None else slope[back]
 
     def score(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Log-probability of each whole sequence; all advance together and keep their state between windows."""
@@ -101,7 +128,7 @@ class GatedNetwork:
                 states.append(state)
                 nexts.append(word)
                 owners.append(np.arange(n))
-                state, _ = self.advance(state, word)
+                state, _ = self.advance(state, self.weights["inputs"][word])
             found, _ = self.log_probability(np.concatenate(states), np.concatenate(nexts))
             total += np.bincount(np.concatenate(owners), found, len(total))
         out = np.empty(len(total))
@@ -111,9 +138,13 @@ class GatedNetwork:
     def flat_weights(self) -> np.ndarray:
         return np.concatenate([w.reshape(-1) for w in self.weights.values()])
 
-    def set_weights(self, flat: np.ndarray) -> None:
+    def _named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """Views of ``flat`` in the shapes of the weights."""
         ends = np.cumsum([w.size for w in self.weights.values()])
-        self.weights = {k: part.reshape(w.shape).copy() for (k, w), part in zip(self.weights.items(), np.split(flat, ends[:-1]))}
+        return {k: part.reshape(w.shape) for (k, w), part in zip(self.weights.items(), np.split(flat, ends[:-1]))}
+
+    def set_weights(self, flat: np.ndarray) -> None:
+        self.weights = self._named(flat.copy())
 
     def fit(self, codes: np.ndarray, ends: np.ndarray, streams: int = STREAMS, passes: int = PASSES) -> None:
         """All passes over sequences laid end to end; ``ends`` marks the last code of each."""
@@ -127,8 +158,10 @@ class GatedNetwork:
         each. The state starts afresh after it and is carried from window to
         window otherwise. The last window may be partly empty, so every code counts.
         """
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        flat = self.flat_weights()
+        self.weights = self._named(flat)
+        mean, square, slope = (np.zeros_like(flat) for _ in range(3))
+        slopes = self._named(slope)
         step = learnt = 0
         for codes, ends in pieces:
             learnt += len(codes)
@@ -140,33 +173,57 @@ class GatedNetwork:
             state = np.zeros((rows, HIDDEN), np.float32)
             for begin in range(0, length, WINDOW):
                 window, real = laid[begin:begin + WINDOW], filled[begin:begin + WINDOW]
+                given = self.weights["inputs"][window]
                 states, seen = [], []
-                for t, word in enumerate(window):
+                for t in range(WINDOW):
                     states.append(state)
-                    state, kept = self.advance(state, word)
+                    state, kept = self.advance(state, given[t])
                     state = state * goes_on[begin + t]
                     seen.append(kept)
-                slopes = {k: np.zeros_like(v) for k, v in self.weights.items()}
+                states = _stack(states)
+                slope[:] = 0
                 out = np.zeros((WINDOW, rows, HIDDEN), np.float32)
-                _, out[real] = self.log_probability(np.stack(states)[real], window[real], slopes)
+                _, out[real] = self.log_probability(states[real], window[real], slopes)
                 self._back(states, seen, window, goes_on[begin:begin + WINDOW], out, slopes)
                 step += 1
-                for k, slope in slopes.items():
-                    slope /= real.sum() / WINDOW
-                    mean[k] += 0.1 * (slope - mean[k])
-                    square[k] += 0.01 * (slope ** 2 - square[k])
-                    self.weights[k] -= (rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-6)).astype(np.float32)
+                slope /= real.sum() / WINDOW
+                for at in range(0, len(flat), BLOCK):
+                    part = slice(at, at + BLOCK)
+                    self._step(flat[part], slope[part], mean[part], square[part], rate, step)
         return learnt
 
+    @staticmethod
+    def _step(weights, slope, mean, square, rate: float, step: int) -> None:
+        """One step by Adam's rule; changes all arrays in place."""
+        mean += 0.1 * (slope - mean)
+        slope *= slope
+        slope -= square
+        slope *= 0.01
+        square += slope
+        size = np.sqrt(square)
+        size += 1e-6 * (1 - 0.99 ** step) ** 0.5
+        np.divide(mean, size, out=size)
+        size *= rate * (1 - 0.99 ** step) ** 0.5 / (1 - 0.9 ** step)
+        weights -= size
+
     def _back(self, states, seen, window, goes_on, out, slopes) -> None:
+        keep, reset, new, own = map(_stack, zip(*seen))
+        for_new, for_keep, for_reset = (1 - keep) * (1 - new ** 2), (states - new) * keep * (1 - keep), own * reset * (1 - reset)
+        given, through = (np.empty((*states.shape[:2], 3 * HIDDEN), np.float32) for _ in range(2))
+        recurrent = np.ascontiguousarray(self.weights["recurrent"].T)
         behind = np.zeros_like(states[0])
         for t in reversed(range(len(window))):
-            keep, reset, new, own = seen[t]
             behind = behind * goes_on[t]
-            to_new = behind * (1 - keep) * (1 - new ** 2)
-            to_keep = behind * (states[t] - new) * keep * (1 - keep)
-            to_reset = to_new * own * reset * (1 - reset)
-            np.add.at(slopes["inputs"], window[t], np.concatenate([to_keep, to_reset, to_new], axis=1))
-            through = np.concatenate([to_keep, to_reset, to_new * reset], axis=1)
-            slopes["recurrent"] += states[t].T @ through
-            behind = behind * keep + through @ self.weights["recurrent"].T + out[t]
+            to_new = behind * for_new[t]
+            through[t, :, :HIDDEN] = behind * for_keep[t]
+            through[t, :, HIDDEN:2 * HIDDEN] = to_new * for_reset[t]
+            through[t, :, 2 * HIDDEN:] = to_new * reset[t]
+            given[t, :, 2 * HIDDEN:] = to_new
+            behind = behind * keep[t] + through[t] @ recurrent + out[t]
+        given[:, :, :2 * HIDDEN] = through[:, :, :2 * HIDDEN]
+        slopes["recurrent"] += states.reshape(-1, HIDDEN).T @ through.reshape(-1, 3 * HIDDEN)
+        codes = window.reshape(-1).astype(np.uint16)
+        order = np.argsort(codes, kind="stable")
+        codes = codes[order]
+        first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+        slopes["inputs"][codes[first]] += np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first)

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from ledgerline.llm import gru
 from ledgerline.llm import language_model, quality, toxicity
 from ledgerline.llm.gru import FREQUENT, GatedNetwork
 
@@ -91,3 +92,23 @@ def test_network_learns_from_every_training_document(spark, monkeypatch):
     model = language_model.fit(docs, language_model.count_words(docs))
     assert learnt == [6000 * 4] * 3
     assert not np.allclose(model.network.flat_weights(), GatedNetwork().flat_weights())
+
+
+def test_slopes_of_the_network_equal_small_differences():
+    rng, net = np.random.default_rng(3), gru.GatedNetwork()
+    net.weights = {k: w.astype(np.float64) for k, w in net.weights.items()}
+    net.weights["class_bias"][:2] = 90, -90  # so far apart that exponentials need a top for each row
+    states, codes = rng.standard_normal((12, gru.HIDDEN)), np.array([0, 1, 64, 65, 700, 700, 2047, 2048, 2079, 3, 64, 1])
+    slopes = {k: np.zeros_like(w) for k, w in net.weights.items()}
+    before, slope = net.log_probability(states, codes, slopes)
+    assert np.allclose(before, net.log_probability(states, codes)[0])
+
+    def change(array, at):
+        array[at] += 1e-5
+        after = net.log_probability(states, codes)[0].sum()
+        array[at] -= 1e-5
+        return (before.sum() - after) / 1e-5
+
+    assert np.isclose(change(states, (4, 2)), slope[4, 2], atol=1e-3)
+    for name, at in {"classes": (3, 1), "class_bias": 10, "words": (1, 5, 0), "word_bias": (10, 60)}.items():
+        assert np.isclose(change(net.weights[name], at), slopes[name][at], atol=1e-3)
