@@ -75,8 +75,9 @@ def build_silver_snapshots(lh: Lakehouse, silver_root: str, lines: DataFrame) ->
                              f"{silver_root}/silver_supplier_prices")
     counts += write_observed(lh.marketing_cleaned, f"{silver_root}/silver_marketing_spend")
     counts += write_observed(silver.clean_quarantine(lines, lh.run_date), f"{silver_root}/web_events_quarantine")
-    counts += write_observed(silver.clean_web_events(lines, products, lh.run_date),
-                             f"{silver_root}/silver_web_events")
+    found = work_dir(lh.spark, "found_events")
+    events = silver.clean_web_events(lines, products, lh.run_date, store=lambda df, name: write_table(df, f"{found}/{name}"))
+    counts += write_observed(events, f"{silver_root}/silver_web_events")
     return counts
 
 
@@ -86,7 +87,9 @@ def dq_rule_log(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_LOG_
     lake_root = lake_root or work_dir(spark, "silver")
     lh = Lakehouse(spark, root, run_date)
     parsed = silver.parse_lines(silver.up_to(lh.clickstream, run_date))
-    lines = write_table(parsed, f"{work_dir(spark, 'lines')}/{PARSED_LINES}")
+    path = f"{work_dir(spark, 'lines')}/{PARSED_LINES}"
+    parsed.write.option("compression", "zstd").parquet(path)
+    lines = spark.read.parquet(path)
     counts = build_silver_snapshots(lh, f"{lake_root}/silver", lines)
     return log_rule_counts(spark, counts, f"{lake_root}/dq_log", run_date)
 

@@ -10,8 +10,9 @@ upsert that only replaces on a strictly newer version would.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -310,21 +311,46 @@ def web_events_quarantine(lines: DataFrame, run_date=None) -> DataFrame:
     return clean_quarantine(lines, run_date).table
 
 
-def first_deliveries(events: DataFrame, count_as: str | None = None) -> DataFrame:
-    """One row per event id: earliest landing, then earliest event time, then smallest line."""
-    return pick_one(
-        events, ["event_id"], [asc("ingest_date"), asc("event_ts"), asc("value")], count_as=count_as
-    )
+def _short(digest: Column) -> Column:
+    return F.pmod(digest, F.lit(1 << 31)).cast("int")
+
+
+def repeated_ids(events: DataFrame) -> DataFrame:
+    """Short digests (``_id``) of all event ids that were delivered several times; a few others may share one."""
+    several = events.groupBy(F.xxhash64("event_id").alias("_digest")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    return several.select(_short(F.col("_digest")).alias("_id")).distinct()
+
+
+def among_ids(events: DataFrame, repeated: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Events whose id is one of the ``repeated_ids``; with ``left_anti``, all others."""
+    return events.withColumn("_id", _short(F.xxhash64("event_id"))).join(repeated, "_id", how).drop("_id")
 
 
-def judge_events(events: DataFrame, products: DataFrame, bot_pattern: str = BOT_AGENT_PATTERN) -> DataFrame:
+def first_deliveries(events: DataFrame, count_as: str | None = None, repeated: DataFrame | None = None) -> DataFrame:
+    """One row per event id: earliest landing, then earliest event time, then smallest line.
+
+    With the ``repeated_ids`` of ``events``, only deliveries of those are
+    compared, and all other events stay where they are.
+    """
+    order = [asc("ingest_date"), asc("event_ts"), asc("value")]
+    if repeated is None:
+        return pick_one(events, ["event_id"], order, count_as=count_as)
+    once = among_ids(events, repeated, "left_anti")
+    if count_as:
+        once = once.withColumn(count_as, F.lit(1).cast("bigint"))
+    return once.unionByName(pick_one(among_ids(events, repeated), ["event_id"], order, count_as=count_as))
+
+
+def judge_events(events: DataFrame, products: DataFrame, bot_pattern: str = BOT_AGENT_PATTERN,
+                 store: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """Deduplicated events with ``_fate``: NULL when kept, else the rule that removes them.
 
     The rules apply in order: blank sessions, bot sessions (decided over all
-    events given), products not in the catalogue.
+    events given), products not in the catalogue. For ``store`` see ``clean_web_events``.
     """
     blank = is_blank(F.col("session_id"))
-    bots = bot_sessions(events.where(~blank), pattern=bot_pattern).withColumn("_bot", F.lit(True))
+    bots = bot_sessions(events.where(~blank), pattern=bot_pattern)
+    bots = (store(bots, "bot_sessions") if store else bots).withColumn("_bot", F.lit(True))
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
     joined = events.join(bots, "session_id", "left").join(known, "product_id", "left")
     fate = (
@@ -336,16 +362,23 @@ def judge_events(events: DataFrame, products: DataFrame, bot_pattern: str = BOT_
 
 
 def clean_web_events(lines: DataFrame, products: DataFrame, run_date=None,
-                     bot_pattern: str = BOT_AGENT_PATTERN, count_duplicates: bool = True) -> Cleaned:
+                     bot_pattern: str = BOT_AGENT_PATTERN, count_duplicates: bool = True,
+                     store: Callable[[DataFrame, str], DataFrame] | None = None) -> Cleaned:
     """Clean events with the fate of every parsed event: kept, or which rule removed it.
 
     Duplicate event ids go first, then the rules of ``judge_events``. Without
     ``count_duplicates`` the duplicate rule is not counted, which lets the
     deduplication reduce copies map-side.
+
+    ``store`` writes a table under a name and returns it read back. With it,
+    repeated event ids and bot sessions are stored first. Both are few, so Spark
+    knows their size and need not shuffle all events to join them. ``lines``
+    should be parsed already, as they are read several times then.
     """
     parsed = parse_clickstream(up_to(lines, run_date))
-    deduped = first_deliveries(parsed, count_as="_copies" if count_duplicates else None)
-    audit = judge_events(deduped, products, bot_pattern)
+    repeated = store(repeated_ids(parsed), "repeated_ids") if store else None
+    deduped = first_deliveries(parsed, "_copies" if count_duplicates else None, repeated)
+    audit = judge_events(deduped, products, bot_pattern, store)
     rules = {
         "duplicate event ids removed": F.sum(F.col("_copies") - 1) if count_duplicates else F.lit(None),
         "blank sessions dropped": F.count_if(F.col("_fate") == "blank"),

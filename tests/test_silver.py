@@ -119,3 +119,26 @@ def test_text_or_a_second_object_after_the_first_is_malformed(spark):
     table = spark.createDataFrame([(x, dt.date(2026, 7, 1)) for x in lines], "value string, ingest_date date")
     rows = {r.value: r.reason for r in silver.parse_lines(table).collect()}
     assert [rows[x] for x in lines] == [None, None, *["malformed"] * 4]
+
+
+def test_cleaning_compares_repeated_events_only(spark, tmp_path):
+    def line(i, session, second, agent="app"):  # made up for the test
+        return (f'{{"event_id":"e{i}","session_id":"{session}","event_ts":"2026-01-01T00:00:{second:02}Z","user_agent":"{agent}"}}',
+                dt.date(2026, 1, 1 + second % 3))
+
+    rows = [line(i, f"s{i % 7}", i % 60) for i in range(60)] + [line(i, f"s{i % 5}", i % 7) for i in range(0, 60, 9)]
+    rows += [line(99, "s3", 1, "Googlebot"), line(98, "s4", 2, "Googlebot"), line(98, "s6", 0)]
+    silver.parse_lines(spark.createDataFrame(rows, "value string, ingest_date date")).write.parquet(f"{tmp_path}/lines")
+    lines, products = spark.read.parquet(f"{tmp_path}/lines"), spark.createDataFrame([], "product_id long")
+
+    def store(df, name):
+        df.write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    plain, stored = silver.clean_web_events(lines, products), silver.clean_web_events(lines, products, store=store)
+    assert sorted(stored.table.collect(), key=str) == sorted(plain.table.collect(), key=str)
+    counts = [c.audit.agg(*[rule.alias(name) for name, rule in c.rules.items()]).first() for c in (plain, stored)]
+    assert counts[0] == counts[1] and counts[0]["duplicate event ids removed"] == 8
+    once = silver.first_deliveries(silver.parse_clickstream(lines), repeated=store(silver.repeated_ids(lines), "ids"))
+    plan = once._jdf.queryExecution().executedPlan().toString().split("Union")[1].split("Window")[0]
+    assert "Exchange hashpartitioning" not in plan
