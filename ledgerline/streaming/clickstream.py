@@ -1,14 +1,15 @@
 """The clickstream as a stream: clean events, quarantine, sessions and the daily funnel.
 
 Nothing stored is ever replaced. Each micro-batch adds its own ``batch=N``
-folder to four tables, in this order:
+folder to five tables, in this order:
 
 1. ``parsed_lines``: the batch's lines, parsed once, with the quarantine reason;
-2. ``touched_sessions``: sessions with any delivery of an event id of the batch;
-3. ``session_events``: the clean events of those sessions, worked out anew from
+2. ``repeated_ids``: digests of the event ids delivered several times so far;
+3. ``touched_sessions``: sessions with any delivery of an event id of the batch;
+4. ``session_events``: the clean events of those sessions, worked out anew from
    every delivery so far (first delivery wins; a late bot event empties its
    whole session);
-4. ``session_facts``: the session rows of those events.
+5. ``session_facts``: the session rows of those events.
 
 A session's current rows are those of the last batch that touched it, and a
 batch counts once its last folder is complete. A batch stopped anywhere leaves
@@ -91,7 +92,7 @@ class ClickstreamTables:
 
 def store_batch(rows: DataFrame, path: str) -> None:
     """Write one batch's own folder; a rerun of the batch writes it again."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 def process_batch(spark: SparkSession, tables: ClickstreamTables, products: DataFrame, lines: DataFrame,
@@ -101,15 +102,16 @@ def process_batch(spark: SparkSession, tables: ClickstreamTables, products: Data
     store_batch(silver.parse_lines(lines), tables.batch("parsed_lines", number))
     deliveries = tables.stored(spark, "parsed_lines", number).where(F.col("reason").isNull()).drop("reason")
 
-    arrived = deliveries.where(F.col("batch") == number).select("event_id")
-    sessions = deliveries.join(arrived, "event_id", "left_semi").select("session_id")
+    # few ids are delivered several times: the other events need no comparing with earlier ones
+    store_batch(silver.repeated_ids(deliveries), tables.batch("repeated_ids", number))
+    repeated = spark.read.parquet(tables.batch("repeated_ids", number))
+    arrived = deliveries.where(F.col("batch") == number)
+    again = silver.among_ids(deliveries, repeated).join(arrived.select("event_id"), "event_id", "left_semi")
+    sessions = arrived.select("session_id").union(again.select("session_id"))
     store_batch(sessions.where(F.col("session_id").isNotNull()).distinct(), tables.batch("touched_sessions", number))
     touched = spark.read.parquet(tables.batch("touched_sessions", number))
 
-    # an event id may also have been delivered under another session, which then may hold its first delivery
-    ids = deliveries.join(touched, "session_id", "left_semi").select("event_id")
-    contested = deliveries.drop("batch").join(ids, "event_id", "left_semi")
-    firsts = silver.first_deliveries(contested).join(touched, "session_id", "left_semi")
+    firsts = silver.first_deliveries(deliveries.drop("batch"), repeated=repeated).join(touched, "session_id", "left_semi")
     clean = silver.judge_events(firsts, products).where(F.col("_fate").isNull()).select(*silver.WEB_EVENT_COLUMNS)
     store_batch(clean, tables.batch("session_events", number))
 
