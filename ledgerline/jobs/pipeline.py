@@ -188,10 +188,10 @@ def parse_new_lines(spark: SparkSession, layout: LakeLayout, run_date: dt.date)
     """
     raw, stored = f"{layout.bronze}/raw_clickstream", f"{layout.state}/{PARSED_LINES}"
     start = _next_night(_progress(spark, layout), PARSED_LINES, run_date)
-    lines = silver.parse_lines(read_batch(spark, raw, start, run_date))
+    lines = read_batch(spark, raw, start, run_date)
     tonight = F.col(PARTITION_COLUMN) == F.lit(run_date)
-    write_dated_partitions(lines.where(~tonight), stored)
-    write_dated_partition(lines.where(tonight), stored, run_date)
+    write_dated_partitions(lines.where(~tonight), stored, then=silver.parse_lines)
+    write_dated_partition(silver.parse_lines(lines.where(tonight)), stored, run_date)
     return read_history(spark, stored)
 
 

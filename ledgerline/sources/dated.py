@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +31,16 @@ def write_dated_partition(df: DataFrame, table_root: str, day) -> None:
     rows.write.mode("overwrite").parquet(partition_path(table_root, day))
 
 
-def write_dated_partitions(df: DataFrame, table_root: str) -> None:
+def write_dated_partitions(df: DataFrame, table_root: str, then: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Replace exactly the days present in ``df`` (a multi-day backfill), leaving other days alone.
 
     Rows are gathered by day, and adaptive execution splits a large day over several tasks.
+    ``then`` may widen the rows afterwards, so that only the narrow ones are shuffled.
     """
     (
-        df.hint("rebalance", PARTITION_COLUMN)
+        then(df.hint("rebalance", PARTITION_COLUMN))
         .write.mode("overwrite")
+        .option("compression", "zstd")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
         .parquet(table_root)

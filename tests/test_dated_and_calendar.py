@@ -38,3 +38,18 @@ def test_calendar_days(spark):
     assert (sunday.date_key, sunday.day_of_week, sunday.weekday_name, sunday.month_name, sunday.quarter,
             sunday.year_month) == (20240303, 1, "Sun", "Mar", 1, "2024-03")
     assert gold.calendar_end(dt.date(2026, 7, 2)) == dt.date(2027, 12, 31)
+
+
+def test_rows_are_widened_after_they_are_gathered_by_day(spark, tmp_path):
+    days = spark.range(20).selectExpr("id", "date_add(date'2026-01-01', cast(id % 3 AS int)) AS ingest_date")
+    plans = []
+
+    def widen(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows.selectExpr("id", "id * 2 AS twice", "ingest_date")
+
+    dated.write_dated_partitions(days, f"{tmp_path}/days", then=widen)
+    assert "Rebalance" in plans[0] and "twice" not in plans[0]
+    stored = dated.read_history(spark, f"{tmp_path}/days")
+    assert sorted(stored.select("id", "twice", "ingest_date").collect()) == sorted(
+        days.selectExpr("id", "id * 2", "ingest_date").collect())
