@@ -1,7 +1,7 @@
 """Key-based filters written as semi and anti joins.
 
-No join here forces a broadcast: adaptive execution converts a join to a
-broadcast only after it has measured the smaller side at run time.
+Only a counted ``key_list`` forces a broadcast. Adaptive execution converts any
+other join to one after it has measured the smaller side at run time.
 """
 
 from __future__ import annotations
@@ -11,6 +11,18 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.vocab import BOT_AGENT_PATTERN
 
+#: The longest list of keys that every executor gets whole; of text keys, it takes some 400 MB there.
+LISTED_KEYS = 4_000_000
+
+
+def key_list(keys: DataFrame, longest: int = LISTED_KEYS) -> DataFrame:
+    """A stored table of distinct keys, which joins send to every executor unless it is too long.
+
+    Spark's own limit for that is a few megabytes. Beyond it, a join with a
+    short list would shuffle every row of the other table.
+    """
+    return F.broadcast(keys) if keys.count() <= longest else keys
+
 
 def keep_known(df: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Rows whose ``key`` is a parent key; NULL keys drop."""

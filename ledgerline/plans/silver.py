@@ -38,7 +38,7 @@ from ledgerline.operators.clean import (
     require_values,
 )
 from ledgerline.operators.dedup import asc, desc, drop_exact_duplicates, pick_one
-from ledgerline.operators.joins import bot_sessions
+from ledgerline.operators.joins import bot_sessions, key_list
 from ledgerline.operators.merge import insert_if_absent, upsert_if_newer
 from ledgerline.plans.audit import Cleaned
 
@@ -350,8 +350,10 @@ def judge_events(events: DataFrame, products: DataFrame, bot_pattern: str = BOT_
     """
     blank = is_blank(F.col("session_id"))
     bots = bot_sessions(events.where(~blank), pattern=bot_pattern)
-    bots = (store(bots, "bot_sessions") if store else bots).withColumn("_bot", F.lit(True))
-    known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
+    known = products.select("product_id").distinct()
+    if store:
+        bots, known = key_list(store(bots, "bot_sessions")), key_list(store(known, "known_products"))
+    bots, known = bots.withColumn("_bot", F.lit(True)), known.withColumn("_known", F.lit(True))
     joined = events.join(bots, "session_id", "left").join(known, "product_id", "left")
     fate = (
         F.when(blank, F.lit("blank"))
@@ -371,12 +373,12 @@ def clean_web_events(lines: DataFrame, products: DataFrame, run_date=None,
     deduplication reduce copies map-side.
 
     ``store`` writes a table under a name and returns it read back. With it,
-    repeated event ids and bot sessions are stored first. Both are few, so Spark
-    knows their size and need not shuffle all events to join them. ``lines``
-    should be parsed already, as they are read several times then.
+    repeated event ids, bot sessions and known products are stored first. They are
+    few, so they can be counted and sent to all events, which need no shuffle then.
+    ``lines`` should be parsed already, as they are read several times.
     """
     parsed = parse_clickstream(up_to(lines, run_date))
-    repeated = store(repeated_ids(parsed), "repeated_ids") if store else None
+    repeated = key_list(store(repeated_ids(parsed), "repeated_ids")) if store else None
     deduped = first_deliveries(parsed, "_copies" if count_duplicates else None, repeated)
     audit = judge_events(deduped, products, bot_pattern, store)
     rules = {

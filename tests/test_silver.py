@@ -142,3 +142,24 @@ def test_cleaning_compares_repeated_events_only(spark, tmp_path):
     once = silver.first_deliveries(silver.parse_clickstream(lines), repeated=store(silver.repeated_ids(lines), "ids"))
     plan = once._jdf.queryExecution().executedPlan().toString().split("Union")[1].split("Window")[0]
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_short_lists_of_keys_spare_the_events_a_shuffle(spark, tmp_path):
+    # made up for the test
+    rows = [(f'{{"event_id":"e{i % 9}","session_id":"s{i % 4}","product_id":{i % 3},"user_agent":"app"}}', dt.date(2026, 1, 1)) for i in range(12)]
+    silver.parse_lines(spark.createDataFrame(rows, "value string, ingest_date date")).write.parquet(f"{tmp_path}/lines")
+
+    def store(df, name):
+        df.write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # every list is too long for Spark's own limit
+    try:
+        cleaned = silver.clean_web_events(spark.read.parquet(f"{tmp_path}/lines"), spark.range(2).toDF("product_id"), store=store)
+        plan = cleaned.table._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joins = [row for row in plan.splitlines() if "SortMergeJoin" in row]
+    assert not [row for row in joins if "Inner" not in row], joins  # the inner one counts repeated events
+    assert cleaned.table.count() == 6
