@@ -1,7 +1,7 @@
 """The clickstream as a stream: clean events, quarantine, sessions and the daily funnel.
 
 Nothing stored is ever replaced. Each micro-batch adds its own ``batch=N``
-folder to five tables, in this order:
+folder to these tables, in this order:
 
 1. ``parsed_lines``: the batch's lines, parsed once, with the quarantine reason;
 2. ``repeated_ids``: digests of the event ids delivered several times so far;
@@ -11,6 +11,9 @@ folder to five tables, in this order:
    whole session);
 5. ``session_facts``: the session rows of those events.
 
+Lists of bot sessions and known products are stored on the way, as ``bot_sessions``
+and ``known_products``.
+
 A session's current rows are those of the last batch that touched it, and a
 batch counts once its last folder is complete. A batch stopped anywhere leaves
 the published tables as they were; its rerun reads only what earlier batches
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerline.operators.joins import key_list
 from ledgerline.plans import gold, reports, silver
 from ledgerline.sources.storage import path_exists
 from ledgerline.streaming.upserts import read_landing_stream
@@ -99,24 +103,25 @@ def process_batch(spark: SparkSession, tables: ClickstreamTables, products: Data
                   number: int) -> None:
     if tables.is_complete(spark, number):
         return
-    store_batch(silver.parse_lines(lines), tables.batch("parsed_lines", number))
+
+    def store(rows: DataFrame, table: str) -> DataFrame:
+        store_batch(rows, tables.batch(table, number))
+        return spark.read.schema(rows.schema).parquet(tables.batch(table, number))
+
+    store(silver.parse_lines(lines), "parsed_lines")
     deliveries = tables.stored(spark, "parsed_lines", number).where(F.col("reason").isNull()).drop("reason")
 
     # few ids are delivered several times: the other events need no comparing with earlier ones
-    store_batch(silver.repeated_ids(deliveries), tables.batch("repeated_ids", number))
-    repeated = spark.read.parquet(tables.batch("repeated_ids", number))
+    repeated = key_list(store(silver.repeated_ids(deliveries), "repeated_ids"))
     arrived = deliveries.where(F.col("batch") == number)
     again = silver.among_ids(deliveries, repeated).join(arrived.select("event_id"), "event_id", "left_semi")
     sessions = arrived.select("session_id").union(again.select("session_id"))
-    store_batch(sessions.where(F.col("session_id").isNotNull()).distinct(), tables.batch("touched_sessions", number))
-    touched = spark.read.parquet(tables.batch("touched_sessions", number))
+    touched = key_list(store(sessions.where(F.col("session_id").isNotNull()).distinct(), "touched_sessions"))
 
     firsts = silver.first_deliveries(deliveries.drop("batch"), repeated=repeated).join(touched, "session_id", "left_semi")
-    clean = silver.judge_events(firsts, products).where(F.col("_fate").isNull()).select(*silver.WEB_EVENT_COLUMNS)
-    store_batch(clean, tables.batch("session_events", number))
-
-    stored = spark.read.parquet(tables.batch("session_events", number))
-    store_batch(gold.fact_web_sessions(stored), tables.batch("session_facts", number))
+    clean = silver.judge_events(firsts, products, store=store).where(F.col("_fate").isNull())
+    events = store(clean.select(*silver.WEB_EVENT_COLUMNS), "session_events")
+    store(gold.fact_web_sessions(events), "session_facts")
 
 
 def start_clickstream(spark: SparkSession, landing_root: str, tables: ClickstreamTables, products: DataFrame,

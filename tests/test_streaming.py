@@ -99,3 +99,23 @@ def test_a_batch_stopped_between_writes_changes_nothing_until_its_rerun(spark, t
     expected = silver.silver_web_events(first.unionByName(second), products)
     assert sorted(tables.events(spark).collect()) == sorted(expected.collect())
     assert sorted(tables.sessions(spark).collect()) == sorted(gold.fact_web_sessions(expected).collect())
+
+
+def test_batches_do_not_shuffle_the_history_to_look_up_keys(spark, tmp_path, monkeypatch):
+    plans, write = {}, clickstream.store_batch
+
+    def noted(rows, path):
+        plans[path.split("/")[-2]] = rows._jdf.queryExecution().executedPlan().toString()
+        write(rows, path)
+
+    monkeypatch.setattr(clickstream, "store_batch", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # every list is too long for Spark's own limit
+    try:
+        lines = spark.createDataFrame([(v, D1) for v in DAY1 + DAY2], "value string, ingest_date date")
+        tables = clickstream.ClickstreamTables(str(tmp_path / "tables"))
+        clickstream.process_batch(spark, tables, spark.createDataFrame([(1,)], "product_id long"), lines, 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plans["session_events"]
+    assert {r.event_id for r in tables.events(spark).collect()} == {"e1", "e2", "e5"}
