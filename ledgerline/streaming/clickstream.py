@@ -114,7 +114,8 @@ def process_batch(spark: SparkSession, tables: ClickstreamTables, products: Data
     # few ids are delivered several times: the other events need no comparing with earlier ones
     repeated = key_list(store(silver.repeated_ids(deliveries), "repeated_ids"))
     arrived = deliveries.where(F.col("batch") == number)
-    again = silver.among_ids(deliveries, repeated).join(arrived.select("event_id"), "event_id", "left_semi")
+    arrived_again = silver.among_ids(arrived, repeated).select("event_id")
+    again = silver.among_ids(deliveries, repeated).join(arrived_again, "event_id", "left_semi")
     sessions = arrived.select("session_id").union(again.select("session_id"))
     touched = key_list(store(sessions.where(F.col("session_id").isNotNull()).distinct(), "touched_sessions"))
 
