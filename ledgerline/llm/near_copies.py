@@ -40,6 +40,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 BANDS, ROWS = 32, 5
 BLOCK = 1000
+#: Bytes of text that are sketched at once; their shingles take tens of times that in numbers.
+SKETCHED_BYTES = 2 << 20
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
@@ -75,7 +77,7 @@ def sketches(documents: DataFrame, size: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SKETCHED_BYTES):
                 sets = shingle_hashes(part.column("text"), size)
                 filled = [s for s in sets if len(s)]
                 signatures, keys = np.zeros((0, BANDS * ROWS), np.uint32), np.zeros((0, BANDS), np.int64)

@@ -1,6 +1,7 @@
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerline.llm import copies, leaks, lines, near_copies, toxicity
@@ -173,3 +174,18 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 130)}}
+
+
+def test_long_batches_are_sketched_in_parts():
+    class Texts:
+        """Hands out the function that tasks run."""
+
+        def select(self, *_):
+            return self
+
+        def mapInArrow(self, run, _schema):
+            return run
+
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": [f"{word} " * 300_000 for word in ("one", "two", "six")]})
+    parts = list(near_copies.sketches(Texts(), 5)([batch]))
+    assert [part.column("doc_id").to_pylist() for part in parts] == [[1], [2], [3]]
