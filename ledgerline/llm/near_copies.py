@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.copies import numbered
-from ledgerline.llm.words import LOWER_ASCII, distinct_words, recode, slices, split_words
+from ledgerline.llm.words import LOWER_ASCII, distinct_words, gather, recode, slices, split_words
 from ledgerline.sources.storage import materialize
 
 SHINGLE_WORDS = 5
@@ -110,7 +110,7 @@ def _groups(batches, keys: list[str]) -> Iterator[list[dict]]:
     """Rows with equal ``keys``, from batches sorted by them."""
     group: list[dict] = []
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (r for at in range(0, batch.num_rows, BLOCK) for r in batch.slice(at, BLOCK).to_pylist()):
             if group and any(row[k] != group[0][k] for k in keys):
                 yield group
                 group = []
@@ -166,15 +166,28 @@ def candidate_clusters(reps: DataFrame, percent: int) -> DataFrame:
 
 
 def _shingle_sets(texts: list[str | None], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """All shingles of all texts in a row as numbers, and how many each text has."""
-    numbers: dict[tuple[bytes, ...], int] = {}
-    flat, sizes = [], []
-    for text in texts:
-        words = (text or "").encode().lower().split()
-        grams = set(zip(*[words[k:] for k in range(size)])) if len(words) >= size else {tuple(words)}
-        flat.extend([numbers.setdefault(g, len(numbers)) for g in grams])
-        sizes.append(len(grams))
-    return np.array(flat), np.array(sizes)
+    """All shingles of all texts in a row as numbers, and how many each text has.
+
+    Equal numbers mean equal words, not only equal hashes. Arrays hold them, as an
+    object for each shingle of two blocks would take hundreds of megabytes.
+    """
+    words, bounds = split_words(recode(pa.array(texts, pa.string()), LOWER_ASCII))
+    coded = words.dictionary_encode()
+    codes = np.append(coded.indices.to_numpy(zero_copy_only=False), 0).astype(np.int64)
+    counts = np.maximum(np.diff(bounds) - size + 1, 1)
+    places, ends = gather(bounds[:-1], counts), np.repeat(bounds[1:], counts)
+    base = len(coded.dictionary) + 1
+    grams, below = np.zeros(len(places), np.int64), 1
+    for k in range(size):
+        if below * base >= 1 << 62:
+            grams, below = np.unique(grams, return_inverse=True)[1], len(grams)
+        inside = places + k < ends
+        grams = grams * base + np.where(inside, codes[np.where(inside, places + k, 0)] + 1, 0)  # 0: the text has fewer words
+        below *= base
+    grams = np.unique(grams, return_inverse=True)[1]
+    owners = np.repeat(np.arange(len(texts)), counts)
+    owners, grams = np.divmod(np.unique(owners * len(grams) + grams), len(grams))
+    return grams, np.bincount(owners, minlength=len(texts))
 
 
 def confirmed_links(placed: DataFrame, size: int, percent: int) -> DataFrame:

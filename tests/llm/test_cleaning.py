@@ -1,6 +1,8 @@
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -189,3 +191,27 @@ def test_long_batches_are_sketched_in_parts():
     batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": [f"{word} " * 300_000 for word in ("one", "two", "six")]})
     parts = list(near_copies.sketches(Texts(), 5)([batch]))
     assert [part.column("doc_id").to_pylist() for part in parts] == [[1], [2], [3]]
+
+
+def test_shingle_sets_hold_the_words_themselves_in_little_memory():
+    texts = [None, "", " \t\n", "a", "A", "a b", "b a", "A \x0b B", "é É", "a b a b a b a", "b c a b a b a", "a b c d e", "a b c d e f"]
+
+    def shared(size):
+        flat, sizes = near_copies._shingle_sets(texts, size)
+        ends = np.cumsum(sizes)
+        sets = [set(flat[end - n:end].tolist()) for end, n in zip(ends, sizes)]
+        return [[len(a & b) for b in sets] for a in sets]
+
+    def plain(size):
+        words = [tuple((text or "").encode().lower().split()) for text in texts]
+        sets = [{w[k:k + size] for k in range(max(1, len(w) - size + 1))} for w in words]
+        return [[len(a & b) for b in sets] for a in sets]
+
+    assert [shared(size) for size in (1, 2, 5)] == [plain(size) for size in (1, 2, 5)]
+
+    several = [" ".join(f"w{text * k % 9973}" for k in range(300)) for text in range(1, 301)]
+    tracemalloc.start()
+    near_copies._shingle_sets(several, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 * 300 * len(several)
