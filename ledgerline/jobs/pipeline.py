@@ -81,16 +81,25 @@ def build_silver_snapshots(lh: Lakehouse, silver_root: str, lines: DataFrame) ->
     return counts
 
 
-def dq_rule_log(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_LOG_DATE,
-                lake_root: str | None = None) -> DataFrame:
-    """Run the Silver cleaning for ``run_date`` and log how many rows each rule flagged or removed."""
-    lake_root = lake_root or work_dir(spark, "silver")
-    lh = Lakehouse(spark, root, run_date)
-    parsed = silver.parse_lines(silver.up_to(lh.clickstream, run_date))
+def store_parsed_lines(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_LOG_DATE) -> DataFrame:
+    """The clickstream lines landed by ``run_date``, parsed and stored once for all that read them."""
+    parsed = silver.parse_lines(silver.up_to(Lakehouse(spark, root, run_date).clickstream, run_date))
     path = f"{work_dir(spark, 'lines')}/{PARSED_LINES}"
     parsed.write.option("compression", "zstd").parquet(path)
-    lines = spark.read.parquet(path)
-    counts = build_silver_snapshots(lh, f"{lake_root}/silver", lines)
+    return spark.read.parquet(path)
+
+
+def dq_rule_log(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_LOG_DATE,
+                lake_root: str | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Run the Silver cleaning for ``run_date`` and log how many rows each rule flagged or removed.
+
+    For several nights, give the ``store_parsed_lines`` of the last one as ``lines``:
+    each night reads those landed by its date, and no line is parsed and stored again.
+    """
+    lake_root = lake_root or work_dir(spark, "silver")
+    if lines is None:
+        lines = store_parsed_lines(spark, root, run_date)
+    counts = build_silver_snapshots(Lakehouse(spark, root, run_date), f"{lake_root}/silver", lines)
     return log_rule_counts(spark, counts, f"{lake_root}/dq_log", run_date)
 
 

@@ -92,3 +92,24 @@ def test_a_failing_data_test_fails_the_night(spark, data_dir):
         pipeline.run_nightly(spark, layout, {}, start)
     report = pipeline.run_nightly(spark, layout, {}, start, strict=False)
     assert {r.run_ok for r in report.collect()} == {False}
+
+
+def test_logged_nights_share_parsed_lines(spark, tmp_path, monkeypatch):
+    tables = {
+        "raw_customers": "customer_id long, customer_name string, email string, city string, signup_date date, updated_at timestamp",
+        "raw_products": "product_id long, product_name string, category string, unit_price decimal(10,2), updated_at timestamp",
+        "raw_supplier_prices": "product_id string, supplier_name string, supplier_cost string, effective_date string",
+        "raw_marketing_spend": "spend_date string, campaign string, channel string, clicks string, spend_amount string",
+    }
+    for name, columns in tables.items():
+        spark.createDataFrame([], f"{columns}, ingest_date date").write.parquet(f"{tmp_path}/{name}.parquet")
+    event = '{"event_id":"%s","session_id":"s"}'
+    landed = [(event % "a", N1), (event % "a", N1), ("", N1), (event % "b", N2), (event % "b", N2), (event % "a", N2), ("{", N2)]
+    spark.createDataFrame(landed, "value string, ingest_date date").write.parquet(f"{tmp_path}/raw_clickstream.parquet")
+
+    lines = pipeline.store_parsed_lines(spark, str(tmp_path), N2)
+    monkeypatch.setattr(pipeline, "store_parsed_lines", None)  # no night may parse them again
+    for night, quarantined, repeated in ((N1, 1, 1), (N2, 2, 3)):
+        log = pipeline.dq_rule_log(spark, str(tmp_path), night, lines=lines)
+        counts = {r.rule: r.rows_affected for r in log.where("table_name = 'web_events'").collect()}
+        assert (counts["lines quarantined"], counts["duplicate event ids removed"]) == (quarantined, repeated)
