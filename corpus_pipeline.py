@@ -7,12 +7,18 @@ All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.llm import copies, leaks, merge_automaton, near_copies, toxicity
 from ledgerline.sources.raw import read_raw
 from ledgerline.sources.storage import work_dir
 
+#: Rows of whole texts that pass between Spark and Python at a time; both sides hold them in memory beside the heap.
+BATCH_ROWS = 1000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones among them, lets pass."""
@@ -39,13 +45,24 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return merge_automaton.encode_texts(docs)
 
 
-STAGES = [
+def in_small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]):
+    """``stage`` in a session that hands at most ``BATCH_ROWS`` rows to Python at once; the session keeps the setting."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, root)
+
+    return run_stage
+
+
+STAGES = [(name, in_small_batches(stage)) for name, stage in [
     ("toxicity", drop_toxic),
     ("exact_copies", drop_exact_copies),
     ("near_copies", drop_near_copies),
     ("benchmark_leaks", drop_leaks),
     ("bpe_tokens", encode),
-]
+]]
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:

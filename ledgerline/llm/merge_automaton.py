@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ REMEMBERED = 250_000
 #: Text that is encoded at once; its ids and labels take a multiple of it.
 PIECE_BYTES = 3 << 20
 NEVER = 1 << 60
+PREFIX = 3
 #: Stands for the end of a word; it can't occur in one.
 END = "\n"
 
@@ -57,7 +59,11 @@ class MergeAutomaton:
             ends[a + b] = ((self.gadgets[a + b], k), *ends[b])
             begins[a + b] = ((a + b, k), *begins[a])
         self.tokens = {t: (i, begins[t], ends[t]) for t, i in ids.items()}
-        self.longest = max(map(len, ids), default=0)
+        #: The longest token that begins with these ``PREFIX`` characters.
+        self.reach: dict[str, int] = {}
+        for t in ids:
+            if len(t) >= PREFIX:
+                self.reach[t[:PREFIX]] = max(len(t), self.reach.get(t[:PREFIX], 0))
         #: The transition table as far as texts have used it: whether one token may follow another.
         self.arcs: dict[int, bool] = {}
 
@@ -92,9 +98,9 @@ class MergeAutomaton:
         Takes the longest arc that leads on, and a shorter one where the path
         ends early. Only one path reaches a place, so no place is tried twice.
         """
-        text, tokens, arcs, longest = word + END, self.tokens, self.arcs, self.longest
+        text, tokens, arcs, reach = word + END, self.tokens, self.arcs, self.reach
         path, starts, blocked = [], [], set()
-        at, before, stop = 0, None, min(len(text), longest)
+        at, before, stop = 0, None, min(len(text), reach.get(text[:PREFIX], PREFIX))
         while at < len(text):
             while stop > at:
                 token = tokens.get(text[at:stop])
@@ -114,7 +120,7 @@ class MergeAutomaton:
                 path.append(token)
                 starts.append(at)
                 before, at = token, stop
-                stop = min(len(text), at + longest)
+                stop = min(len(text), at + reach.get(text[at:at + PREFIX], PREFIX))
             elif path:
                 blocked.add(at)
                 path.pop()
@@ -137,14 +143,15 @@ class BpeCodec:
         self.automaton = MergeAutomaton(model["model"]["vocab"], merges)
         self.labels = {i: t for t, i in [*model["model"]["vocab"].items(), *self.splitter.special.items()]}
         self.chunks: dict[str, tuple[int, str, str]] = {}
-        self.words: dict[str, list[int]] = {}
+        self.packed: dict[str, bytes] = {}
+        self.words: dict[str, tuple[int, ...]] = {}
 
     def encode_chunk(self, chunk: str) -> list[int]:
         out = []
         for piece in self.splitter.split(chunk):
             ids = [piece] if isinstance(piece, int) else self.words.get(piece)
             if ids is None:
-                ids = self.automaton.encode(piece)
+                ids = tuple(self.automaton.encode(piece))
                 if len(piece) <= 64:
                     if len(self.words) >= REMEMBERED:
                         self.words.clear()
@@ -168,6 +175,17 @@ class BpeCodec:
                 self.chunks[chunk] = found
         return found
 
+    def pack(self, chunk: str) -> bytes:
+        """The ids alone, as 32-bit numbers; they take a fraction of the memory of their text and labels."""
+        found = self.packed.get(chunk)
+        if found is None:
+            found = array("i", self.encode_chunk(chunk)).tobytes()
+            if len(chunk) <= 64:
+                if len(self.packed) >= REMEMBERED:
+                    self.packed.clear()
+                self.packed[chunk] = found
+        return found
+
 
 _codecs: dict[str, BpeCodec] = {}
 
@@ -231,9 +249,9 @@ def encode_texts(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
             for part in slices(batch, "text", PIECE_BYTES):
                 words, bounds = split_words(part.column("text"))
                 codes, vocabulary = distinct_words(words)
-                found = [codec.chunk(w) for w in vocabulary]
-                flat = np.array(" ".join([ids for _, ids, _ in found]).split(), np.int32)
-                counts = np.array([n for n, _, _ in found], np.int64)
+                found = list(map(codec.pack, vocabulary))
+                flat = np.frombuffer(b"".join(found), np.int32)
+                counts = np.fromiter(map(len, found), np.int64, len(found)) // flat.itemsize
                 starts = np.cumsum(counts) - counts
                 ids = flat[gather(starts[codes], counts[codes])]
                 ends = np.concatenate([[0], np.cumsum(sums(counts[codes], bounds))])

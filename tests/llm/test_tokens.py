@@ -1,11 +1,14 @@
 import json
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import TEXTS
 
+import corpus_pipeline
 from ledgerline.llm import merge_automaton, piece_counts, token_files
 from ledgerline.llm.tokenizer_file import load_tokenizer, read_tokenizer
 from ledgerline.llm.wavelet import WaveletMatrix
@@ -26,6 +29,29 @@ def test_automaton_encodes_and_decodes_like_the_library(documents, nothing, expe
     assert merge_automaton.encode_texts(nothing).count() == 0
 
 
+def test_remembered_ids_take_little_memory():
+    codec = merge_automaton.BpeCodec(read_tokenizer())
+    words = [f"word{i}" for i in range(20_000)]
+    tracemalloc.start()
+    packed = [codec.pack(w) for w in words]
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert [np.frombuffer(p, np.int32).tolist() for p in packed[:50]] == [codec.encode_chunk(w) for w in words[:50]]
+    assert kept < 300 * len(words)
+
+
+def test_pipeline_hands_few_rows_to_python_at_once(spark, documents):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        dict(corpus_pipeline.STAGES)["bpe_tokens"](spark, documents, "")
+        sizes = spark.range(5000).coalesce(1).mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(r.n for r in sizes) == 5000 and max(r.n for r in sizes) <= corpus_pipeline.BATCH_ROWS
+
+
 def test_overlapping_merges_take_the_left_pair():
     automaton = merge_automaton.MergeAutomaton({"a": 0, "a</w>": 1, "aa": 2, "aa</w>": 3}, [("a", "a"), ("a", "a</w>")])
     assert [automaton.encode("a" * n) for n in (1, 2, 3, 4)] == [[1], [3], [2, 1], [2, 3]]
