@@ -24,7 +24,10 @@ STREAMS, PASSES, RATE = 128, 3, 0.01
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    x = np.negative(x)
+    np.exp(x, out=x)
+    x += 1
+    return np.divide(1, x, out=x)
 
 
 def _choose(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +89,7 @@ class GatedNetwork:
         """Natural log of each next code's probability; with ``gradients``, also the slope for the states."""
         w, of = self.weights, class_of(codes).astype(np.uint8)
         order = np.argsort(of, kind="stable")
-        states, codes, of = states[order], codes[order], of[order]
+        states, codes, of = states.take(order, axis=0), codes.take(order), of.take(order)
         by_class = states @ w["classes"]
         by_class += w["class_bias"]
         found, total = _choose(by_class, of)
@@ -99,9 +102,10 @@ class GatedNetwork:
         ends = np.searchsorted(of, np.arange(CLASSES + 1)).tolist()
         parts = [(c, slice(*ends[c:c + 2])) for c in range(CLASSES) if ends[c] < ends[c + 1]]
         word = codes[:ends[-1]] % CLASS_WORDS
-        by_word = w["word_bias"][of[:ends[-1]]]
+        by_word = np.empty((ends[-1], CLASS_WORDS), by_class.dtype)
         for c, at in parts:
-            by_word[at] += states[at] @ w["words"][c]
+            np.matmul(states[at], w["words"][c], out=by_word[at])
+            by_word[at] += w["word_bias"][c]
         within, total = _choose(by_word, word)
         found[:ends[-1]] += within
         if gradients is not None:
@@ -112,7 +116,7 @@ class GatedNetwork:
                 slope[at] += error[at] @ w["words"][c].T
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return found[back], None if slope is None else slope[back]
+        return found.take(back), None if slope is None else slope.take(back, axis=0)
 
     def score(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Log-probability of each whole sequence; all advance together and keep their state between windows."""
@@ -169,11 +173,11 @@ class GatedNetwork:
             rows = -(-len(codes) // max(1, length))
             laid, goes_on, filled = (np.pad(x, (0, rows * length - len(codes))).reshape(rows, length).T
                                      for x in (codes, ~ends, np.ones(len(codes), bool)))
-            goes_on = goes_on[:, :, None]
+            goes_on = goes_on[:, :, None].astype(np.float32)
             state = np.zeros((rows, HIDDEN), np.float32)
             for begin in range(0, length, WINDOW):
                 window, real = laid[begin:begin + WINDOW], filled[begin:begin + WINDOW]
-                given = self.weights["inputs"][window]
+                given = self.weights["inputs"].take(window, axis=0)
                 states, seen = [], []
                 for t in range(WINDOW):
                     states.append(state)
@@ -182,8 +186,12 @@ class GatedNetwork:
                     seen.append(kept)
                 states = _stack(states)
                 slope[:] = 0
-                out = np.zeros((WINDOW, rows, HIDDEN), np.float32)
-                _, out[real] = self.log_probability(states[real], window[real], slopes)
+                if real.all():
+                    _, out = self.log_probability(states.reshape(-1, HIDDEN), window.reshape(-1), slopes)
+                    out = out.reshape(states.shape)
+                else:
+                    out = np.zeros(states.shape, np.float32)
+                    _, out[real] = self.log_probability(states[real], window[real], slopes)
                 self._back(states, seen, window, goes_on[begin:begin + WINDOW], out, slopes)
                 step += 1
                 slope /= real.sum() / WINDOW
@@ -226,4 +234,4 @@ class GatedNetwork:
         order = np.argsort(codes, kind="stable")
         codes = codes[order]
         first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
-        slopes["inputs"][codes[first]] += np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first)
+        slopes["inputs"][codes[first]] += np.add.reduceat(given.reshape(-1, 3 * HIDDEN).take(order, axis=0), first)
